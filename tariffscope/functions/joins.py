@@ -1,0 +1,26 @@
+"""Join helpers that keep broadcasts behind a size check.
+
+Only a side whose row count has been checked against a bound is broadcast;
+anything larger is left to Spark's own choice (sort-merge or shuffled hash,
+with adaptive execution free to switch at run time).  The check reads at most
+``max_rows + 1`` rows, so it is cheap for the small dimension tables it is
+meant for (the price list) and never scans a large table in full.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension the library broadcasts (rows).
+BROADCAST_MAX_ROWS = 100_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its checked size is within ``max_rows``, else ``df``."""
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
