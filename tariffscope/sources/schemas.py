@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 MONEY_RATE = DecimalType(10, 2)
@@ -44,7 +44,7 @@ USERS = StructType(
         StructField("reg_date", DateType()),
         StructField("churn_date", DateType()),
         StructField("tariff", StringType()),
-        StructField("updated_at", TimestampType()),
+        StructField("updated_at", TimestampNTZType()),
     ]
 )
 
@@ -54,7 +54,7 @@ CALLS = StructType(
         StructField("call_date", DateType()),
         StructField("duration", AMOUNT),
         StructField("user_id", LongType()),
-        StructField("loaded_at", TimestampType()),
+        StructField("loaded_at", TimestampNTZType()),
     ]
 )
 
@@ -64,7 +64,7 @@ INTERNET = StructType(
         StructField("session_date", DateType()),
         StructField("mb_used", AMOUNT),
         StructField("user_id", LongType()),
-        StructField("loaded_at", TimestampType()),
+        StructField("loaded_at", TimestampNTZType()),
     ]
 )
 
@@ -73,7 +73,7 @@ MESSAGES = StructType(
         StructField("id", LongType()),
         StructField("message_date", DateType()),
         StructField("user_id", LongType()),
-        StructField("loaded_at", TimestampType()),
+        StructField("loaded_at", TimestampNTZType()),
     ]
 )
 
