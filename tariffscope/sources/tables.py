@@ -52,16 +52,21 @@ def load_tables(spark: SparkSession, base_dir: str) -> BillingTables:
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """One row per usage id with its values and the earliest ``loaded_at``.
+    """One row per usage id: the values of its earliest delivery.
 
-    All deliveries of an id carry the same values, so ``min`` of each value
-    column returns that value (or null) deterministically.
+    A feed should carry the same values on every delivery of an id, but a
+    redelivery can arrive damaged (an amount lost in transit); the first
+    delivery is the record of the event.  ``min_by`` over a struct keeps this
+    one partial-then-final aggregation on ``id``.
     """
     value_cols = [c for c in feed.columns if c not in ("id", "loaded_at")]
-    aggs = [F.min(c).alias(c) for c in value_cols]
-    if "loaded_at" in feed.columns:
-        aggs.append(F.min("loaded_at").alias("loaded_at"))
-    return feed.groupBy("id").agg(*aggs).select(*feed.columns)
+    first = F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col("loaded_at"))
+    return (
+        feed.groupBy("id")
+        .agg(first.alias("_row"), F.min("loaded_at").alias("loaded_at"))
+        .select("id", *[F.col(f"_row.{c}").alias(c) for c in value_cols], "loaded_at")
+        .select(*feed.columns)
+    )
 
 
 def current_subscribers(users: DataFrame) -> DataFrame:
