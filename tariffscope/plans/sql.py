@@ -33,6 +33,17 @@ def exact_mean_sql(total: str, count: str, scale_in: int, scale_out: int) -> str
     )
 
 
+def exact_quotient_sql(num: str, den: str, scale: int) -> str:
+    """SQL for ``num / den`` rounded half away from zero to ``scale`` places,
+    for two values with at most ``scale`` decimal places."""
+    n = f"CAST(({num}) * {10 ** (2 * scale)} AS HUGEINT)"
+    d = f"CAST(({den}) * {10 ** scale} AS HUGEINT)"
+    q = f"((2 * abs({n}) + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    step = "0." + "0" * (scale - 1) + "1"
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) * {step} AS DECIMAL(38,{scale}))"
+
+
 SUBSCRIBER_PREVIEW_SQL = """
 SELECT * FROM users ORDER BY user_id ASC NULLS LAST, updated_at ASC NULLS LAST LIMIT 20
 """
