@@ -3,8 +3,10 @@
 Jobs that write (bills, ingested feeds, report tables) take an ``out_dir``.
 When none is given they write under the session's checkpoint directory
 (``spark.checkpoint.dir``), the shared folder the cluster names for durable
-intermediate data, in a sub-folder named after the job and a short digest of
-the input folder, so runs over different inputs never overwrite each other.
+intermediate data, or when that is unset under the session's warehouse
+directory (``spark.sql.warehouse.dir``), in a sub-folder named after the job
+and a short digest of the input folder, so runs over different inputs never
+overwrite each other.
 
 Parquet folders cannot be overwritten while the same job reads them, so a
 merge (read old table, combine, write new table) first writes the combined
@@ -21,14 +23,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory; raises when the session names none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError(
-            "no spark.checkpoint.dir is set; pass out_dir or configure a shared checkpoint folder"
-        )
-    return root
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The session's checkpoint directory, or None when the session names none."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for job output: the checkpoint directory, else the warehouse."""
+    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_dir(spark: SparkSession, job: str, base_dir: str, out_dir: str | None = None) -> str:
@@ -36,8 +38,7 @@ def job_dir(spark: SparkSession, job: str, base_dir: str, out_dir: str | None =
     if out_dir is not None:
         return out_dir
     digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
-    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return f"{root.rstrip('/')}/tariffscope/{job}/{digest}"
+    return f"{output_root(spark).rstrip('/')}/tariffscope/{job}/{digest}"
 
 
 def _fs_path(spark: SparkSession, path: str):
