@@ -28,6 +28,19 @@ def monthly_bills(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.schema(bills.schema).parquet(path)
 
 
+def refresh_monthly_bills(spark: SparkSession, base_dir: str, bills_path: str, cutoff) -> DataFrame:
+    """Rebill the subscriber-months touched by deliveries at or after ``cutoff``
+    and merge them into the bills table at ``bills_path``.
+
+    Rerunning with the same cutoff leaves the table as it is.  Returns the
+    written table read back.
+    """
+    stored = spark.read.parquet(bills_path)
+    merged = billing.refresh_bills(load_tables(spark, base_dir), stored, cutoff)
+    replace_table(merged, bills_path)
+    return spark.read.schema(merged.schema).parquet(bills_path)
+
+
 def revenue_by_tariff_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue.revenue_by_tariff_month(bill_details(spark, base_dir))
 
