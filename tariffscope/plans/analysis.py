@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.operators import billing, reports, usage
-from tariffscope.sources.tables import current_subscribers, load_tables
+from tariffscope.sources.storage import job_dir
+from tariffscope.sources.tables import BillingTables, current_subscribers, load_tables, table_path
 
 
 def subscriber_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -111,3 +112,51 @@ def data_usage_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_subscriber_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The subscriber extract reduced to each subscriber's latest version."""
     return current_subscribers(load_tables(spark, base_dir).users)
+
+
+def analysis_reports(tables: BillingTables) -> dict[str, DataFrame]:
+    """The fifteen reports of the subscriber analysis, with default
+    parameters, over one set of table DataFrames."""
+    monthly_minutes = usage.monthly_call_minutes(tables.calls)
+    monthly_mb = usage.monthly_data_mb(tables.internet)
+    monthly_sms = usage.monthly_messages(tables.messages)
+    details = billing.bill_details(tables)
+    return {
+        "subscriber_preview": reports.subscriber_preview(tables.users),
+        "subscribers_missing_fields": reports.subscribers_missing_fields(tables.users),
+        "active_subscriber_ratio": reports.active_subscriber_ratio(tables.users),
+        "multi_tariff_subscribers": reports.multi_tariff_subscribers(tables.users),
+        "invalid_calls": reports.invalid_calls(tables.calls),
+        "call_duration_range": reports.call_duration_range(tables.calls),
+        "monthly_call_tenths": usage.monthly_call_tenths(tables.calls),
+        "top_monthly_data_gb": usage.top_monthly_data_gb(tables.internet),
+        "monthly_dated_messages": usage.monthly_dated_messages(tables.messages),
+        "tariff_overspend_summary": reports.tariff_overspend_summary(details),
+        "bill_vs_tariff_average": reports.bill_vs_tariff_average(details.select(*billing.BILL_COLUMNS)),
+        "calls_vs_month_average": reports.month_average_report(
+            monthly_minutes, "month_duration", 0, "avg_duration_by_month"),
+        "data_vs_month_average": reports.month_average_report(
+            monthly_mb, "month_mb_traffic", 2, "avg_traffic_by_month"),
+        "messages_vs_month_average": reports.month_average_report(
+            monthly_sms, "month_sms", 0, "avg_sms_by_month"),
+        "data_usage_trend": reports.data_usage_trend(monthly_mb),
+    }
+
+
+def publish_analysis_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each analysis report to its own table under ``out_dir``,
+    replacing earlier output; return (report_name, row_count) per report.
+
+    The five tables are opened once, so their file listings are fixed before
+    the first report runs and every report reads the same snapshot.  The
+    per-subscriber monthly aggregates feed several reports; each is computed
+    once per report that needs it (they are small next to the raw feeds, and
+    recomputing keeps every write independent of cached blocks).
+    """
+    root = job_dir(spark, "publish_analysis_reports", base_dir, out_dir)
+    counts = []
+    for name, report in analysis_reports(load_tables(spark, base_dir)).items():
+        path = table_path(root, name)
+        report.write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")

@@ -11,8 +11,11 @@ from __future__ import annotations
 from tariffscope.operators.billing import CURRENT_USERS_SQL, MONTHLY_BILLS_SQL
 from tariffscope.operators.usage import (
     MONTHLY_CALL_MINUTES_SQL,
+    MONTHLY_CALL_TENTHS_SQL,
     MONTHLY_DATA_MB_SQL,
+    MONTHLY_DATED_MESSAGES_SQL,
     MONTHLY_MESSAGES_SQL,
+    TOP_MONTHLY_DATA_GB_SQL,
 )
 
 
@@ -134,3 +137,27 @@ SELECT user_id, dt_month, month_mb_traffic,
        CAST(month_mb_traffic - prev AS DECIMAL(23,2)) AS traffic_change
 FROM w
 """
+
+# Each report of the subscriber analysis and the SQL stating its rows.
+REPORT_SQL = {
+    "subscriber_preview": SUBSCRIBER_PREVIEW_SQL,
+    "subscribers_missing_fields": SUBSCRIBERS_MISSING_FIELDS_SQL,
+    "active_subscriber_ratio": ACTIVE_SUBSCRIBER_RATIO_SQL,
+    "multi_tariff_subscribers": MULTI_TARIFF_SUBSCRIBERS_SQL,
+    "invalid_calls": INVALID_CALLS_SQL,
+    "call_duration_range": CALL_DURATION_RANGE_SQL,
+    "monthly_call_tenths": MONTHLY_CALL_TENTHS_SQL,
+    "top_monthly_data_gb": TOP_MONTHLY_DATA_GB_SQL,
+    "monthly_dated_messages": MONTHLY_DATED_MESSAGES_SQL,
+    "tariff_overspend_summary": TARIFF_OVERSPEND_SUMMARY_SQL,
+    "bill_vs_tariff_average": BILL_VS_TARIFF_AVERAGE_SQL,
+    "calls_vs_month_average": CALLS_VS_MONTH_AVERAGE_SQL,
+    "data_vs_month_average": DATA_VS_MONTH_AVERAGE_SQL,
+    "messages_vs_month_average": MESSAGES_VS_MONTH_AVERAGE_SQL,
+    "data_usage_trend": DATA_USAGE_TREND_SQL,
+}
+
+PUBLISH_ANALYSIS_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in REPORT_SQL.items()
+)
