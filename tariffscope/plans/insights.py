@@ -6,8 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.operators import sketches, subscribers, trends
-from tariffscope.sources.tables import load_tables
+from tariffscope.operators import segments, sketches, subscribers, trends
+from tariffscope.sources.storage import job_dir
+from tariffscope.sources.tables import load_tables, table_path
 
 
 def cohort_retention(spark: SparkSession, base_dir: str, to_month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
@@ -49,3 +50,13 @@ def approx_daily_active_subscribers(spark: SparkSession, base_dir: str) -> DataF
 
 def heavy_hitter_senders(spark: SparkSession, base_dir: str, phi: float = 0.01) -> DataFrame:
     return sketches.heavy_hitter_senders(load_tables(spark, base_dir).messages, phi)
+
+
+def usage_segments_kmeans(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42,
+                          out_dir: str | None = None) -> DataFrame:
+    """Subscribers grouped into ``k`` usage segments (see
+    :mod:`tariffscope.operators.segments`); the features are written once to
+    the job folder and every k-means pass reads them from there."""
+    path = table_path(job_dir(spark, "usage_segments_kmeans", base_dir, out_dir), "features")
+    segments.usage_features(load_tables(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return segments.usage_segments(spark.read.parquet(path), k, seed)
