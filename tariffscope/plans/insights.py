@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tariffscope.operators import segments, sketches, subscribers, trends
+from tariffscope.operators import forecast, segments, sketches, subscribers, trends, usage
 from tariffscope.sources.storage import job_dir
 from tariffscope.sources.tables import load_tables, table_path
 
@@ -60,3 +61,25 @@ def usage_segments_kmeans(spark: SparkSession, base_dir: str, k: int = 5, seed:
     path = table_path(job_dir(spark, "usage_segments_kmeans", base_dir, out_dir), "features")
     segments.usage_features(load_tables(spark, base_dir)).write.mode("overwrite").parquet(path)
     return segments.usage_segments(spark.read.parquet(path), k, seed)
+
+
+def data_usage_forecast(spark: SparkSession, base_dir: str, target_month: dt.date = dt.date(2024, 12, 1),
+                        first_month: dt.date = dt.date(2024, 1, 1), out_dir: str | None = None) -> DataFrame:
+    """Each subscriber's forecast data use for ``target_month`` from the
+    months since ``first_month`` (see :mod:`tariffscope.operators.forecast`),
+    beside the actual value when there is one.
+
+    The subscriber-month totals are written once to the job folder; the
+    fitting, scoring and forecasting passes read them from there.
+    """
+    path = table_path(job_dir(spark, "data_usage_forecast", base_dir, out_dir), "monthly_mb")
+    monthly = usage.monthly_data_mb(load_tables(spark, base_dir).internet).filter(
+        F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()
+    )
+    monthly.write.mode("overwrite").parquet(path)
+    monthly = spark.read.parquet(path)
+    forecasts = forecast.forecast_data_use(monthly, first_month, target_month)
+    actual = monthly.filter(F.col("dt_month") == F.lit(target_month)).select(
+        "user_id", F.col("month_mb_traffic").alias("actual_mb")
+    )
+    return forecasts.join(actual, "user_id", "left").select("user_id", "forecast_mb", "actual_mb")
