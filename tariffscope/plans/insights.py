@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.operators import forecast, segments, sketches, subscribers, trends, usage
+from tariffscope.operators import churn, forecast, segments, sketches, subscribers, trends, usage
 from tariffscope.sources.storage import job_dir
 from tariffscope.sources.tables import load_tables, table_path
 
@@ -83,3 +83,10 @@ def data_usage_forecast(spark: SparkSession, base_dir: str, target_month: dt.dat
         "user_id", F.col("month_mb_traffic").alias("actual_mb")
     )
     return forecasts.join(actual, "user_id", "left").select("user_id", "forecast_mb", "actual_mb")
+
+
+def churn_propensity_model(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 1, 1),
+                           first_origin: dt.date = dt.date(2024, 1, 1), horizon: int = 3) -> DataFrame:
+    """Churn probability within ``horizon`` months for every subscriber
+    active at ``as_of`` (see :mod:`tariffscope.operators.churn`)."""
+    return churn.churn_scores(load_tables(spark, base_dir), first_origin, as_of, horizon)
