@@ -130,12 +130,12 @@ def held_out_auc(examples: DataFrame, as_of: dt.date, horizon: int) -> float | N
     return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 
-def churn_scores(tables: BillingTables, first_origin: dt.date, as_of: dt.date, horizon: int = 3) -> DataFrame:
-    """user_id, plan, tenure and churn_probability for every subscriber
-    active at ``as_of``, from a model fitted on the labelled snapshots."""
-    examples = churn_examples(tables, first_origin, as_of, horizon)
+def churn_scores(examples: DataFrame, current: DataFrame) -> DataFrame:
+    """user_id, plan, tenure and churn_probability for each row of
+    ``current`` (snapshots at the as-of date), from a model fitted on the
+    labelled ``examples``."""
     model = _pipeline().fit(examples)
-    scored = model.transform(snapshots(tables, as_of, as_of, horizon))
+    scored = model.transform(current)
     return scored.select(
         "user_id",
         "plan",

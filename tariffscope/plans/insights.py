@@ -86,7 +86,16 @@ def data_usage_forecast(spark: SparkSession, base_dir: str, target_month: dt.dat
 
 
 def churn_propensity_model(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 1, 1),
-                           first_origin: dt.date = dt.date(2024, 1, 1), horizon: int = 3) -> DataFrame:
+                           first_origin: dt.date = dt.date(2024, 1, 1), horizon: int = 3,
+                           out_dir: str | None = None) -> DataFrame:
     """Churn probability within ``horizon`` months for every subscriber
-    active at ``as_of`` (see :mod:`tariffscope.operators.churn`)."""
-    return churn.churn_scores(load_tables(spark, base_dir), first_origin, as_of, horizon)
+    active at ``as_of`` (see :mod:`tariffscope.operators.churn`).
+
+    The labelled snapshots are written once to the job folder; the model's
+    passes (indexing the plans, every optimiser step) read them from there.
+    """
+    tables = load_tables(spark, base_dir)
+    path = table_path(job_dir(spark, "churn_propensity_model", base_dir, out_dir), "examples")
+    churn.churn_examples(tables, first_origin, as_of, horizon).write.mode("overwrite").parquet(path)
+    examples = spark.read.parquet(path)
+    return churn.churn_scores(examples, churn.snapshots(tables, as_of, as_of, horizon))

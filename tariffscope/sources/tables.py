@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.sources.schemas import SCHEMAS, USERS
@@ -56,19 +56,29 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
     A feed should carry the same values on every delivery of an id, but a
     redelivery can arrive damaged (an amount lost in transit); the first
-    delivery is the record of the event.  ``min_by`` over a struct keeps this
-    one partial-then-final aggregation on ``id``.
+    delivery is the record of the event.  Per-column ``min_by`` keeps this
+    one partial-then-final hash aggregation on ``id``.
     """
     value_cols = [c for c in feed.columns if c not in ("id", "loaded_at")]
-    first = F.min_by(F.struct(*[F.col(c) for c in value_cols]), F.col("loaded_at"))
     return (
         feed.groupBy("id")
-        .agg(first.alias("_row"), F.min("loaded_at").alias("loaded_at"))
-        .select("id", *[F.col(f"_row.{c}").alias(c) for c in value_cols], "loaded_at")
+        .agg(*earliest_values(value_cols, "loaded_at"), F.min("loaded_at").alias("loaded_at"))
         .select(*feed.columns)
     )
 
 
+def earliest_values(columns: list[str], order: str) -> list[Column]:
+    """``min_by`` of each column by ``order``, one aggregate per column.
+
+    Rows that tie on the key and ``order`` are promised to be copies, so the
+    columns all come from the same delivery.  Keeping each value in its own
+    fixed-width buffer (rather than one struct) lets Spark run the fold as a
+    hash aggregation instead of sorting the whole feed on both sides of the
+    shuffle.
+    """
+    return [F.min_by(F.col(c), F.col(order)).alias(c) for c in columns]
+
+
 def current_subscribers(users: DataFrame) -> DataFrame:
     """The latest version of each subscriber (greatest ``updated_at``).
 

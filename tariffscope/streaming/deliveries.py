@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tariffscope.functions.columns import month_start
 from tariffscope.sources.schemas import SCHEMAS, SERVICES
 from tariffscope.sources.storage import path_exists, replace_table
+from tariffscope.sources.tables import earliest_values
 
 RECORD_COLUMNS = ["service", "id", "user_id", "usage_date", "dt_month", "minutes", "mb", "loaded_at"]
 
@@ -78,9 +79,8 @@ def usage_stream(spark: SparkSession, feeds: dict[str, str], max_files_per_trigg
 def earliest(batch: DataFrame) -> DataFrame:
     """One row per (service, id): the earliest delivery in the batch."""
     values = [c for c in RECORD_COLUMNS if c not in ("service", "id", "loaded_at")]
-    first = F.min_by(F.struct(*[F.col(c) for c in values]), F.col("loaded_at"))
-    return batch.groupBy("service", "id").agg(first.alias("_r"), F.min("loaded_at").alias("loaded_at")).select(
-        "service", "id", *[F.col(f"_r.{c}").alias(c) for c in values], "loaded_at"
+    return batch.groupBy("service", "id").agg(
+        *earliest_values(values, "loaded_at"), F.min("loaded_at").alias("loaded_at")
     ).select(*RECORD_COLUMNS)
 
 
