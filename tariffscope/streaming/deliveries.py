@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -98,15 +98,40 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_ranges(records: DataFrame) -> Column | None:
+    """A filter matching ids within each service's id range in ``records``
+    (a few rows of bounds), or None when there are no records.
+
+    Earlier records outside the ranges cannot match, and the filter reaches
+    the Parquet scan, where row-group statistics skip them; ids rise with
+    time, so a batch usually reads only the newest row groups of its history.
+    """
+    bounds = records.groupBy("service").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+    if not bounds:
+        return None
+    cond = None
+    for b in bounds:
+        one = (F.col("service") == F.lit(b.service)) & F.col("id").between(b.lo, b.hi)
+        cond = one if cond is None else cond | one
+    return cond
+
+
 def new_records(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
-    """Record the batch's ids that no earlier batch recorded; return them."""
+    """Record the batch's ids that no earlier batch recorded; return them.
+
+    Records are written sorted by (service, id) so that the id-range filter
+    of later batches prunes whole row groups.
+    """
     spark = batch.sparkSession
     folder = os.path.join(state_dir, "records")
     fresh = earliest(batch)
     seen = earlier_batches(spark, folder, batch_id)
     if seen is not None:
+        ranges = id_ranges(fresh)
+        if ranges is not None:
+            seen = seen.filter(ranges)
         fresh = fresh.join(seen.select("service", "id"), ["service", "id"], "left_anti")
-    return write_batch(fresh, folder, batch_id)
+    return write_batch(fresh.sortWithinPartitions("service", "id"), folder, batch_id)
 
 
 def recorded(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -215,16 +215,23 @@ def stream_overage_alerts(spark: SparkSession, feeds: dict[str, str], tables: Bi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = d.new_records(batch, state_dir, batch_id)
+        # Only the months this batch touches can change; the filter reaches
+        # the scans of the earlier state, written sorted by month.
+        months = [r[0] for r in fresh.select("dt_month").distinct().collect() if r[0] is not None]
+        in_batch = F.col("dt_month").isin(months)
         prior = d.earlier_batches(spark, usage_dir, batch_id)
         alerted = d.earlier_batches(spark, alerts_dir, batch_id)
-        d.write_batch(crossing_alerts(fresh, prior, alerted, allowances), alerts_dir, batch_id)
+        prior = prior.filter(in_batch) if prior is not None else None
+        alerted = alerted.filter(in_batch) if alerted is not None else None
+        alerts = crossing_alerts(fresh, prior, alerted, allowances)
+        d.write_batch(alerts.sortWithinPartitions("dt_month"), alerts_dir, batch_id)
         key_usage = fresh.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).groupBy(
             "user_id", "dt_month", "service"
         ).agg(
             F.sum(F.coalesce("minutes", "mb")).cast("decimal(38,2)").alias("_amount"),
             F.count(F.lit(1)).alias("_n"),
         )
-        d.write_batch(key_usage, usage_dir, batch_id)
+        d.write_batch(key_usage.sortWithinPartitions("dt_month"), usage_dir, batch_id)
 
     query = d.run(stream, handle, os.path.join(state_dir, "checkpoint"), available_now)
     if not available_now:
