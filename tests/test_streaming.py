@@ -4,8 +4,11 @@ sizes and wherever the stream is stopped and restarted."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
+import random
 import shutil
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -114,3 +117,67 @@ def test_late_redelivery_is_not_written_twice(spark, scratch_dir):
     again = streams.stream_ingest_messages(spark, scratch_dir, state)
     assert again.count() == once
     assert again.select("id").distinct().count() == once
+
+
+def brute_force_crossings(rows, prior, allowance):
+    """First (loaded_at, id) per key where running usage exceeds the allowance."""
+    out = {}
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r["loaded_at"], r["id"])):
+        by_key.setdefault((r["user_id"], r["dt_month"], r["service"]), []).append(r)
+    for key, rs in by_key.items():
+        p_amount, p_n = prior.get(key, (None, 0))
+        total, seen, n = (p_amount or Decimal(0)), p_amount is not None, p_n
+        for r in rs:
+            n += 1
+            amount = 1 if key[2] == "messages" else (r["minutes"] if key[2] == "calls" else r["mb"])
+            if amount is not None:
+                total += Decimal(amount)
+                seen = True
+            if key[2] == "messages":
+                usage = Decimal(n)
+            elif not seen:
+                continue
+            else:
+                usage = Decimal(math.ceil(total)) if key[2] == "calls" else total
+            if usage > allowance:
+                out[key] = (r["id"], usage)
+                break
+    return out
+
+
+def test_crossings_of_a_hot_key_match_brute_force(spark):
+    # Made-up records: one subscriber holds most rows, with negative
+    # corrections, missing amounts and arrivals sharing a timestamp.
+    rng = random.Random(7)
+    month = dt.date(2024, 5, 1)
+    start = dt.datetime(2024, 5, 1)
+    rows = []
+    for i in range(4000):
+        user = 1 if i % 5 else rng.randint(2, 40)
+        service = ("calls", "internet", "messages")[i % 3]
+        value = None if rng.random() < 0.05 else Decimal(rng.randint(-300, 900)) / 100
+        rows.append({
+            "service": service, "id": i, "user_id": user, "usage_date": month, "dt_month": month,
+            "minutes": value if service == "calls" else None,
+            "mb": value * 40 if service == "internet" and value is not None else None,
+            "loaded_at": start + dt.timedelta(seconds=rng.randint(0, 3000)),
+        })
+    schema = ("service string, id bigint, user_id bigint, usage_date date, dt_month date, "
+              "minutes decimal(12,2), mb decimal(12,2), loaded_at timestamp")
+    fresh = spark.createDataFrame([tuple(r.values()) for r in rows], schema)
+    allowance = 250
+    allowances = spark.createDataFrame(
+        [(u, "plan", s, allowance) for u in range(1, 41) for s in ("calls", "internet", "messages")],
+        "user_id bigint, tariff string, service string, allowance int",
+    )
+    prior_rows = [(1, month, "calls", Decimal("120.50"), 3), (2, month, "messages", None, 240)]
+    prior = spark.createDataFrame(prior_rows, "user_id bigint, dt_month date, service string, "
+                                              "_amount decimal(38,2), _n bigint")
+    got = {
+        (r.user_id, r.dt_month, r.service): (r.crossing_id, r.usage_at_crossing)
+        for r in jobs.crossing_alerts(fresh, prior, None, allowances).collect()
+    }
+    expected = brute_force_crossings(rows, {(u, m, s): (a, n) for u, m, s, a, n in prior_rows}, allowance)
+    assert got == expected
+    assert any(k[0] == 1 for k in got)
