@@ -18,7 +18,7 @@ from tariffscope.functions.columns import exact_mean, month_start
 from tariffscope.operators import billing, generate, usage
 from tariffscope.operators.billing import CURRENT_USERS_SQL, FIRST_CALLS_SQL, FIRST_SESSIONS_SQL
 from tariffscope.plans.sql import exact_mean_sql
-from tariffscope.sources.tables import current_subscribers, first_deliveries, load_tables
+from tariffscope.sources.tables import current_subscribers, first_deliveries, load_tables, read_table
 
 K = ["user_id", "dt_month"]
 
@@ -459,3 +459,13 @@ c AS (SELECT age, count(*) AS subscribers FROM cu WHERE age IS NOT NULL GROUP BY
 s AS (SELECT CAST(a AS INTEGER) AS age FROM (SELECT min(age) AS lo, max(age) AS hi FROM c), range(lo, hi + 1) t(a))
 SELECT s.age, coalesce(c.subscribers, 0) AS subscribers FROM s LEFT JOIN c ON s.age = c.age
 """
+
+
+# Scans -----------------------------------------------------------------------
+
+def table_scan(spark: SparkSession, base_dir: str, name: str = "calls") -> DataFrame:
+    """Every row of table ``name``, read with its declared schema."""
+    return read_table(spark, base_dir, name)
+
+
+TABLE_SCAN_SQL = "SELECT * FROM calls"
