@@ -26,7 +26,7 @@ from tariffscope.sources.tables import current_subscribers
 TOP_K_LIMIT = 10_000
 SKETCH_ACCURACY = 10_000
 
-# The source's seeding rules for subscribers: cities and plans by row index.
+# The seeding rules for subscribers: cities and plans by row index.
 CITIES_BY_REMAINDER = ["Москва", "СПб", "Казань"]
 SEED_EPOCH_REG = dt.date(2021, 1, 1)
 SEED_EPOCH_CHURN = dt.date(2023, 12, 31)
@@ -52,7 +52,7 @@ def smallest_k(df: DataFrame, by: str, k: int, tie: str) -> DataFrame:
 
 
 def generate_subscribers(spark: SparkSession, n: int = 200, num_partitions: int | None = None) -> DataFrame:
-    """Subscribers 1..n by the source's fixed rules; no randomness.
+    """Subscribers 1..n by the fixed seeding rules; no randomness.
 
     The last 5% (i > 0.95 n) have churned.
     """
@@ -101,7 +101,7 @@ def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
 
 
 def age_keep_probability(age: Column, young: float = 0.1, middle: float = 0.3, old: float = 0.5) -> Column:
-    """The source's per-band keep probability; null for a null age."""
+    """The per-band keep probability; null for a null age."""
     return F.when(age < 25, young).when(age <= 45, middle).when(age > 45, old)
 
 

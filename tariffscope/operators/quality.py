@@ -1,4 +1,4 @@
-"""Data-quality audits: the constraints the source database enforced, and the
+"""Data-quality audits: the constraints the billing database declares, and the
 anomalies a raw network feed carries, reported as rows instead of rejected.
 
 Each audit returns the offending rows so they can be fixed or quarantined.

@@ -55,7 +55,7 @@ def multi_tariff_subscribers(users: DataFrame) -> DataFrame:
 def invalid_calls(calls: DataFrame, match: str = "any") -> DataFrame:
     """Calls with a zero duration, a null date or a null duration.
 
-    ``match='all'`` requires the three at once, as the source's own check
+    ``match='all'`` requires the three at once, as the strict form of the check
     does, and so never returns a row.
     """
     tests = [F.col("duration") == 0, F.col("call_date").isNull(), F.col("duration").isNull()]

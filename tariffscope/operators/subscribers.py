@@ -151,7 +151,7 @@ def dormant_subscribers(tables: BillingTables, as_of_month: dt.date = dt.date(20
 
 
 def age_band(age: str | Column) -> Column:
-    """The source's age bands: under 25, 25 to 45 inclusive, over 45."""
+    """The analysis's age bands: under 25, 25 to 45 inclusive, over 45."""
     age = F.col(age) if isinstance(age, str) else age
     return (
         F.when(age.isNull(), "unknown")

@@ -1,4 +1,4 @@
-"""The source analysis as runnable jobs over a folder of billing tables.
+"""The subscriber analysis as runnable jobs over a folder of billing tables.
 
 Each function takes ``(spark, base_dir)``, opens the five tables stored
 under ``base_dir`` and returns the report as a lazy DataFrame.  The
