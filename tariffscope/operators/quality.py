@@ -61,14 +61,15 @@ def foreign_key_violations(tables: BillingTables) -> DataFrame:
 
     The distinct user ids seen in usage are aggregated first (one row per
     subscriber), anti-joined with the subscriber ids, and only the orphans
-    are joined back to the records; that set is broadcast when its checked
-    size allows, else joined by shuffle.
+    are joined back to the records.  The orphan set is derived, so its size
+    is left to adaptive execution, which broadcasts it when the measured
+    size is small; checking it up front would run the whole fold twice.
     """
     records = usage_records(tables).filter(F.col("user_id").isNotNull())
     used_ids = records.select("user_id").distinct()
     known = tables.users.select("user_id").distinct()
     orphans = used_ids.join(known, "user_id", "left_anti")
-    matched = records.join(broadcast_if_small(orphans), "user_id", "left_semi")
+    matched = records.join(orphans, "user_id", "left_semi")
     return matched.select(F.col("service").alias("table_name"), "id", "user_id")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.columns import exact_mean
-from tariffscope.functions.joins import broadcast_if_small
 from tariffscope.operators.usage import usage_records
 from tariffscope.plans.sql import exact_mean_sql
 from tariffscope.sources.schemas import SERVICES
@@ -107,7 +106,9 @@ def monthly_churn_rate(
         registered.join(gone, "k", "full").join(churned, "k", "full").na.fill(0, ["_n_reg", "_n_gone", "_n_churn"])
     )
     months = spark.range(1).select(F.explode(month_grid(F.lit(from_month), to_month)).alias("month"))
-    small = broadcast_if_small(per_month)
+    # One row per calendar month that has a registration or a departure, so
+    # its size is bounded by the calendar, not by the number of subscribers.
+    small = F.broadcast(per_month)
     joined = months.join(small, small.k <= months.month, "left")
     agg = joined.groupBy("month").agg(
         F.sum(F.when(F.col("k") < F.col("month"), F.col("_n_reg") - F.col("_n_gone"))).alias("_active"),
