@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.columns import exact_mean, excess, gb_excess
+from tariffscope.functions.joins import BROADCAST_MAX_ROWS, has_at_most
 from tariffscope.operators.billing import (
     CURRENT_USERS_SQL,
     FIRST_CALLS_SQL,
@@ -102,6 +103,13 @@ def plan_catalog(tariffs: DataFrame) -> DataFrame:
 
 
 def with_plan_catalog(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Attach the whole price list to every bill, to price it on each plan.
+
+    The list is broadcast as one row, so its size is checked first (a scan of
+    at most ``BROADCAST_MAX_ROWS + 1`` price-list rows).
+    """
+    if not has_at_most(tariffs, BROADCAST_MAX_ROWS):
+        raise ValueError(f"price list has more than {BROADCAST_MAX_ROWS} plans; too many to price each bill on all")
     return bills.withColumn("_one", F.lit(1)).join(F.broadcast(plan_catalog(tariffs)), "_one").drop("_one")
 
 
