@@ -66,7 +66,7 @@ def _log_mean(total: str, scale) -> F.Column:
 def snapshots(tables: BillingTables, first_origin: dt.date, last_origin: dt.date, horizon: int) -> DataFrame:
     """One example per (active subscriber, origin month start between
     ``first_origin`` and ``last_origin``) with features and label."""
-    subs = current_subscribers(tables.users).filter(
+    subs = current_subscribers(tables.users, ("reg_date", "churn_date", "age", "tariff")).filter(
         F.col("user_id").isNotNull() & F.col("reg_date").isNotNull()
     ).select(
         "user_id", "reg_date", "churn_date", "age",

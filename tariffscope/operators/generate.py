@@ -109,7 +109,7 @@ def generate_messages(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), se
                       max_users: int = 500, days: int = 10, max_rows: int | None = 1000) -> DataFrame:
     """Messages of up to ``max_users`` random subscribers over ``days`` days
     before ``as_of``, each user-day kept with the age band's probability."""
-    current = current_subscribers(users).select("user_id", "age")
+    current = current_subscribers(users, ("age",)).select("user_id", "age")
     picked = smallest_k(current.withColumn("_u", uniform(seed, "message_pick", "user_id")), "_u", max_users, "user_id")
     pairs = picked.select("user_id", "age", day_offsets(days).alias("_day"))
     kept = pairs.filter(uniform(seed, "message_keep", "user_id", "_day") < age_keep_probability(F.col("age")))
@@ -129,7 +129,7 @@ def generate_data_sessions(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1
                            fraction: float = 0.8, max_users: int | None = 300, days: int = 10) -> DataFrame:
     """One session a day for ``days`` days per sampled subscriber: 10% empty,
     15% of the rest heavy (8000-15000 MB), the others 0-6000 MB."""
-    current = current_subscribers(users).select("user_id")
+    current = current_subscribers(users, ()).select("user_id")
     kept = current.filter(uniform(seed, "session_keep", "user_id") < F.lit(fraction))
     if max_users is not None:
         kept = smallest_k(kept.withColumn("_u", uniform(seed, "session_pick", "user_id")), "_u", max_users, "user_id")

@@ -96,7 +96,7 @@ def tariff_name_mismatches(tables: BillingTables) -> DataFrame:
     """Current subscribers whose plan name is not exactly a catalog name, with
     the catalog plan it equals after cleaning (NFC, spaces, case folding)."""
     plans = tables.tariffs.select("tariff_name")
-    current = current_subscribers(tables.users).filter(F.col("tariff").isNotNull())
+    current = current_subscribers(tables.users, ("tariff",)).filter(F.col("tariff").isNotNull())
     bad = current.join(
         broadcast_if_small(plans), current.tariff == plans.tariff_name, "left_anti"
     ).select("user_id", "tariff")
@@ -114,7 +114,7 @@ def tariff_name_mismatches(tables: BillingTables) -> DataFrame:
 
 def subscriber_date_conflicts(users: DataFrame) -> DataFrame:
     """Current records whose churn date is strictly before the registration date."""
-    current = current_subscribers(users)
+    current = current_subscribers(users, ("reg_date", "churn_date"))
     return current.filter(F.col("churn_date") < F.col("reg_date")).select(
         "user_id",
         "reg_date",
@@ -128,7 +128,7 @@ def usage_outside_subscription(tables: BillingTables) -> DataFrame:
     records = usage_records(tables).filter(
         F.col("usage_date").isNotNull() & F.col("user_id").isNotNull()
     )
-    subs = current_subscribers(tables.users).select("user_id", "reg_date", "churn_date")
+    subs = current_subscribers(tables.users, ("reg_date", "churn_date")).select("user_id", "reg_date", "churn_date")
     joined = records.join(subs, "user_id", "inner")
     reason = F.when(F.col("usage_date") < F.col("reg_date"), F.lit("before_registration")).when(
         F.col("usage_date") > F.col("churn_date"), F.lit("after_churn")
@@ -172,7 +172,7 @@ def unbilled_usage_reconciliation(tables: BillingTables) -> DataFrame:
     )
     known = tables.users.select("user_id").distinct().withColumn("_known", F.lit(True))
     plans = tables.tariffs.select(F.col("tariff_name").alias("tariff"), F.lit(True).alias("_priced"))
-    current = current_subscribers(tables.users).select("user_id", "tariff")
+    current = current_subscribers(tables.users, ("tariff",)).select("user_id", "tariff")
     priced = current.join(broadcast_if_small(plans), "tariff", "left").select("user_id", "_priced")
     status_of = known.join(priced, "user_id", "left")
     joined = per_user.join(status_of, "user_id", "left")

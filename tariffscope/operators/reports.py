@@ -33,7 +33,7 @@ def subscribers_missing_fields(users: DataFrame) -> DataFrame:
 
 def active_subscriber_ratio(users: DataFrame) -> DataFrame:
     """Share of subscribers (current record each) with no churn date, 0 to 1."""
-    current = current_subscribers(users)
+    current = current_subscribers(users, ("churn_date",))
     return current.agg(
         F.try_divide(
             F.count_if(F.col("churn_date").isNull()).cast("double"),

@@ -257,7 +257,7 @@ def monthly_kpi_summary(bills: DataFrame, users: DataFrame) -> DataFrame:
             F.sum(F.col("total_cost") - F.col("rub_monthly_fee")).cast("decimal(38,4)").alias("overage_revenue"),
         )
     )
-    current = current_subscribers(users)
+    current = current_subscribers(users, ("reg_date", "churn_date"))
     new = current.groupBy(F.trunc("reg_date", "month").alias("dt_month")).agg(
         F.count(F.lit(1)).alias("new_subscribers")
     )
@@ -303,7 +303,9 @@ def nearest_rank_percentiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(value, fractions, accuracy).alias("_b"),
     )
-    with_bounds = vals.join(F.broadcast(bounds), group)
+    # One row per group; adaptive execution broadcasts it once its measured
+    # size is under the threshold, and shuffles it otherwise.
+    with_bounds = vals.join(bounds, group)
     lo = {p: F.col("_b")[2 * i] for i, p in enumerate(percents)}
     hi = {p: F.col("_b")[2 * i + 1] for i, p in enumerate(percents)}
     below = with_bounds.groupBy(group).agg(
@@ -326,7 +328,7 @@ def nearest_rank_percentiles(
     )
     targets = bounds.select(group, "n").join(below, group)
     rank_of = {p: F.expr(f"(n * {p} + 99) div 100") for p in percents}
-    picked = ranked.join(F.broadcast(targets), group).filter(
+    picked = ranked.join(targets, group).filter(
         F.coalesce(*[F.when(F.col("_p") == p, F.col(f"_below{p}") + F.col("_rn") == rank_of[p]) for p in percents])
     )
     wide = picked.groupBy(group).pivot("_p", list(percents)).agg(F.first(value))

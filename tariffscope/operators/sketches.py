@@ -41,6 +41,7 @@ def heavy_hitter_senders(messages: DataFrame, phi: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("messages_est")
     )
     totals = per_sender.groupBy("dt_month").agg(F.sum("messages_est").alias("_total"))
+    # One row per calendar month: bounded by the calendar, not by the data.
     joined = per_sender.join(F.broadcast(totals), "dt_month")
     return joined.filter(F.col("messages_est") >= F.col("_total") * F.lit(phi)).select(
         "dt_month",

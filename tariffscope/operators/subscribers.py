@@ -43,7 +43,7 @@ def cohort_retention(users: DataFrame, to_month: dt.date = dt.date(2024, 12, 1))
     cohort's months with a running sum, so only the small per-cohort table
     is expanded by month.
     """
-    current = current_subscribers(users).filter(F.col("reg_date").isNotNull())
+    current = current_subscribers(users, ("reg_date", "churn_date")).filter(F.col("reg_date").isNotNull())
     cohorts = current.select(
         F.trunc("reg_date", "month").alias("cohort_month"),
         F.when(
@@ -86,7 +86,7 @@ def monthly_churn_rate(
     summed over the months before m.
     """
     spark = users.sparkSession
-    current = current_subscribers(users).filter(F.col("reg_date").isNotNull())
+    current = current_subscribers(users, ("reg_date", "churn_date")).filter(F.col("reg_date").isNotNull())
     reg_m = F.trunc("reg_date", "month")
     churn_m = F.trunc("churn_date", "month")
     events = current.select(
@@ -144,7 +144,7 @@ def last_usage_month(tables: BillingTables) -> DataFrame:
 
 def dormant_subscribers(tables: BillingTables, as_of_month: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
     """Active subscribers with no usage since ``as_of_month``, or none at all."""
-    active = current_subscribers(tables.users).filter(F.col("churn_date").isNull())
+    active = current_subscribers(tables.users, ("churn_date", "tariff", "reg_date")).filter(F.col("churn_date").isNull())
     joined = active.join(last_usage_month(tables), "user_id", "left")
     return joined.filter(
         F.col("last_usage_month").isNull() | (F.col("last_usage_month") < F.lit(as_of_month))
@@ -170,7 +170,7 @@ def messages_by_age_band(tables: BillingTables) -> DataFrame:
         .groupBy("user_id", F.trunc("message_date", "month").alias("dt_month"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ages = current_subscribers(tables.users).select("user_id", age_band("age").alias("age_band"))
+    ages = current_subscribers(tables.users, ("age",)).select("user_id", age_band("age").alias("age_band"))
     joined = per_sender.join(ages, "user_id", "inner")
     agg = joined.groupBy("age_band", "dt_month").agg(
         F.sum("_n").alias("messages"), F.count(F.lit(1)).alias("senders")
@@ -189,7 +189,7 @@ def daily_usage_by_city(tables: BillingTables) -> DataFrame:
         F.sum("mb").alias("_mb"),
         F.count_if(F.col("service") == "messages").alias("_messages"),
     )
-    cities = current_subscribers(tables.users).select("user_id", "city")
+    cities = current_subscribers(tables.users, ("city",)).select("user_id", "city")
     joined = per_user_day.join(cities, "user_id", "inner")
     agg = joined.groupBy("city", "usage_date").agg(
         F.sum("_minutes").cast("decimal(38,2)").alias("minutes"),

@@ -129,7 +129,7 @@ LEFT JOIN ({usage.MONTHLY_CALL_MINUTES_SQL}) md ON am.user_id = md.user_id AND a
 def join_left_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscriber-month usage with the subscriber's plan, or null."""
     tables = load_tables(spark, base_dir)
-    plans = current_subscribers(tables.users).select("user_id", "tariff")
+    plans = current_subscribers(tables.users, ("tariff",)).select("user_id", "tariff")
     return usage.monthly_usage(tables).join(plans, "user_id", "left").select(
         *K, "month_duration", "month_mb_traffic", "month_sms", "tariff"
     )

@@ -79,13 +79,19 @@ def earliest_values(columns: list[str], order: str) -> list[Column]:
     return [F.min_by(F.col(c), F.col(order)).alias(c) for c in columns]
 
 
-def current_subscribers(users: DataFrame) -> DataFrame:
+def current_subscribers(users: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The latest version of each subscriber (greatest ``updated_at``).
 
     Rows sharing ``user_id`` and ``updated_at`` are identical, so ties cannot
     conflict.  ``max_by`` keeps this a single partial-then-final aggregation.
+    ``columns`` names the subscriber columns to keep besides ``user_id`` and
+    ``updated_at`` (all by default); the scan then reads only those, since
+    the optimizer does not prune fields inside the aggregated struct.
     """
-    others = [c for c in USERS.fieldNames() if c not in ("user_id", "updated_at")]
+    keep = USERS.fieldNames() if columns is None else columns
+    others = [c for c in USERS.fieldNames() if c in keep and c not in ("user_id", "updated_at")]
+    if not others:
+        return users.groupBy("user_id").agg(F.max("updated_at").alias("updated_at"))
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("updated_at"))
     return (
         users.groupBy("user_id")

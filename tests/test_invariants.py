@@ -13,7 +13,7 @@ from tariffscope.operators import billing
 from tariffscope.plans import analysis, basics, insights
 from tariffscope.plans import revenue as revenue_jobs
 from tariffscope.sources.schemas import SCHEMAS
-from tariffscope.sources.tables import load_tables
+from tariffscope.sources.tables import current_subscribers, load_tables
 from tests.compare import rows_of
 from tests.conftest import data_dir
 
@@ -92,3 +92,19 @@ def test_reports_run_no_python(spark, job):
 def test_usage_fold_is_a_hash_aggregation(spark):
     plan = _plan(analysis.monthly_usage(spark, data_dir("sf0.01")).select(F.col("user_id")))
     assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("columns", [(), ("tariff",), ("reg_date", "churn_date", "city")])
+def test_narrowed_subscriber_fold_matches_the_full_one(spark, columns):
+    users = load_tables(spark, data_dir("odd")).users
+    keep = ["user_id", *columns, "updated_at"]
+    full = Counter(rows_of(current_subscribers(users).select(*keep)))
+    narrow = Counter(rows_of(current_subscribers(users, columns).select(*keep)))
+    assert narrow == full
+
+
+def test_bills_read_no_subscriber_names(spark):
+    bills = billing.monthly_bills(load_tables(spark, data_dir("sf0.01")))
+    scan = [line for line in bills._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "users.parquet" in line]
+    assert scan and not any("first_name" in line or "last_name" in line for line in scan)
