@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tariffscope.sources.schemas import SCHEMAS, USERS
 
@@ -86,15 +87,20 @@ def current_subscribers(users: DataFrame, columns: tuple[str, ...] | None = None
     conflict.  ``max_by`` keeps this a single partial-then-final aggregation.
     ``columns`` names the subscriber columns to keep besides ``user_id`` and
     ``updated_at`` (all by default); the scan then reads only those, since
-    the optimizer does not prune fields inside the aggregated struct.
+    the optimizer does not prune fields inside the aggregated struct.  When
+    every kept column is fixed-width (ages and dates), each gets its own
+    ``max_by`` and the fold runs as a hash aggregation; text columns need
+    the struct, whose variable-width buffer makes Spark sort instead.
     """
     keep = USERS.fieldNames() if columns is None else columns
     others = [c for c in USERS.fieldNames() if c in keep and c not in ("user_id", "updated_at")]
-    if not others:
-        return users.groupBy("user_id").agg(F.max("updated_at").alias("updated_at"))
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("updated_at"))
+    newest = F.max("updated_at").alias("updated_at")
+    if all(not isinstance(USERS[c].dataType, StringType) for c in others):
+        latest = [F.max_by(F.col(c), F.col("updated_at")).alias(c) for c in others]
+        return users.groupBy("user_id").agg(*latest, newest).select("user_id", *others, "updated_at")
+    row = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("updated_at"))
     return (
         users.groupBy("user_id")
-        .agg(latest.alias("_row"), F.max("updated_at").alias("updated_at"))
+        .agg(row.alias("_row"), newest)
         .select("user_id", *[F.col(f"_row.{c}").alias(c) for c in others], "updated_at")
     )

@@ -94,7 +94,7 @@ def test_usage_fold_is_a_hash_aggregation(spark):
     assert "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("columns", [(), ("tariff",), ("reg_date", "churn_date", "city")])
+@pytest.mark.parametrize("columns", [(), ("tariff",), ("reg_date", "churn_date"), ("age", "churn_date", "city")])
 def test_narrowed_subscriber_fold_matches_the_full_one(spark, columns):
     users = load_tables(spark, data_dir("odd")).users
     keep = ["user_id", *columns, "updated_at"]
@@ -108,3 +108,9 @@ def test_bills_read_no_subscriber_names(spark):
     scan = [line for line in bills._jdf.queryExecution().executedPlan().toString().splitlines()
             if "users.parquet" in line]
     assert scan and not any("first_name" in line or "last_name" in line for line in scan)
+
+
+def test_fixed_width_subscriber_fold_is_a_hash_aggregation(spark):
+    users = load_tables(spark, data_dir("sf0.01")).users
+    plan = _plan(current_subscribers(users, ("age", "reg_date", "churn_date")))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
