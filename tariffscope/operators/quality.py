@@ -170,11 +170,12 @@ def unbilled_usage_reconciliation(tables: BillingTables) -> DataFrame:
         F.count(F.lit(1)).alias("_records"),
         F.sum(quantity).alias("_qty"),
     )
-    known = tables.users.select("user_id").distinct().withColumn("_known", F.lit(True))
     plans = tables.tariffs.select(F.col("tariff_name").alias("tariff"), F.lit(True).alias("_priced"))
+    # One row per subscriber id ever extracted: the fold groups every version.
     current = current_subscribers(tables.users, ("tariff",)).select("user_id", "tariff")
-    priced = current.join(broadcast_if_small(plans), "tariff", "left").select("user_id", "_priced")
-    status_of = known.join(priced, "user_id", "left")
+    status_of = current.join(broadcast_if_small(plans), "tariff", "left").select(
+        "user_id", F.lit(True).alias("_known"), "_priced"
+    )
     joined = per_user.join(status_of, "user_id", "left")
     status = (
         F.when(F.col("user_id").isNull(), "no_user")
