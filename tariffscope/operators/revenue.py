@@ -390,7 +390,7 @@ def late_usage_adjustments(tables: BillingTables, close_days: int = 5) -> DataFr
     records = usage_records(tables)
     usage = records.groupBy(*K).agg(*usage_metric_aggs(), *usage_metric_aggs(on_time(close_days), "_b"))
     usage = usage.select(*K, *usage_metric_columns(), *usage_metric_columns("_b"), "_records_b")
-    priced = priced_subscribers(tables)
+    priced = priced_subscribers(tables, ())
     joined = usage.join(priced, "user_id", "inner")
     final_total = _total_cost("")
     billed_total = F.when(F.col("_records_b") > 0, _total_cost("_b"))

@@ -143,7 +143,7 @@ FROM ({usage.MONTHLY_USAGE_SQL}) us LEFT JOIN ({CURRENT_USERS_SQL}) cu ON us.use
 
 def join_inner(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribers on a known plan, with the plan's prices."""
-    return billing.priced_subscribers(load_tables(spark, base_dir)).select(
+    return billing.priced_subscribers(load_tables(spark, base_dir), ()).select(
         "user_id", "tariff", "rub_monthly_fee", "rub_per_minute", "rub_per_gb", "rub_per_message"
     )
 

@@ -144,7 +144,7 @@ def stream_late_arrivals(spark: SparkSession, feeds: dict[str, str], state_dir:
 
 def _allowances(tables: BillingTables) -> DataFrame:
     """(user_id, service) -> tariff, allowance for priced current subscribers."""
-    priced = priced_subscribers(tables).select("user_id", "tariff", *ALLOWANCE_OF.values())
+    priced = priced_subscribers(tables, ()).select("user_id", "tariff", *ALLOWANCE_OF.values())
     service_allowance = F.explode(
         F.array(*[
             F.struct(F.lit(s).alias("service"), F.col(c).alias("allowance"))
