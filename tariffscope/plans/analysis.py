@@ -81,7 +81,7 @@ def bills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tariff_overspend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per plan: overspending active subscribers, mean bill, mean excess charge."""
-    details = billing.bill_details(load_tables(spark, base_dir))
+    details = billing.bill_details(load_tables(spark, base_dir), attributes=("churn_date",))
     return reports.tariff_overspend_summary(details)
 
 
