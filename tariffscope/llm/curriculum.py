@@ -79,8 +79,10 @@ def curriculum(
     ``ties`` are columns that settle equal hashes.  ``positions`` lists when the document is due,
     one entry for each of its ``copies``; it is empty for a document that the
     mix leaves out.  A copy belongs to the mix if its middle lies before the
-    target, so a source misses its target by half a document at most.
+    target, so a source misses its target by half a document at most.  Columns of
+    ``docs`` that have one of the new names are replaced.
     """
+    docs = docs.drop("source_size", "weight", "target", "copies", "positions")
     targets = source_targets(docs, source, size).withColumnRenamed(source, "__source")
     placed = running_total(docs, [source], order_key, ties, size, "__before")
     joined = placed.join(targets, F.col(source).eqNullSafe(F.col("__source")))

@@ -98,9 +98,10 @@ def apply_rules(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFra
     """Add ``blocked_by``: the tokens of the most confident rule that a URL fulfils, else null.
 
     Every row of ``pages`` is returned once; a null URL fulfils no rule.
+    A column named ``blocked_by`` is replaced.
     """
     index = rule_index(rules).select(F.col("token").alias("__token"), F.col("tokens").alias("__rule"), "confidence")
-    row = F.struct(*[F.col(c) for c in pages.columns])
+    row = F.struct(*[F.col(c) for c in pages.columns if c != "blocked_by"])
     tokens = pages.select(
         F.monotonically_increasing_id().alias("__row"), row.alias("__page"), F.coalesce(url_tokens(F.col(url)), F.array()).alias("__tokens")
     )
