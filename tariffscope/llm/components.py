@@ -26,20 +26,21 @@ def _toward_least(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """``a`` and the least id of its component as ``b``, for every id that isn't itself the least.
 
     ``links`` has the bigint columns ``a`` and ``b``.  Each round ties neighbours to their
     least neighbour, first the larger and then the smaller ones, until every component is
-    a star; the number of rounds grows with the logarithm of its length.
+    a star; the number of rounds grows with the logarithm of its length.  ``name`` marks the
+    tables written on the way.
     """
     larger = lambda df: df.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    current = scratch.keep(larger(links).where(F.col("a") != F.col("b")).distinct(), "links0")
+    current = scratch.keep(larger(links).where(F.col("a") != F.col("b")).distinct(), f"{name}0")
     before, round_ = None, 0
     while True:
         state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             return current
         before, round_ = state, round_ + 1
-        current = scratch.keep(_toward_least(_toward_least(current, True), False), f"links{round_}")
-        scratch.drop(f"links{round_ - 1}")
+        current = scratch.keep(_toward_least(_toward_least(current, True), False), f"{name}{round_}")
+        scratch.drop(f"{name}{round_ - 1}")

@@ -4,12 +4,15 @@ A text's set holds the hashes of its distinct n-grams.  The join finds every
 pair of different sets that is similar enough, and returns the groups they form:
 
 1. Texts with equal sets are taken together first.
-2. Two similar sets share at least one of the few rarest n-grams of each.  Sets that share one meet in a
-   signature tree; sets that share none are never compared.
+2. Two similar sets share at least one of the few rarest n-grams of each.  Sets of like size that share one
+   meet in a signature tree; sets that share none are never compared.
 3. A tree's nodes hold the combined bitmap of their sets' n-grams and the range of
    their sizes.  Trees are walked in pairs of nodes; a pair whose common bits and sizes rule out a
-   similar pair below it is left.  At the leaves overlaps are counted exactly.
-4. What a tree returns is one link per text at most, and the links of all trees are joined to groups.
+   similar pair below it is left.  Only the bitmaps travel to these trees.
+4. Sets that the bitmaps leave as possibly similar form families.  The n-grams themselves travel once, to the
+   tree of their family, where overlaps are counted exactly.
+
+A tree returns one link per text at most, however many of its texts are similar.
 
 How rare an n-gram is comes from a table of ``SLOTS`` counts, filled from all texts.  The table
 decides only how many texts meet, never which pairs are found.  Where many meet, they are dealt into blocks, and
@@ -106,41 +109,61 @@ def rarest(grams: np.ndarray, levels: np.ndarray, similarity: Similarity) -> np.
     return grams[order[:count]]
 
 
+def signature(grams: np.ndarray, band: int) -> bytes:
+    """Bitmap of a set, with one bit for each n-gram out of twice as many as the band's largest set has."""
+    flags = np.zeros(max(8, 2 << band), np.uint8)
+    flags[(grams % np.uint64(len(flags))).astype(np.int64)] = 1
+    return np.packbits(flags).tobytes()
+
+
+def size_bands(size: int, similarity: Similarity) -> list[int]:
+    """Bands in which a set meets others.  Band ``b`` has the sets of up to 2**b n-grams and more than half as
+    many, and the smaller ones that can be similar to one of these."""
+    own = (size - 1).bit_length()
+    return [own, own + 1] if size >= similarity.needed((1 << own) + 1) else [own]
+
+
 def sketches(docs: DataFrame, key: str, text: str, levels: np.ndarray, similarity: Similarity) -> DataFrame:
-    """``id``, size of the set, its digest (null when empty) and its rarest n-grams."""
+    """``id``, size of the set, and if it isn't empty its digest, rarest n-grams, bands and bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngrams(t, similarity.words) for t in batch["text"]]
-            yield pd.DataFrame({
-                "id": batch["id"], "size": [len(s) for s in sets],
-                "digest": [xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "rare": [rarest(s, shared.value, similarity).view(np.int64) if len(s) else [] for s in sets],
-            })
+            rows = []
+            for t in batch["text"]:
+                grams = ngrams(t, similarity.words)
+                if len(grams):
+                    bands = size_bands(len(grams), similarity)
+                    rare = rarest(grams, shared.value, similarity).view(np.int64)
+                    rows.append((len(grams), xxh3_128_digest(grams.tobytes()), rare, bands, signature(grams, bands[-1])))
+                else:
+                    rows.append((0, None, None, None, None))
+            made = pd.DataFrame(rows, columns=["size", "digest", "rare", "bands", "bits"])
+            made.insert(0, "id", batch["id"].to_numpy())
+            yield made
 
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    return rows.mapInPandas(sketch, "id bigint, size bigint, digest binary, rare array<bigint>")
+    return rows.mapInPandas(sketch, "id bigint, size bigint, digest binary, rare array<bigint>, bands array<int>, bits binary")
 
 
 class Node:
-    """Part of a signature tree: rows ``start`` to ``end`` of the sets, which are ordered by size."""
+    """Part of a signature tree: the sets from ``start`` to ``end`` in the order of their sizes."""
 
-    def __init__(self, sets: list[np.ndarray], signatures: list[int], start: int, end: int):
+    def __init__(self, sizes: np.ndarray, signatures: list[int], start: int, end: int):
         self.start, self.end = start, end
-        self.least, self.most = len(sets[start]), len(sets[end - 1])
+        self.least, self.most = int(sizes[start]), int(sizes[end - 1])
         self.children: list[Node] = []
+        self.bits = self.hidden = 0
         if end - start > LEAF:
             middle = (start + end) // 2
-            self.children = [Node(sets, signatures, start, middle), Node(sets, signatures, middle, end)]
+            self.children = [Node(sizes, signatures, start, middle), Node(sizes, signatures, middle, end)]
             self.bits = self.children[0].bits | self.children[1].bits
             self.hidden = max(child.hidden for child in self.children)
         else:
-            self.bits = self.hidden = 0
             for row in range(start, end):
                 self.bits |= signatures[row]
                 # N-grams of a set that share a bit with another one of it.
-                self.hidden = max(self.hidden, len(sets[row]) - signatures[row].bit_count())
+                self.hidden = max(self.hidden, int(sizes[row]) - signatures[row].bit_count())
 
     def may_match(self, other: Node, similarity: Similarity) -> bool:
         """False if no set here can be similar to one there."""
@@ -149,52 +172,51 @@ class Node:
         return bool(similarity.holds(common, max(self.least, common) + max(other.least, common)))
 
 
-def signature(grams: np.ndarray, bits: int) -> int:
-    """Bitmap with one bit for each n-gram."""
-    flags = np.zeros(bits, np.uint8)
-    flags[(grams % np.uint64(bits)).astype(np.int64)] = 1
-    return int.from_bytes(np.packbits(flags).tobytes())
+def possible_overlaps(bits: list[bytes], sizes: np.ndarray, a: slice, b: slice) -> np.ndarray:
+    """At most so many n-grams do the sets of two leaves have in common, by their bitmaps."""
+    flags = [np.unpackbits(np.frombuffer(b"".join(bits[part]), np.uint8)).reshape(part.stop - part.start, -1).astype(np.float32) for part in (a, b)]
+    hidden = [sizes[part] - table.sum(axis=1) for part, table in zip((a, b), flags)]
+    common = flags[0] @ flags[1].T + np.minimum(hidden[0][:, None], hidden[1][None, :])
+    return np.minimum(common, np.minimum(sizes[a][:, None], sizes[b][None, :])).astype(np.int64)
 
 
-def leaf_links(sets: list[np.ndarray], a: Node, b: Node, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of similar sets below two leaves, by exact overlaps."""
-    left, right = sets[a.start : a.end], sets[b.start : b.end]
-    if a is b:
-        columns, counts = np.unique(np.concatenate(left), return_counts=True)
+def exact_overlaps(sets: list[np.ndarray], sizes: np.ndarray, a: slice, b: slice) -> np.ndarray:
+    """So many n-grams do the sets of two leaves have in common."""
+    if a == b:
+        columns, counts = np.unique(np.concatenate(sets[a]), return_counts=True)
         columns = columns[counts > 1]
     else:
-        columns = np.intersect1d(np.concatenate(left), np.concatenate(right))
+        columns = np.intersect1d(np.concatenate(sets[a]), np.concatenate(sets[b]))
     if not len(columns):
-        return np.zeros(0, int), np.zeros(0, int)
+        return np.zeros((a.stop - a.start, b.stop - b.start), np.int64)
 
-    def table(part: list[np.ndarray]) -> np.ndarray:
-        every = np.concatenate(part)
-        rows = np.repeat(np.arange(len(part)), [len(s) for s in part])
+    def table(part: slice) -> np.ndarray:
+        every = np.concatenate(sets[part])
+        rows = np.repeat(np.arange(part.stop - part.start), sizes[part])
         at = np.minimum(np.searchsorted(columns, every), len(columns) - 1)
         known = columns[at] == every
-        cells = np.zeros((len(part), len(columns)), np.float32)
+        cells = np.zeros((part.stop - part.start, len(columns)), np.float32)
         cells[rows[known], at[known]] = 1
         return cells
 
-    first = table(left)
-    common = (first @ (first if a is b else table(right)).T).astype(np.int64)
-    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :]
-    i, j = np.nonzero(similarity.holds(common, sizes))
-    return i + a.start, j + b.start
+    return (table(a) @ table(b).T).astype(np.int64)
 
 
-def tree_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all similar sets: each linked row and the first row it can reach.
+def tree_links(
+    sizes: np.ndarray, blocks: np.ndarray, bits: list[bytes], sets: list[np.ndarray] | None, similarity: Similarity
+) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all similar sets of a tree: each linked row and the first row it can reach.
 
+    Without ``sets`` the bitmaps decide, and possibly similar sets are linked.
     ``blocks`` tells which of the two blocks of a task a set is from.
     """
-    bits = 1 << max(1023, 2 * max(map(len, sets)) - 1).bit_length()
-    order = np.array(sorted(range(len(sets)), key=lambda row: (blocks[row], len(sets[row]))))
-    ordered = [sets[row] for row in order]
-    signatures = [signature(s, bits) for s in ordered]
+    order = np.lexsort((sizes, blocks))
+    sizes, bits = sizes[order], [bits[row] for row in order]
+    ordered = None if sets is None else [sets[row] for row in order]
+    signatures = [int.from_bytes(b) for b in bits]
     cut = int(np.count_nonzero(blocks == blocks.min()))
-    first = Node(ordered, signatures, 0, cut)
-    second = first if cut == len(sets) else Node(ordered, signatures, cut, len(sets))
+    first = Node(sizes, signatures, 0, cut)
+    second = first if cut == len(sizes) else Node(sizes, signatures, cut, len(sizes))
     found, waiting = [], [(first, second)]
     while waiting:
         a, b = waiting.pop()
@@ -203,89 +225,102 @@ def tree_links(sets: list[np.ndarray], blocks: np.ndarray, similarity: Similarit
         if a.children or b.children:
             ours, theirs = a.children or [a], b.children or [b]
             waiting.extend((x, y) for x in ours for y in theirs if a is not b or x.start <= y.start)
-        else:
-            found.append(leaf_links(ordered, a, b, similarity))
+            continue
+        here, there = slice(a.start, a.end), slice(b.start, b.end)
+        common = possible_overlaps(bits, sizes, here, there) if ordered is None else exact_overlaps(ordered, sizes, here, there)
+        i, j = np.nonzero(similarity.holds(common, sizes[here][:, None] + sizes[there][None, :]))
+        found.append((i + a.start, j + b.start))
     i, j = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
-    # Pass the least row along the links until nothing changes.
-    root = np.arange(len(sets))
-    while True:
-        known = root.copy()
-        np.minimum.at(root, i, root[j])
-        np.minimum.at(root, j, root[i])
-        root = root[root]
-        if (root == known).all():
-            break
-    linked = np.flatnonzero(root != np.arange(len(sets)))
+    root = np.arange(len(sizes))
+    if (i != j).any():
+        # Pass the least row along the links until nothing changes.
+        while True:
+            known = root.copy()
+            np.minimum.at(root, i, root[j])
+            np.minimum.at(root, j, root[i])
+            root = root[root]
+            if (root == known).all():
+                break
+    linked = np.flatnonzero(root != np.arange(len(sizes)))
     return order[linked], order[root[linked]]
 
 
+TREE = ["tree", "band", "low", "high"]
+
+
 def search_trees(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` among the sets that meet under each ``token``, ``low`` and ``high`` block."""
+    """Links ``a``, ``b`` among the sets of each tree and pair of blocks (the columns ``TREE``).
+
+    ``members`` has ``id``, ``size``, ``block`` and ``bits`` (a bitmap of the tree's band or
+    wider), or the n-grams themselves as ``grams``.
+    """
+    exact = "grams" in members.columns
+
+    def links(tree: pd.DataFrame) -> pd.DataFrame:
+        ids, sizes = tree["id"].to_numpy(), tree["size"].to_numpy()
+        if exact:
+            sets = [np.frombuffer(g, np.uint64) for g in tree["grams"]]
+            band = (int(sizes.max()) - 1).bit_length()
+            bits = [signature(s, band) for s in sets]
+        else:
+            sets, bits = None, [narrowed(b, max(8, 2 << int(tree["band"].iloc[0])) // 8) for b in tree["bits"]]
+        a, b = tree_links(sizes, tree["block"].to_numpy(), bits, sets, similarity)
+        return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
-
-        def links(parts: list[pd.DataFrame]) -> pd.DataFrame:
-            tree = pd.concat(parts) if len(parts) > 1 else parts[0]
-            ids = tree["id"].to_numpy()
-            if len(ids) < 2:
-                return pd.DataFrame({"a": [], "b": []})
-            a, b = tree_links([np.frombuffer(g, np.uint64) for g in tree["grams"]], tree["block"].to_numpy(), similarity)
-            return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
+        last = None
         for batch in batches:
-            keys = batch[["token", "low", "high"]].to_numpy()
+            keys = batch[TREE].to_numpy()
             starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(batch)]
             found = []
             for start, end in zip(starts, starts[1:]):
-                part = batch.iloc[start:end]
-                if held and tuple(held[0][["token", "low", "high"]].iloc[0]) != tuple(keys[start]):
-                    found.append(links(held))
+                if held and tuple(keys[start]) != last:
+                    found.append(links(pd.concat(held) if len(held) > 1 else held[0]))
                     held = []
-                held.append(part)
+                last = tuple(keys[start])
+                held.append(batch.iloc[start:end])
             if found:
                 yield pd.concat(found)
         if held:
-            yield links(held)
+            yield links(pd.concat(held))
 
-    tree = ["token", "low", "high"]
-    return members.repartition(*tree).sortWithinPartitions(*tree).mapInPandas(search, "a bigint, b bigint")
+    return members.repartition(*TREE).sortWithinPartitions(*TREE).mapInPandas(search, "a bigint, b bigint").where("a <> b")
 
 
-def meetings(postings: DataFrame) -> DataFrame:
-    """Which sets meet in which tree, from the rarest n-grams (``token``) of each different set.
+def narrowed(bits: bytes, length: int) -> bytes:
+    """A bitmap folded to ``length`` bytes: each half on the other."""
+    while len(bits) > length:
+        half = len(bits) // 2
+        bits = (int.from_bytes(bits[:half]) | int.from_bytes(bits[half:])).to_bytes(half)
+    return bits
 
-    Where more than ``BLOCK`` sets meet they are dealt into blocks, and every pair of blocks
-    (``low``, ``high``) gets a tree of its own.
+
+def dealt(members: DataFrame, trees: DataFrame) -> DataFrame:
+    """Deal the sets of each tree (``tree``, ``band``, ``sets``: how many) into blocks.
+
+    Up to ``BLOCK`` sets make one block.  Every pair of blocks, ``low`` and ``high``, is searched by itself.
     """
-    # N-grams under which the same sets meet need one tree only.
-    trees = (
-        postings.groupBy("token")
-        .agg(
-            F.count("*").alias("sets"),
-            F.bit_xor(F.xxhash64("digest")).alias("who"), F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("too"),
-        )
-        .where(F.col("sets") > 1)
-        .groupBy("sets", "who", "too").agg(F.min("token").alias("token"))
-    )
     blocks = F.ceil(F.col("sets") / BLOCK)
     return (
-        postings.join(trees.select("token", "sets"), "token")
+        members.join(trees.select("tree", "band", "sets"), ["tree", "band"])
         .withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        .select("digest", "id", "token", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("sets", "other")
     )
 
 
 def ngram_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``digest`` and ``grams`` (the hashes as bytes) of each text."""
+    """``digest``, ``size`` and ``grams`` (the hashes as bytes) of each text."""
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            grams = [ngrams(t, words).tobytes() for t in batch["text"]]
-            yield pd.DataFrame({"digest": [xxh3_128_digest(g) for g in grams], "grams": grams})
+            sets = [ngrams(t, words) for t in batch["text"]]
+            grams = [s.tobytes() for s in sets]
+            yield pd.DataFrame({"digest": [xxh3_128_digest(g) for g in grams], "size": [len(s) for s in sets], "grams": grams})
 
-    return texts.select("text").mapInPandas(convert, "digest binary, grams binary")
+    return texts.select("text").mapInPandas(convert, "digest binary, size bigint, grams binary")
 
 
 def near_copies(
@@ -302,14 +337,37 @@ def near_copies(
     rows = scratch.keep(sketches(docs, key, text, levels, similarity), "sketches")
     usable = rows.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
     # One row for each different set.
-    sets = usable.groupBy("digest").agg(F.min("id").alias("id"), F.first("rare").alias("rare"))
-    postings = scratch.keep(sets.select("digest", "id", F.explode("rare").alias("token")), "postings")
-    members = scratch.keep(meetings(postings), "members")
+    sets = usable.groupBy("digest").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "rare", "bands", "bits")])
+    postings = scratch.keep(
+        sets.select("digest", "bands", F.explode("rare").alias("tree")).select("digest", "tree", F.explode("bands").alias("band")),
+        "postings",
+    )
+    # N-grams under which the same sets meet need one tree only.
+    trees = (
+        postings.groupBy("tree", "band")
+        .agg(
+            F.count("*").alias("sets"),
+            F.bit_xor(F.xxhash64("digest")).alias("who"), F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("too"),
+        )
+        .where(F.col("sets") > 1)
+        .groupBy("sets", "band", "who", "too").agg(F.min("tree").alias("tree"))
+    )
+    meeting = dealt(postings, trees).join(sets.select("digest", "id", "size", "bits"), "digest")
+    possible = scratch.keep(search_trees(meeting, similarity), "possible")
     scratch.drop("postings")
+    ties = connected_components(possible, scratch, "families")
+    families = scratch.keep(
+        ties.union(ties.select("b", "b").distinct()).select(F.col("a").alias("id"), F.col("b").alias("tree"), F.lit(0).alias("band")),
+        "families",
+    )
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
-    links = search_trees(members.join(ngram_sets(wanted, similarity.words), "digest"), similarity)
-    groups = connected_components(scratch.keep(links.where("a <> b"), "links"), scratch)
+    exact = ngram_sets(texts.join(families.select("id"), "id", "left_semi"), similarity.words)
+    members = dealt(
+        usable.groupBy("digest").agg(F.min("id").alias("id")).join(families, "id"),
+        families.groupBy("tree", "band").agg(F.count("*").alias("sets")),
+    )
+    links = scratch.keep(search_trees(members.join(exact, "digest"), similarity), "links")
+    groups = connected_components(links, scratch, "groups")
     grouped = (
         usable.groupBy("digest").agg(F.min("id").alias("a"))
         .join(groups, "a", "left")
