@@ -110,8 +110,8 @@ def rarest(grams: np.ndarray, levels: np.ndarray, similarity: Similarity) -> np.
 
 
 def signature(grams: np.ndarray, band: int) -> bytes:
-    """Bitmap of a set, with one bit for each n-gram out of twice as many as the band's largest set has."""
-    flags = np.zeros(max(8, 2 << band), np.uint8)
+    """Bitmap of a set: each n-gram sets one bit, out of as many as the band's largest set has n-grams."""
+    flags = np.zeros(max(8, 1 << band), np.uint8)
     flags[(grams % np.uint64(len(flags))).astype(np.int64)] = 1
     return np.packbits(flags).tobytes()
 
@@ -245,25 +245,25 @@ def tree_links(
     return order[linked], order[root[linked]]
 
 
-TREE = ["tree", "band", "low", "high"]
+TREE = ["tree", "low", "high"]
 
 
 def search_trees(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` among the sets of each tree and pair of blocks (the columns ``TREE``).
 
-    ``members`` has ``id``, ``size``, ``block`` and ``bits`` (a bitmap of the tree's band or
+    ``members`` has ``id``, ``size``, ``block`` and ``bits`` (a bitmap as wide as the tree's band or
     wider), or the n-grams themselves as ``grams``.
     """
     exact = "grams" in members.columns
 
     def links(tree: pd.DataFrame) -> pd.DataFrame:
         ids, sizes = tree["id"].to_numpy(), tree["size"].to_numpy()
+        band = (int(sizes.max()) - 1).bit_length()
         if exact:
             sets = [np.frombuffer(g, np.uint64) for g in tree["grams"]]
-            band = (int(sizes.max()) - 1).bit_length()
             bits = [signature(s, band) for s in sets]
         else:
-            sets, bits = None, [narrowed(b, max(8, 2 << int(tree["band"].iloc[0])) // 8) for b in tree["bits"]]
+            sets, bits = None, [narrowed(b, max(8, 1 << band) // 8) for b in tree["bits"]]
         a, b = tree_links(sizes, tree["block"].to_numpy(), bits, sets, similarity)
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
@@ -297,14 +297,14 @@ def narrowed(bits: bytes, length: int) -> bytes:
 
 
 def dealt(members: DataFrame, trees: DataFrame) -> DataFrame:
-    """Deal the sets of each tree (``tree``, ``band``, ``sets``: how many) into blocks.
+    """Deal the ``member`` rows of each ``tree`` into blocks; ``trees`` tells how many ``sets`` each has.
 
     Up to ``BLOCK`` sets make one block.  Every pair of blocks, ``low`` and ``high``, is searched by itself.
     """
     blocks = F.ceil(F.col("sets") / BLOCK)
     return (
-        members.join(trees.select("tree", "band", "sets"), ["tree", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("digest"), blocks))
+        members.join(trees.select("tree", "sets"), "tree")
+        .withColumn("block", F.pmod(F.xxhash64("member"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("sets", "other")
@@ -336,35 +336,36 @@ def near_copies(
     levels = repeated_ngrams(docs, text, similarity.words)
     rows = scratch.keep(sketches(docs, key, text, levels, similarity), "sketches")
     usable = rows.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-    # One row for each different set.
-    sets = usable.groupBy("digest").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "rare", "bands", "bits")])
+    # One row for each different set; ``member`` is its short name in the postings.
+    sets = usable.groupBy("digest").agg(
+        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "rare", "bands", "bits")]
+    ).withColumn("member", F.xxhash64("digest"))
     postings = scratch.keep(
-        sets.select("digest", "bands", F.explode("rare").alias("tree")).select("digest", "tree", F.explode("bands").alias("band")),
+        sets.select("member", "bands", F.explode("rare").alias("gram"))
+        .select("member", "gram", F.explode("bands").alias("band"))
+        .select("member", F.xxhash64("gram", "band").alias("tree")),
         "postings",
-    )
+    ).repartition("tree")
     # N-grams under which the same sets meet need one tree only.
     trees = (
-        postings.groupBy("tree", "band")
-        .agg(
-            F.count("*").alias("sets"),
-            F.bit_xor(F.xxhash64("digest")).alias("who"), F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("too"),
-        )
+        postings.groupBy("tree")
+        .agg(F.count("*").alias("sets"), F.bit_xor("member").alias("who"), F.bit_xor(F.xxhash64("member")).alias("too"))
         .where(F.col("sets") > 1)
-        .groupBy("sets", "band", "who", "too").agg(F.min("tree").alias("tree"))
+        .groupBy("sets", "who", "too").agg(F.min("tree").alias("tree"))
     )
-    meeting = dealt(postings, trees).join(sets.select("digest", "id", "size", "bits"), "digest")
+    meeting = dealt(postings, trees).join(sets.select("member", "id", "size", "bits"), "member")
     possible = scratch.keep(search_trees(meeting, similarity), "possible")
     scratch.drop("postings")
     ties = connected_components(possible, scratch, "families")
     families = scratch.keep(
-        ties.union(ties.select("b", "b").distinct()).select(F.col("a").alias("id"), F.col("b").alias("tree"), F.lit(0).alias("band")),
+        ties.union(ties.select("b", "b").distinct()).select(F.col("a").alias("id"), F.col("b").alias("tree")),
         "families",
     )
     texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     exact = ngram_sets(texts.join(families.select("id"), "id", "left_semi"), similarity.words)
     members = dealt(
-        usable.groupBy("digest").agg(F.min("id").alias("id")).join(families, "id"),
-        families.groupBy("tree", "band").agg(F.count("*").alias("sets")),
+        usable.groupBy("digest").agg(F.min("id").alias("id")).join(families, "id").withColumn("member", F.col("id")),
+        families.groupBy("tree").agg(F.count("*").alias("sets")),
     )
     links = scratch.keep(search_trees(members.join(exact, "digest"), similarity), "links")
     groups = connected_components(links, scratch, "groups")
