@@ -16,7 +16,7 @@ from tariffscope.llm.jobs import read_table, tokenizer_model
 from tariffscope.llm.language import identify_language, learn_samples
 from tariffscope.llm.near_copies import near_copies
 from tariffscope.llm.personal_data import learn_proposals, propose_spans, redacted, select_spans
-from tariffscope.llm.pieces import decode_pieces, encode_pieces
+from tariffscope.llm.pieces import encode_pieces
 from tariffscope.llm.scratch import Scratch
 
 
@@ -74,8 +74,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Piece ids of every text, and whether they decode to exactly that text."""
-    model = tokenizer_model(spark)
-    coded = decode_pieces(encode_pieces(docs, model, out="ids"), model, out="decoded")
+    coded = encode_pieces(docs, tokenizer_model(spark))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
 

@@ -19,32 +19,39 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain, groupby
 
 import ahocorasick
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 # Words kept with their pieces in each Python worker.
-CACHED_WORDS = 200_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 400_000
+CACHED_PAIRS = 400_000
+# Texts that a Python worker hands back at a time.
+ROWS = 256
 # A word, with the space that belongs to it, or a run of further spaces.
 UNIT = re.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}+(?={SPACE}[^{SPACE}])|{SPACE}+")
 
 
 class CompatiblePairs(dict):
-    """Whether merging two neighbouring pieces together leaves them as they are, worked out once."""
+    """Whether two neighbouring pieces stay as they are when merged together, worked out once a pair."""
 
-    def __init__(self, merged: Callable[[str], tuple[str, ...]]):
+    def __init__(self, pieces: list[str], merged: Callable[[str], tuple[str, ...]]):
         super().__init__()
-        self.merged = merged
+        self.pieces, self.merged = pieces, merged
 
-    def __missing__(self, pair: tuple[str, str]) -> bool:
+    def __missing__(self, pair: int) -> bool:
         if len(self) >= CACHED_PAIRS:
             self.clear()
-        kept = self[pair] = self.merged(pair[0] + pair[1]) == pair
+        left, right = self.pieces[pair >> 32], self.pieces[pair & 0xFFFFFFFF]
+        kept = self[pair] = self.merged(left + right) == (left, right)
         return kept
 
 
@@ -69,16 +76,20 @@ class PieceTable:
             elif not vocabulary.is_control(i):
                 self.ids[piece], self.scores[piece] = i, vocabulary.get_score(i)
                 self.surfaces[i] = piece.replace(SPACE, " ").encode()
+        pieces = [""] * size
+        self.lengths = [0] * size
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
+        for piece, i in self.ids.items():
             if self.merged(piece) == (piece,):
-                self.automaton.add_word(piece, (len(piece) - 1, piece))
+                pieces[i], self.lengths[i] = piece, len(piece)
+                self.automaton.add_word(piece, (len(piece) - 1, i))
         self.automaton.make_automaton()
-        self.shorter = {
-            piece: next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.automaton), None)
-            for piece in self.automaton
-        }
-        self.compatible = CompatiblePairs(self.merged)
+        # The next shorter piece that starts each piece, or -1.
+        self.shorter = [
+            next((self.ids[p[:k]] for k in range(len(p) - 1, 0, -1) if p[:k] in self.automaton), -1) for p in pieces
+        ]
+        self.compatible = CompatiblePairs(pieces, self.merged)
+        self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.encode_unit = lru_cache(CACHED_WORDS)(self._encode_unit)
 
     def merged(self, text: str) -> tuple[str, ...]:
@@ -110,55 +121,66 @@ class PieceTable:
                     heappush(waiting, (-found, left, wider))
         return tuple(s for s in symbols if s)
 
-    def backtrack(self, word: str) -> list[str]:
-        """Pieces of ``word``, found from the longest matches by stepping back."""
-        shorter, compatible, size = self.shorter, self.compatible, len(word)
-        longest: list[str | None] = [None] * size
+    def backtrack(self, word: str) -> list[int]:
+        """Ids of ``word``, found from the longest matches by stepping back.
+
+        All its characters must be in the vocabulary.
+        """
+        shorter, lengths, compatible, size = self.shorter, self.lengths, self.compatible, len(word)
+        longest = [-1] * size
         failed = 0  # bit k: no pieces from position k on end the word
-        pieces: list[str] = []
-        last, position, candidate = "", 0, None
+        found: list[int] = []
+        last = piece = -1
+        position = 0
         while position < size:
-            if candidate is None:
-                candidate = longest[position]
-                if candidate is None:
+            if piece < 0:
+                piece = longest[position]
+                if piece < 0:
                     # One pass of the automaton gives the longest matches end to end from here.
-                    longest[position] = word[position]
-                    for end, (reach, piece) in self.automaton.iter_long(word, position):
-                        if longest[end - reach] == piece:
+                    for end, (reach, match) in self.automaton.iter_long(word, position):
+                        if longest[end - reach] == match:
                             break
-                        longest[end - reach] = piece
-                    candidate = longest[position]
-            while candidate is not None:
-                end = position + len(candidate)
-                if not (failed and failed >> end & 1) and (not last or compatible[last, candidate]):
+                        longest[end - reach] = match
+                    piece = longest[position]
+            while piece >= 0:
+                end = position + lengths[piece]
+                if not (failed and failed >> end & 1) and (last < 0 or compatible[last << 32 | piece]):
                     break
-                candidate = shorter.get(candidate)
-            if candidate is not None:
-                pieces.append(candidate)
-                last, position, candidate = candidate, end, None
+                piece = shorter[piece]
+            if piece >= 0:
+                found.append(piece)
+                last, position, piece = piece, end, -1
             else:
                 failed |= 1 << position
-                candidate = pieces.pop()
-                position -= len(candidate)
-                last = pieces[-1] if pieces else ""
-        return pieces
+                piece = found.pop()
+                position -= lengths[piece]
+                last = found[-1] if found else -1
+        return found
 
     def _encode_unit(self, unit: str) -> tuple[int, ...]:
-        pieces = self.merged(unit) if unit[-1] == SPACE else self.backtrack(unit)
+        if unit[-1] == SPACE:
+            return tuple(self.ids[piece] for piece in self.merged(unit))
+        if self.characters.issuperset(unit):
+            return tuple(self.backtrack(unit))
+        # Nothing merges across a character outside the vocabulary.
         ids: list[int] = []
-        for piece in pieces:
-            known = self.ids.get(piece)
-            ids.extend([known] if known is not None else [self.byte_ids[b] for b in piece.encode()])
+        for known, part in groupby(unit, self.characters.__contains__):
+            text = "".join(part)
+            ids.extend(self.backtrack(text) if known else [self.byte_ids[b] for b in text.encode()])
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
         """Ids of ``text``; an empty text has none."""
         if not text:
             return []
+        marked = SPACE + text.replace(" ", SPACE)
+        units = UNIT.findall(marked)
+        if 2 * SPACE not in marked:
+            return list(chain.from_iterable(map(self.encode_unit, units)))
         ids: list[int] = []
         spaces = ""
         alone = self.ids[SPACE]
-        for unit in UNIT.findall(SPACE + text.replace(" ", SPACE)):
+        for unit in units:
             if unit[-1] == SPACE:
                 spaces += unit
                 continue
@@ -196,17 +218,27 @@ def read_model(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()["content"])
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids") -> DataFrame:
-    """Add the piece ids of each text (array<int>).  Null and empty texts have no ids."""
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", out: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Add the piece ids of each text (array<int>), and the text that these ids decode to.
+
+    Null and empty texts have no ids and decode to an empty text.
+    """
+    docs = docs.drop(out, decoded)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_table(shared.value)
         for batch in batches:
-            yield pd.Series([table.encode(t) if t else [] for t in batch], dtype=object)
-
-    return docs.withColumn(out, encode(F.col(text)))
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = [table.encode(t or "") for t in part.column(text).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+                made = [pa.ListArray.from_arrays(ends, flat), pa.array(map(table.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, out, decoded])
+
+    schema = StructType([*docs.schema, StructField(out, ArrayType(IntegerType())), StructField(decoded, StringType())])
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
