@@ -208,11 +208,6 @@ class PieceTable:
         return decoded[1:] if first_is_space else decoded
 
 
-@lru_cache(1)
-def piece_table(model: bytes) -> PieceTable:
-    return PieceTable(model)
-
-
 def read_model(spark: SparkSession, path: str) -> bytes:
     """Bytes of a model file in any store that Spark reads (about half a megabyte)."""
     return bytes(spark.read.format("binaryFile").load(path).select("content").first()["content"])
@@ -227,7 +222,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", out: str =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = piece_table(shared.value)
+        table = PieceTable(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
@@ -247,7 +242,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", out: str =
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = piece_table(shared.value)
+        table = PieceTable(shared.value)
         for batch in batches:
             yield pd.Series([table.decode(i.tolist()) if i is not None else "" for i in batch], dtype=object)
 
