@@ -37,6 +37,8 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 2**20
 # N-grams counted at a time; one found twice among them counts as repeated.
 CHUNK = 4_000_000
+# Texts whose sets a Python worker hands back at a time.
+ROWS = 512
 # Sets of a tree that one task holds, and sets of a leaf.
 BLOCK = 2_000
 LEAF = 128
@@ -79,8 +81,11 @@ def repeated_ngrams(docs: DataFrame, text: str, words: int) -> np.ndarray:
         slots, waiting, held = np.zeros(SLOTS, np.int64), {}, 0
 
         def settle() -> None:
-            grams, n = np.unique(np.concatenate([*waiting.values()]), return_counts=True)
-            np.add.at(slots, (grams[n > 1] % np.uint64(SLOTS)).astype(np.int64), n[n > 1])
+            grams = np.concatenate([*waiting.values()])
+            waiting.clear()
+            grams.sort()
+            again = grams[1:][grams[1:] == grams[:-1]] % np.uint64(SLOTS)
+            np.add.at(slots, again.astype(np.int64), 1)
 
         for batch in batches:
             for t in batch[text]:
@@ -90,7 +95,7 @@ def repeated_ngrams(docs: DataFrame, text: str, words: int) -> np.ndarray:
                     waiting[key], held = grams, held + len(grams)
                 if held >= CHUNK:
                     settle()
-                    waiting, held = {}, 0
+                    held = 0
         if waiting:
             settle()
         used = np.flatnonzero(slots)
@@ -316,9 +321,9 @@ def ngram_sets(texts: DataFrame, words: int) -> DataFrame:
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [ngrams(t, words) for t in batch["text"]]
-            grams = [s.tobytes() for s in sets]
-            yield pd.DataFrame({"digest": [xxh3_128_digest(g) for g in grams], "size": [len(s) for s in sets], "grams": grams})
+            for start in range(0, len(batch), ROWS):
+                grams = [ngrams(t, words).tobytes() for t in batch["text"].iloc[start : start + ROWS]]
+                yield pd.DataFrame({"digest": [xxh3_128_digest(g) for g in grams], "size": [len(g) // 8 for g in grams], "grams": grams})
 
     return texts.select("text").mapInPandas(convert, "digest binary, size bigint, grams binary")
 

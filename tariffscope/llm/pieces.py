@@ -32,7 +32,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 SPACE = "▁"
 # Words kept with their pieces in each Python worker.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 CACHED_PAIRS = 400_000
 # Texts that a Python worker hands back at a time.
 ROWS = 256
