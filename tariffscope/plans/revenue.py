@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.operators import billing, revenue
-from tariffscope.sources.storage import job_dir, replace_table
+from tariffscope.sources.storage import job_dir, replace_table, restore_table
 from tariffscope.sources.tables import load_tables
 
 
@@ -35,6 +35,7 @@ def refresh_monthly_bills(spark: SparkSession, base_dir: str, bills_path: str, c
     Rerunning with the same cutoff leaves the table as it is.  Returns the
     written table read back.
     """
+    restore_table(spark, bills_path)
     stored = spark.read.parquet(bills_path)
     merged = billing.refresh_bills(load_tables(spark, base_dir), stored, cutoff)
     replace_table(merged, bills_path)

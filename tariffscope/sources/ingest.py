@@ -4,18 +4,15 @@ A feed is read with its declared schema and folded to one row per id (the
 earliest delivery).  Loads are written so that a stop at any point, followed
 by a rerun, neither loses nor duplicates a record:
 
-* ``append_new_ids`` appends only ids the table does not hold yet.  Spark's
-  file commit makes a failed job's files invisible, and a rerun skips
-  whatever a previous run committed, so the table converges to one row per
-  id.  Loading the same feed again appends nothing.
+* ``append_new_ids`` appends ids that the table does not hold yet, and earlier
+  deliveries of those it does.  Spark's file commit makes a failed job's files
+  invisible, and a rerun skips whatever a previous run committed.  Reading folds the
+  table to the earliest delivery of each id, so batches may come in any order.
 * ``reload_sessions`` empties the session table and loads it again, as the
-  source does; the new content is written to a staging folder first, so a
-  stop leaves the previous table readable and a rerun starts over.
+  source does; the new content is complete beside the table before it is replaced,
+  so a rerun can finish what a stop left half done.
 * ``upsert_subscribers`` merges an extract into the current-subscriber table
   with the latest ``updated_at`` winning, so order and repeats do not matter.
-
-Feeds are expected to arrive in ``loaded_at`` order: an id's earliest
-delivery is in the first batch that carries it.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.sources.schemas import INTERNET, SCHEMAS, USERS
-from tariffscope.sources.storage import replace_table, table_exists
+from tariffscope.sources.storage import replace_table, restore_table, table_exists
 from tariffscope.sources.tables import current_subscribers, first_deliveries
 
 
@@ -34,21 +31,23 @@ def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_if_exists(spark: SparkSession, path: str, table: str) -> DataFrame | None:
+    restore_table(spark, path)
     return spark.read.schema(SCHEMAS[table]).parquet(path) if table_exists(spark, path) else None
 
 
 def append_new_ids(feed: DataFrame, table_path: str, table: str) -> DataFrame:
-    """Append the ids of ``feed`` not yet in the table at ``table_path``.
+    """Append what ``feed`` adds to the table at ``table_path``: new ids and earlier deliveries.
 
-    Returns the table read back.
+    Returns the table read back, with one row per id.
     """
     spark = feed.sparkSession
     batch = first_deliveries(feed)
     existing = read_if_exists(spark, table_path, table)
     if existing is not None:
-        batch = batch.join(existing.select("id"), "id", "left_anti")
+        held = existing.select(F.col("id").alias("_id"), F.col("loaded_at").alias("_at"))
+        batch = batch.join(held, (F.col("id") == F.col("_id")) & (F.col("_at") <= F.col("loaded_at")), "left_anti")
     batch.select(*SCHEMAS[table].fieldNames()).write.mode("append").parquet(table_path)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path)
+    return first_deliveries(spark.read.schema(SCHEMAS[table]).parquet(table_path)).select(*SCHEMAS[table].fieldNames())
 
 
 def reload_sessions(feed: DataFrame, users: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

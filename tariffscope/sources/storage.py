@@ -10,15 +10,13 @@ overwrite each other.
 
 Parquet folders cannot be overwritten while the same job reads them, so a
 merge (read old table, combine, write new table) first writes the combined
-rows to a staging folder this run creates, then replaces the target from
-that staging copy and removes the staging folder again.
+rows beside the table, then over it, and removes the copy only when that is done.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,26 +70,33 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``.
+def staging_path(path: str) -> str:
+    """Where the next version of the table at ``path`` is written first.
 
-    Safe when ``df`` reads ``path`` itself: the rows are first written to a
-    staging folder beside the target, then copied over the target.
+    The leading dot hides it from readers of the folder around it.
     """
-    spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    try:
-        staged = spark.read.parquet(staging)
-        out = staged.write.mode("overwrite")
-        if partition_by:
-            out = out.partitionBy(*partition_by)
-        out.parquet(path)
-    finally:
-        remove_own_path(spark, staging)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.next-{name}"
+
+
+def restore_table(spark: SparkSession, path: str) -> None:
+    """Finish a replacement that an earlier run stopped in: its complete copy is written over the table."""
+    staging = staging_path(path)
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df``, which may read ``path`` itself.
+
+    The rows are first written beside the table and then over it.  A stop before the first write is complete
+    leaves the table as it was.  A stop after it leaves the complete copy,
+    from which ``restore_table`` finishes the replacement.
+    """
+    spark, staging = df.sparkSession, staging_path(path)
+    df.write.mode("overwrite").parquet(staging)
+    spark.read.schema(df.schema).parquet(staging).write.mode("overwrite").parquet(path)
+    remove_own_path(spark, staging)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.plans import loading
 from tariffscope.sources import ingest
+from tariffscope.sources.storage import staging_path
 from tariffscope.sources.tables import load_tables, table_path
 from tests.compare import assert_same
 from tests.conftest import data_dir, duck_over
@@ -63,3 +64,23 @@ def test_upsert_keeps_latest_version_in_any_order(spark, scratch_dir):
     sql = "SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1"
     assert_same(out, duck_over(base), sql)
     assert isinstance(duckdb.__version__, str)
+
+
+def test_batches_load_in_any_order(spark, scratch_dir):
+    base = data_dir("odd")
+    feed = load_tables(spark, base).calls
+    cut = feed.select(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    target = os.path.join(scratch_dir, "calls")
+    ingest.append_new_ids(feed.filter(F.col("loaded_at") >= cut), target, "calls")
+    out = ingest.append_new_ids(feed.filter(F.col("loaded_at") < cut), target, "calls")
+    assert_same(out, duck_over(base), FIRST.format(t="calls"))
+
+
+def test_a_stopped_replacement_is_finished_by_the_next_run(spark, scratch_dir):
+    users = load_tables(spark, data_dir("odd")).users
+    target = os.path.join(scratch_dir, "users")
+    merged = ingest.upsert_subscribers(users, target).collect()
+    # The state after a stop during the second write: a complete copy, and a table without its rows.
+    spark.createDataFrame(merged, users.schema).write.parquet(staging_path(target))
+    users.limit(0).write.mode("overwrite").parquet(target)
+    assert ingest.upsert_subscribers(users.limit(0), target).count() == len(merged)
