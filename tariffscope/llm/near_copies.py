@@ -134,18 +134,19 @@ def sketches(docs: DataFrame, key: str, text: str, levels: np.ndarray, similarit
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for t in batch["text"]:
-                grams = ngrams(t, similarity.words)
-                if len(grams):
-                    bands = size_bands(len(grams), similarity)
-                    rare = rarest(grams, shared.value, similarity).view(np.int64)
-                    rows.append((len(grams), xxh3_128_digest(grams.tobytes()), rare, bands, signature(grams, bands[-1])))
-                else:
-                    rows.append((0, None, None, None, None))
-            made = pd.DataFrame(rows, columns=["size", "digest", "rare", "bands", "bits"])
-            made.insert(0, "id", batch["id"].to_numpy())
-            yield made
+            for start in range(0, len(batch), ROWS):
+                part, rows = batch.iloc[start : start + ROWS], []
+                for t in part["text"]:
+                    grams = ngrams(t, similarity.words)
+                    if len(grams):
+                        bands = size_bands(len(grams), similarity)
+                        rare = rarest(grams, shared.value, similarity).view(np.int64)
+                        rows.append((len(grams), xxh3_128_digest(grams.tobytes()), rare, bands, signature(grams, bands[-1])))
+                    else:
+                        rows.append((0, None, None, None, None))
+                made = pd.DataFrame(rows, columns=["size", "digest", "rare", "bands", "bits"])
+                made.insert(0, "id", part["id"].to_numpy())
+                yield made
 
     rows = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     return rows.mapInPandas(sketch, "id bigint, size bigint, digest binary, rare array<bigint>, bands array<int>, bits binary")
