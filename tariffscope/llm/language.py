@@ -18,6 +18,8 @@ import zstandard as zstd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffscope.llm.workers import leaves_no_memory
+
 UNDETERMINED = "und"
 WINDOW = 2048
 # Sample of each language: at most so many texts, and so many characters from the middle of each.
@@ -104,6 +106,7 @@ def identify_language(
     """
 
     @F.pandas_udf("lang string, margin double")
+    @leaves_no_memory
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         by_lang = encoders(samples)
         for batch in batches:

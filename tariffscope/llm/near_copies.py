@@ -32,6 +32,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tariffscope.llm.components import connected_components
 from tariffscope.llm.scratch import Scratch
+from tariffscope.llm.workers import leaves_no_memory
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SLOTS = 2**20
@@ -77,6 +78,7 @@ def ngrams(text: str | None, words: int) -> np.ndarray:
 def repeated_ngrams(docs: DataFrame, text: str, words: int) -> np.ndarray:
     """For each slot, the logarithm of how often its n-grams repeat across texts (one byte each)."""
 
+    @leaves_no_memory
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         slots, waiting, held = np.zeros(SLOTS, np.int64), {}, 0
 
@@ -132,6 +134,7 @@ def sketches(docs: DataFrame, key: str, text: str, levels: np.ndarray, similarit
     """``id``, size of the set, and if it isn't empty its digest, rarest n-grams, bands and bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
+    @leaves_no_memory
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), ROWS):
@@ -273,6 +276,7 @@ def search_trees(members: DataFrame, similarity: Similarity) -> DataFrame:
         a, b = tree_links(sizes, tree["block"].to_numpy(), bits, sets, similarity)
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
 
+    @leaves_no_memory
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         last = None
@@ -320,6 +324,7 @@ def dealt(members: DataFrame, trees: DataFrame) -> DataFrame:
 def ngram_sets(texts: DataFrame, words: int) -> DataFrame:
     """``digest``, ``size`` and ``grams`` (the hashes as bytes) of each text."""
 
+    @leaves_no_memory
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), ROWS):

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from tariffscope.llm.workers import leaves_no_memory
+
 SPACE = "▁"
 # Words kept with their pieces in each Python worker.
 CACHED_WORDS = 100_000
@@ -221,6 +223,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", out: str =
     docs = docs.drop(out, decoded)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @leaves_no_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = PieceTable(shared.value)
         for batch in batches:
