@@ -44,10 +44,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and count ``n_chars`` anew."""
-    scratch = Scratch(spark, "redaction")
-    model = learn_proposals(scratch.keep(propose_spans(docs.select("text")).select("proposals"), "proposals"))
-    scratch.drop("proposals")
-    found = select_spans(propose_spans(docs.select(F.struct("*").alias("doc"), "text")), model)
+    proposed = propose_spans(docs.select(F.struct("*").alias("doc"), "text")).drop("text")
+    proposed = Scratch(spark, "redaction").keep(proposed, "proposals")
+    found = select_spans(proposed.withColumn("text", F.col("doc.text")), learn_proposals(proposed))
     clean = found.select("doc.*", redacted(F.col("text"), F.col("spans")).alias("__clean"))
     return clean.withColumns({"text": F.col("__clean"), "n_chars": F.length("__clean").cast("bigint")}).select(*docs.columns)
 
