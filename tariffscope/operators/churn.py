@@ -2,14 +2,14 @@
 next few months, learned from past churn dates and usage.
 
 Training examples are monthly snapshots.  At each origin month start ``t``,
-every subscriber active then (registered on or before ``t``, not yet left)
-gives one example: its tenure, age, plan and its usage in the three months
+every subscriber active then (not registered after ``t``, not yet left) gives
+one example: its tenure (or that its registration date is missing), age, plan and its usage in the three months
 before ``t``; the label says whether it left within ``horizon`` months after
 ``t``.  Only origins whose whole label window lies before the as-of date are
 used, so no label is read from the future.  A logistic regression (Spark ML)
 fits the examples; the model then scores the subscribers active at the as-of
-date from the same features.  The last usable origin is held out once to
-measure the model (area under the ROC curve) before the final fit.
+date from the same features.  The last usable origin can be held out to
+measure the model (area under the ROC curve) by :func:`held_out_auc`.
 
 Plan shape: usage features come from the subscriber-month totals, each
 month row fanned out to the three origins it describes (a fixed factor of
@@ -31,17 +31,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffscope.operators.usage import monthly_usage
-from tariffscope.sources.tables import BillingTables, current_subscribers
+from tariffscope.sources.tables import current_subscribers
 
-NUMERIC = ["tenure_months", "age_years", "active_months", "log_minutes", "log_gb", "log_sms", "months_idle"]
+NUMERIC = ["tenure", "tenure_unknown", "age_years", "active_months", "log_minutes", "log_gb", "log_sms", "months_idle"]
 LOOKBACK = 3
 
 
-def usage_before(tables: BillingTables) -> DataFrame:
-    """Per (user_id, origin): usage totals over the three months before it."""
-    months = monthly_usage(tables).filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull())
-    fanned = months.select(
+def usage_before(months: DataFrame) -> DataFrame:
+    """Per (user_id, origin): usage totals over the three months before it,
+    from the monthly usage per subscriber."""
+    fanned = months.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).select(
         "user_id",
         "dt_month",
         F.explode(F.array(*[F.add_months("dt_month", i) for i in range(1, LOOKBACK + 1)])).alias("origin"),
@@ -63,11 +62,12 @@ def _log_mean(total: str, scale) -> F.Column:
     return F.log1p(F.greatest(F.lit(0.0), F.coalesce(F.col(total) / scale, F.lit(0.0))))
 
 
-def snapshots(tables: BillingTables, first_origin: dt.date, last_origin: dt.date, horizon: int) -> DataFrame:
+def snapshots(users: DataFrame, months: DataFrame, first_origin: dt.date, last_origin: dt.date,
+              horizon: int) -> DataFrame:
     """One example per (active subscriber, origin month start between
     ``first_origin`` and ``last_origin``) with features and label."""
-    subs = current_subscribers(tables.users, ("reg_date", "churn_date", "age", "tariff")).filter(
-        F.col("user_id").isNotNull() & F.col("reg_date").isNotNull()
+    subs = current_subscribers(users, ("reg_date", "churn_date", "age", "tariff")).filter(
+        F.col("user_id").isNotNull()
     ).select(
         "user_id", "reg_date", "churn_date", "age",
         # Plan names vary in case and spacing; an absent plan is a level of its own.
@@ -75,18 +75,21 @@ def snapshots(tables: BillingTables, first_origin: dt.date, last_origin: dt.date
     )
     origins = F.sequence(F.lit(first_origin), F.lit(last_origin), F.expr("INTERVAL 1 MONTH"))
     active = subs.select("*", F.explode(origins).alias("origin")).filter(
-        (F.col("reg_date") <= F.col("origin"))
+        (F.col("reg_date").isNull() | (F.col("reg_date") <= F.col("origin")))
         & (F.col("churn_date").isNull() | (F.col("churn_date") > F.col("origin")))
     )
-    usage = usage_before(tables)
+    usage = usage_before(months)
     rows = active.join(usage, ["user_id", "origin"], "left")
     scale = F.lit(float(LOOKBACK))
+    tenure = F.months_between("origin", "reg_date").cast("double")
     label_end = F.add_months("origin", horizon)
     return rows.select(
         "user_id",
         "origin",
         "plan",
-        F.months_between("origin", "reg_date").cast("double").alias("tenure_months"),
+        tenure.alias("tenure_months"),
+        F.coalesce(tenure, F.lit(0.0)).alias("tenure"),
+        tenure.isNull().cast("double").alias("tenure_unknown"),
         F.coalesce(F.col("age").cast("double"), F.lit(0.0)).alias("age_years"),
         F.coalesce("active_months", F.lit(0)).cast("double").alias("active_months"),
         _log_mean("_min", scale).alias("log_minutes"),
@@ -106,9 +109,10 @@ def _pipeline() -> Pipeline:
     ])
 
 
-def churn_examples(tables: BillingTables, first_origin: dt.date, as_of: dt.date, horizon: int) -> DataFrame:
+def churn_examples(users: DataFrame, months: DataFrame, first_origin: dt.date, as_of: dt.date,
+                   horizon: int) -> DataFrame:
     """Labelled snapshots whose label window ends by ``as_of``."""
-    return snapshots(tables, first_origin, _add_months(as_of, -horizon), horizon)
+    return snapshots(users, months, first_origin, _add_months(as_of, -horizon), horizon)
 
 
 def _add_months(d: dt.date, n: int) -> dt.date:
@@ -131,7 +135,7 @@ def held_out_auc(examples: DataFrame, as_of: dt.date, horizon: int) -> float | N
 
 
 def churn_scores(examples: DataFrame, current: DataFrame) -> DataFrame:
-    """user_id, plan, tenure and churn_probability for each row of
+    """user_id, plan, tenure (null if unknown) and churn_probability for each row of
     ``current`` (snapshots at the as-of date), from a model fitted on the
     labelled ``examples``."""
     model = _pipeline().fit(examples)

@@ -6,10 +6,8 @@ split across executors like any scan.  Every random choice is a hash draw of
 same seed gives the same rows on any number of partitions, and a task that
 is re-run after an executor loss draws the same values again.
 
-Samples of a fixed size take the k rows with the smallest draw.  For a
-small k this is Spark's top-k (``orderBy().limit()``, which keeps k rows
-per task); above ``TOP_K_LIMIT`` the k-th smallest draw is found with a
-quantile sketch and an exact pass over a narrow bracket
+Samples of a fixed size take the k rows with the smallest draw, found with
+a quantile sketch and an exact pass over a narrow bracket
 (:func:`smallest_k`), so no task ever holds more than the bracket.
 """
 
@@ -23,7 +21,6 @@ from pyspark.sql import functions as F
 from tariffscope.functions.draws import uniform
 from tariffscope.sources.tables import current_subscribers
 
-TOP_K_LIMIT = 10_000
 SKETCH_ACCURACY = 10_000
 
 # The seeding rules for subscribers: cities and plans by row index.
@@ -35,8 +32,6 @@ SEED_EPOCH_CHURN = dt.date(2023, 12, 31)
 def smallest_k(df: DataFrame, by: str, k: int, tie: str) -> DataFrame:
     """The ``k`` rows of ``df`` with the smallest ``by`` (ties by ``tie``)."""
     order = [F.col(by).asc(), F.col(tie).asc()]
-    if k <= TOP_K_LIMIT:
-        return df.orderBy(*order).limit(k)
     n = df.count()
     if k >= n:
         return df
@@ -94,45 +89,34 @@ def day_offsets(days: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(days)))
 
 
-def number_rows(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Add ``id`` = 1..m in ``order``.  Only for outputs capped at a few
-    thousand rows; uncapped outputs are numbered by partition offsets."""
-    return df.withColumn("id", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-
-
 def age_keep_probability(age: Column, young: float = 0.1, middle: float = 0.3, old: float = 0.5) -> Column:
     """The per-band keep probability; null for a null age."""
     return F.when(age < 25, young).when(age <= 45, middle).when(age > 45, old)
 
 
 def generate_messages(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), seed: int = 42,
-                      max_users: int = 500, days: int = 10, max_rows: int | None = 1000) -> DataFrame:
-    """Messages of up to ``max_users`` random subscribers over ``days`` days
-    before ``as_of``, each user-day kept with the age band's probability."""
+                      days: int = 10) -> DataFrame:
+    """Messages of every subscriber over ``days`` days before ``as_of``, each
+    user-day kept with the age band's probability.
+
+    The rows have no ids yet: write them, then number the written table with
+    :func:`assign_surrogate_ids`.
+    """
     current = current_subscribers(users, ("age",)).select("user_id", "age")
-    picked = smallest_k(current.withColumn("_u", uniform(seed, "message_pick", "user_id")), "_u", max_users, "user_id")
-    pairs = picked.select("user_id", "age", day_offsets(days).alias("_day"))
+    pairs = current.select("user_id", "age", day_offsets(days).alias("_day"))
     kept = pairs.filter(uniform(seed, "message_keep", "user_id", "_day") < age_keep_probability(F.col("age")))
-    kept = kept.withColumn("_u", uniform(seed, "message_cap", "user_id", "_day"))
-    if max_rows is not None:
-        kept = smallest_k(kept, "_u", max_rows, "user_id")
-    out = kept.select(
-        "user_id", F.date_sub(F.lit(as_of), F.col("_day")).alias("message_date"), "_u"
-    )
-    if max_rows is None:
-        return assign_surrogate_ids(out.withColumn("id", F.lit(None).cast("bigint")))\
-            .select("id", "message_date", "user_id")
-    return number_rows(out, [F.col("_u"), F.col("user_id")]).select("id", "message_date", "user_id")
+    return kept.select(F.date_sub(F.lit(as_of), F.col("_day")).alias("message_date"), "user_id")
 
 
 def generate_data_sessions(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), seed: int = 42,
-                           fraction: float = 0.8, max_users: int | None = 300, days: int = 10) -> DataFrame:
+                           fraction: float = 0.8, days: int = 10) -> DataFrame:
     """One session a day for ``days`` days per sampled subscriber: 10% empty,
-    15% of the rest heavy (8000-15000 MB), the others 0-6000 MB."""
+    15% of the rest heavy (8000-15000 MB), the others 0-6000 MB.
+
+    The rows have no ids yet, as in :func:`generate_messages`.
+    """
     current = current_subscribers(users, ()).select("user_id")
     kept = current.filter(uniform(seed, "session_keep", "user_id") < F.lit(fraction))
-    if max_users is not None:
-        kept = smallest_k(kept.withColumn("_u", uniform(seed, "session_pick", "user_id")), "_u", max_users, "user_id")
     pairs = kept.select("user_id", day_offsets(days).alias("_day"))
     u_empty = uniform(seed, "session_empty", "user_id", "_day")
     u_heavy = uniform(seed, "session_heavy", "user_id", "_day")
@@ -143,16 +127,11 @@ def generate_data_sessions(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1
         .when(u_heavy < 0.15, F.lit(8000.0) + F.lit(7000.0) * u_heavy_mb)
         .otherwise(F.lit(6000.0) * u_mb)
     )
-    out = pairs.select(
-        "user_id",
-        "_day",
+    return pairs.select(
         F.date_sub(F.lit(as_of), F.col("_day")).alias("session_date"),
         F.round(mb, 2).cast("decimal(12,2)").alias("mb_used"),
+        "user_id",
     )
-    if max_users is None:
-        return assign_surrogate_ids(out.withColumn("id", F.lit(None).cast("bigint")))\
-            .select("id", "session_date", "mb_used", "user_id")
-    return number_rows(out, [F.col("user_id"), F.col("_day")]).select("id", "session_date", "mb_used", "user_id")
 
 
 def sample_subscribers_fixed_size(users: DataFrame, k: int, seed: int = 42) -> DataFrame:
@@ -193,7 +172,7 @@ def assign_surrogate_ids(rows: DataFrame, start: int = 1) -> DataFrame:
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, ["_off"])
-    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    numbered = tagged.join(offsets, "_pid")
     index_in_partition = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     new_id = (F.lit(start) + F.col("_off") + index_in_partition).cast("bigint")
     return numbered.select(new_id.alias("id"), *[c for c in rows.columns if c != "id"])

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffscope.functions.joins import broadcast_if_small
 from tariffscope.functions.text import cleaned
 from tariffscope.operators.usage import usage_records
 from tariffscope.sources.schemas import PRIMARY_KEYS, TEXT_LIMITS
@@ -98,7 +97,7 @@ def tariff_name_mismatches(tables: BillingTables) -> DataFrame:
     plans = tables.tariffs.select("tariff_name")
     current = current_subscribers(tables.users, ("tariff",)).filter(F.col("tariff").isNotNull())
     bad = current.join(
-        broadcast_if_small(plans), current.tariff == plans.tariff_name, "left_anti"
+        plans, current.tariff == plans.tariff_name, "left_anti"
     ).select("user_id", "tariff")
     catalog = (
         plans.select(cleaned("tariff_name").alias("_clean"), "tariff_name")
@@ -107,7 +106,7 @@ def tariff_name_mismatches(tables: BillingTables) -> DataFrame:
         .agg(F.min("tariff_name").alias("matched_tariff"))
     )
     keyed = bad.withColumn("_clean", cleaned("tariff"))
-    return keyed.join(broadcast_if_small(catalog), "_clean", "left").select(
+    return keyed.join(catalog, "_clean", "left").select(
         "user_id", "tariff", "matched_tariff"
     )
 
@@ -173,7 +172,7 @@ def unbilled_usage_reconciliation(tables: BillingTables) -> DataFrame:
     plans = tables.tariffs.select(F.col("tariff_name").alias("tariff"), F.lit(True).alias("_priced"))
     # One row per subscriber id ever extracted: the fold groups every version.
     current = current_subscribers(tables.users, ("tariff",)).select("user_id", "tariff")
-    status_of = current.join(broadcast_if_small(plans), "tariff", "left").select(
+    status_of = current.join(plans, "tariff", "left").select(
         "user_id", F.lit(True).alias("_known"), "_priced"
     )
     joined = per_user.join(status_of, "user_id", "left")

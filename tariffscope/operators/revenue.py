@@ -6,10 +6,9 @@ Inputs are the bill rows of :func:`tariffscope.operators.billing.bill_details`
 Plan shapes:
 
 * Summaries are partial-then-final aggregations on small keys (plan, month).
-* Pricing a bill on every plan of the price list uses the list as one
-  array-valued row, broadcast to every task; each bill walks that array with
-  higher-order functions, so nothing is joined per plan and no task holds
-  more than its own bills.
+* Pricing a bill on every plan of the price list broadcasts the list in
+  blocks of bounded size, each one array-valued row; each bill walks that
+  array with higher-order functions, so nothing is joined per plan.
 * Percentiles are exact and distributed: an approximate quantile sketch per
   plan brackets each target rank, one pass counts the values below the
   bracket, and only the few values inside it are sorted.
@@ -18,12 +17,12 @@ Plan shapes:
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.columns import exact_mean, excess, gb_excess
-from tariffscope.functions.joins import BROADCAST_MAX_ROWS, has_at_most
 from tariffscope.operators.billing import (
     CURRENT_USERS_SQL,
     FIRST_CALLS_SQL,
@@ -38,6 +37,9 @@ from tariffscope.plans.sql import exact_mean_sql
 from tariffscope.operators.usage import K, usage_metric_aggs, usage_metric_columns, usage_records
 from tariffscope.sources.tables import BillingTables, current_subscribers
 
+# Plans that are broadcast to the bills at a time.
+PLANS_AT_A_TIME = 1_000
+
 PLAN_FIELDS = [
     "tariff_name",
     "messages_included",
@@ -93,24 +95,23 @@ def revenue_rollup_city_tariff(bills: DataFrame) -> DataFrame:
     return agg.select("level", "dt_month", "tariff", "city", "bills", "total_revenue")
 
 
-def plan_catalog(tariffs: DataFrame) -> DataFrame:
-    """The price list as a single row holding an array of plan structs.
+def plan_blocks(tariffs: DataFrame, block: int) -> list[DataFrame]:
+    """The price list dealt into blocks of about ``block`` plans.
 
-    The row is a global aggregate, so it is exactly one row whatever the
-    catalog's size, and is broadcast to the bills it prices.
+    Each block is a single row that holds an array of plans, so its size is
+    bounded and it can be broadcast, however long the whole list is.
     """
-    return tariffs.agg(F.collect_list(F.struct(*PLAN_FIELDS)).alias("_plans")).withColumn("_one", F.lit(1))
-
+    blocks = max(1, -(-tariffs.count() // block))
+    number = F.pmod(F.xxhash64("tariff_name"), F.lit(blocks))
+    return [
+        tariffs.where(number == i).agg(F.collect_list(F.struct(*PLAN_FIELDS)).alias("_plans")).withColumn("_one", F.lit(1))
+        for i in range(blocks)
+    ]
 
-def with_plan_catalog(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Attach the whole price list to every bill, to price it on each plan.
 
-    The list is broadcast as one row, so its size is checked first (a scan of
-    at most ``BROADCAST_MAX_ROWS + 1`` price-list rows).
-    """
-    if not has_at_most(tariffs, BROADCAST_MAX_ROWS):
-        raise ValueError(f"price list has more than {BROADCAST_MAX_ROWS} plans; too many to price each bill on all")
-    return bills.withColumn("_one", F.lit(1)).join(F.broadcast(plan_catalog(tariffs)), "_one").drop("_one")
+def with_plans(bills: DataFrame, plans: DataFrame) -> DataFrame:
+    """Attach a block of the price list to every bill, to price it on each plan."""
+    return bills.withColumn("_one", F.lit(1)).join(F.broadcast(plans), "_one").drop("_one")
 
 
 def cost_on_plan(plan: Column) -> Column:
@@ -134,12 +135,18 @@ def plan_costs() -> Column:
     )
 
 
-def best_tariff_per_subscriber_month(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """For each bill, the plan with the lowest price for the same usage."""
-    priced = with_plan_catalog(bills, tariffs)
-    best = F.array_min(F.filter(plan_costs(), lambda x: x["cost"].isNotNull()))
-    out = priced.withColumn("_best", best)
-    return out.select(
+def best_tariff_per_subscriber_month(bills: DataFrame, tariffs: DataFrame, block: int = PLANS_AT_A_TIME) -> DataFrame:
+    """For each bill, the plan with the lowest price for the same usage.
+
+    The price list passes by in blocks, each bill keeping the best plan so far.
+    """
+    priced = bills
+    for i, plans in enumerate(plan_blocks(tariffs, block)):
+        best = F.array_min(F.filter(plan_costs(), lambda x: x["cost"].isNotNull()))
+        if i:
+            best = F.array_min(F.array("_best", best))
+        priced = with_plans(priced, plans).withColumn("_best", best).drop("_plans")
+    return priced.select(
         *K,
         "tariff",
         "total_cost",
@@ -149,32 +156,34 @@ def best_tariff_per_subscriber_month(bills: DataFrame, tariffs: DataFrame) -> Da
     )
 
 
-def tariff_switch_savings(bills: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """For each subscriber, the plan cheapest over all their dated bills."""
+def tariff_switch_savings(bills: DataFrame, tariffs: DataFrame, block: int = PLANS_AT_A_TIME) -> DataFrame:
+    """For each subscriber, the plan cheapest over all their dated bills.
+
+    The subscriber's current cost is summed beside the cost on each plan, so
+    one chain of aggregations gives both.
+    """
     dated = bills.filter(F.col("dt_month").isNotNull())
-    current = dated.groupBy("user_id").agg(
+    priced = reduce(DataFrame.union, [
+        with_plans(dated, plans).select("user_id", "tariff", "total_cost", F.explode_outer(plan_costs()).alias("_p"))
+        for plans in plan_blocks(tariffs, block)
+    ])
+
+    def complete_sum(cost: str) -> Column:
+        return F.when(F.count(cost) == F.count(F.lit(1)), F.sum(cost))
+
+    per_plan = priced.groupBy("user_id", F.col("_p.name").alias("name")).agg(
         F.first("tariff").alias("tariff"),
         F.count(F.lit(1)).alias("months"),
-        F.when(F.count("total_cost") == F.count(F.lit(1)), F.sum("total_cost"))
-        .cast("decimal(38,4)")
-        .alias("current_cost"),
-    )
-    per_plan = (
-        with_plan_catalog(dated, tariffs)
-        .select("user_id", F.explode(plan_costs()).alias("_p"))
-        .groupBy("user_id", F.col("_p.name").alias("name"))
-        .agg(
-            F.sum("_p.cost").alias("_sum"),
-            F.count("_p.cost").alias("_priced"),
-            F.count(F.lit(1)).alias("_months"),
-        )
-        .withColumn("_cost", F.when(F.col("_priced") == F.col("_months"), F.col("_sum")))
+        complete_sum("total_cost").alias("_current"),
+        complete_sum("_p.cost").alias("_cost"),
     )
     best = per_plan.groupBy("user_id").agg(
-        F.min(F.when(F.col("_cost").isNotNull(), F.struct(F.col("_cost"), F.col("name")))).alias("_best")
+        F.first("tariff").alias("tariff"),
+        F.max("months").alias("months"),
+        F.max("_current").cast("decimal(38,4)").alias("current_cost"),
+        F.min(F.when(F.col("_cost").isNotNull(), F.struct("_cost", "name"))).alias("_best"),
     )
-    joined = current.join(best, "user_id", "left")
-    return joined.select(
+    return best.select(
         "user_id",
         "tariff",
         "months",

@@ -21,6 +21,8 @@ iterations.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -31,10 +33,6 @@ from tariffscope.sources.tables import BillingTables
 
 FEATURES = ["f_minutes", "f_gb", "f_sms"]
 
-# Lloyd steps never repeat a partition, so they stop; this bound only turns a
-# runaway loop into an error instead of a hang.
-MAX_STEPS = 10_000
-
 
 def usage_features(tables: BillingTables) -> DataFrame:
     """user_id and the three log-average features, one row per subscriber."""
@@ -81,14 +79,20 @@ def _distance_to(centres: list[tuple[float, float, float]], segment: Column) ->
     return terms[0] + terms[1] + terms[2]
 
 
-def _means(points: DataFrame, centres: list[tuple[float, float, float]]) -> dict[int, tuple[float, float, float]]:
+def _step(points: DataFrame, centres: list[tuple[float, float, float]],
+          before: list[tuple[float, float, float]] | None) -> tuple[dict[int, tuple[float, float, float]], int, float]:
+    """In one pass: the means of each centre's points, how many points changed
+    segment since the centres ``before``, and the total squared distance."""
+    moved = F.lit(1) if before is None else (nearest(centres) != nearest(before)).cast("int")
     rows = (
-        points.select(nearest(centres).alias("segment"), *FEATURES)
+        points.select(nearest(centres).alias("segment"), moved.alias("_moved"), *FEATURES)
+        .withColumn("_d", _distance_to(centres, F.col("segment")))
         .groupBy("segment")
-        .agg(*[F.avg(f).alias(f) for f in FEATURES])
+        .agg(*[F.avg(f).alias(f) for f in FEATURES], F.sum("_moved").alias("_moved"), F.sum("_d").alias("_d"))
         .collect()
     )
-    return {r.segment: (r.f_minutes, r.f_gb, r.f_sms) for r in rows}
+    means = {r.segment: (r.f_minutes, r.f_gb, r.f_sms) for r in rows}
+    return means, sum(r._moved for r in rows), math.fsum(r._d for r in rows)
 
 
 def _farthest_point(points: DataFrame, centres: list[tuple[float, float, float]],
@@ -104,15 +108,16 @@ def _farthest_point(points: DataFrame, centres: list[tuple[float, float, float]]
 
 
 def lloyd(points: DataFrame, start: list[tuple[float, float, float]]) -> list[tuple[float, float, float]]:
-    """Run Lloyd steps from ``start`` until the partition no longer changes.
+    """Run Lloyd steps from ``start`` until no point changes its segment.
 
-    A centre left without members moves to the point farthest from its
-    nearest centre, so no segment ends empty while there are at least as many
-    distinct points as centres.
+    Each step lowers the total distance; when rounding keeps it from falling
+    further, the steps end as well.  A centre left without members moves to the
+    point farthest from its nearest centre, so no segment ends empty while there
+    are at least as many distinct points as centres.
     """
-    centres = _ordered(start)
-    for _ in range(MAX_STEPS):
-        means = _means(points, centres)
+    centres, before, least = _ordered(start), None, math.inf
+    while True:
+        means, moved, total = _step(points, centres, before)
         if len(means) < len(centres):
             refill = [means[i] for i in sorted(means)]
             for _ in range(len(centres) - len(means)):
@@ -120,16 +125,11 @@ def lloyd(points: DataFrame, start: list[tuple[float, float, float]]) -> list[tu
                 if p is None:
                     break
                 refill.append(p)
-            centres = _ordered(refill)
+            centres, before, least = _ordered(refill), None, math.inf
             continue
-        new = _ordered([means[i] for i in range(len(centres))])
-        # Settled when the new centres (the members' means) keep every point
-        # where it is: then each centre is the mean of its own members.
-        unchanged = points.filter(nearest(centres) != nearest(new)).limit(1).count() == 0
-        centres = new
-        if unchanged:
+        if not moved or total >= least:
             return centres
-    raise RuntimeError("k-means did not settle")
+        centres, before, least = _ordered(list(means.values())), centres, total
 
 
 def seed_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float, float]]:

@@ -10,7 +10,7 @@ in the library.  Each query has beside it the DuckDB SQL stating its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions import draws
@@ -23,8 +23,9 @@ from tariffscope.sources.tables import current_subscribers, first_deliveries, lo
 K = ["user_id", "dt_month"]
 
 
-def _users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_subscribers(load_tables(spark, base_dir).users)
+def _users(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Current subscribers; with ``columns``, only these are read besides the id and version time."""
+    return current_subscribers(load_tables(spark, base_dir).users, columns or None)
 
 
 def _bills(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def _bills(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chosen, renamed and computed subscriber columns."""
-    return _users(spark, base_dir).select(
+    return _users(spark, base_dir, "first_name", "last_name", "city", "tariff", "age").select(
         "user_id", "first_name", "last_name", "city", F.col("tariff").alias("plan"),
         (F.col("age") * 12).alias("age_months"),
     )
@@ -90,7 +91,7 @@ def case_when(spark: SparkSession, base_dir: str) -> DataFrame:
     band = (
         F.when(age < 25, "under 25").when(age <= 45, "25 to 45").when(age > 45, "over 45").otherwise("unknown")
     )
-    return _users(spark, base_dir).select("user_id", band.alias("age_band"))
+    return _users(spark, base_dir, "age").select("user_id", band.alias("age_band"))
 
 
 CASE_WHEN_SQL = f"""
@@ -156,7 +157,7 @@ FROM ({CURRENT_USERS_SQL}) cu JOIN tariffs t ON cu.tariff = t.tariff_name
 
 def join_semi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bills of subscribers who are still active."""
-    active = _users(spark, base_dir).filter(F.col("churn_date").isNull()).select("user_id")
+    active = _users(spark, base_dir, "churn_date").filter(F.col("churn_date").isNull()).select("user_id")
     return _bills(spark, base_dir).join(active, "user_id", "left_semi")
 
 
@@ -172,7 +173,7 @@ def join_cross(spark: SparkSession, base_dir: str, days: int = 10) -> DataFrame:
     The pairing with the day numbers is a per-row ``explode``, not a join:
     every subscriber yields exactly ``days`` rows where it sits.
     """
-    return _users(spark, base_dir).select(
+    return _users(spark, base_dir, "reg_date").select(
         "user_id", "reg_date", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_no")
     ).select("user_id", "day_no", F.date_add("reg_date", F.col("day_no")).alias("day"))
 
@@ -201,7 +202,7 @@ FROM ({FIRST_CALLS_SQL}) GROUP BY 1, 2
 
 def agg_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscribers and churn dates per plan name."""
-    return _users(spark, base_dir).groupBy("tariff").agg(
+    return _users(spark, base_dir, "tariff", "churn_date").groupBy("tariff").agg(
         F.count(F.lit(1)).alias("subscribers"), F.count("churn_date").alias("churn_dates")
     )
 
@@ -213,7 +214,7 @@ SELECT tariff, count(*) AS subscribers, count(churn_date) AS churn_dates FROM ({
 
 def agg_count_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active subscribers, with the total for reference."""
-    return _users(spark, base_dir).agg(
+    return _users(spark, base_dir, "churn_date").agg(
         F.count_if(F.col("churn_date").isNull()).alias("active"), F.count(F.lit(1)).alias("total")
     )
 
@@ -326,7 +327,7 @@ SELECT id, call_date, CAST(date_trunc('month', call_date) AS DATE) AS month_star
 
 def fn_date_offset(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
     """Each subscriber's trial end (``days`` after registration) and the day before registration."""
-    return _users(spark, base_dir).select(
+    return _users(spark, base_dir, "reg_date").select(
         "user_id", F.date_add("reg_date", days).alias("trial_end"), F.date_sub("reg_date", 1).alias("day_before")
     )
 
@@ -337,15 +338,15 @@ FROM ({CURRENT_USERS_SQL})
 """
 
 
-def fn_current_date(spark: SparkSession, base_dir: str, days: int = 1000) -> DataFrame:
-    """Subscribers registered in the last ``days`` days before today."""
-    return _users(spark, base_dir).filter(
-        F.col("reg_date") >= F.date_sub(F.current_date(), days)
-    ).select("user_id", "reg_date")
+def fn_current_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's days since registration, as of today."""
+    return _users(spark, base_dir, "reg_date").select(
+        "user_id", F.datediff(F.current_date(), "reg_date").alias("days_since_registration")
+    )
 
 
 FN_CURRENT_DATE_SQL = f"""
-SELECT user_id, reg_date FROM ({CURRENT_USERS_SQL}) WHERE reg_date >= current_date - 1000
+SELECT user_id, CAST(current_date - reg_date AS INTEGER) AS days_since_registration FROM ({CURRENT_USERS_SQL})
 """
 
 
@@ -403,7 +404,7 @@ FROM ({FIRST_SESSIONS_SQL})
 def fn_cast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Subscriber values cast: age as a double, registration as a timestamp,
     last update as a date, id as text."""
-    return _users(spark, base_dir).select(
+    return _users(spark, base_dir, "age", "reg_date").select(
         "user_id",
         F.col("age").cast("double").alias("age_real"),
         F.col("reg_date").cast("timestamp_ntz").alias("registered_at"),
@@ -445,7 +446,7 @@ def fn_series(spark: SparkSession, base_dir: str) -> DataFrame:
     The ages are a series between the observed bounds (one small aggregate),
     left-joined to the per-age counts.
     """
-    users = _users(spark, base_dir)
+    users = _users(spark, base_dir, "age")
     counts = users.filter(F.col("age").isNotNull()).groupBy("age").agg(F.count(F.lit(1)).alias("subscribers"))
     ages = counts.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("age")
@@ -461,6 +462,24 @@ SELECT s.age, coalesce(c.subscribers, 0) AS subscribers FROM s LEFT JOIN c ON s.
 """
 
 
+# Windows ---------------------------------------------------------------------
+
+def window_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each subscriber's monthly data use beside that of the previous observed month.
+
+    The null month comes last.
+    """
+    monthly = usage.monthly_data_mb(load_tables(spark, base_dir).internet)
+    months = Window.partitionBy("user_id").orderBy(F.col("dt_month").asc_nulls_last())
+    return monthly.withColumn("previous_mb_traffic", F.lag("month_mb_traffic").over(months))
+
+
+WINDOW_LAG_SQL = f"""
+SELECT *, lag(month_mb_traffic) OVER (PARTITION BY user_id ORDER BY dt_month NULLS LAST) AS previous_mb_traffic
+FROM ({usage.MONTHLY_DATA_MB_SQL})
+"""
+
+
 # Scans -----------------------------------------------------------------------
 
 def table_scan(spark: SparkSession, base_dir: str, name: str = "calls") -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tariffscope.operators import generate
 from tariffscope.sources.catalog import load_tariff_catalog
-from tariffscope.sources.storage import job_dir, replace_table
-from tariffscope.sources.tables import load_tables, table_path
+from tariffscope.sources.storage import job_dir, replace_table, write_table
+from tariffscope.sources.tables import load_tables, read_table, table_path
 
 AS_OF = dt.date(2025, 1, 1)
 SEED = 42
@@ -34,15 +34,24 @@ def generate_calls(spark: SparkSession, base_dir: str, callers: int = 140, as_of
     return generate.generate_calls(spark, n, callers, as_of, seed)
 
 
-def generate_messages(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED) -> DataFrame:
-    return generate.generate_messages(load_tables(spark, base_dir).users, as_of, seed)
+def _numbered(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with consecutive ids; they are written first, so that counting and numbering see the same partitions."""
+    return generate.assign_surrogate_ids(write_table(rows, path))
+
+
+def generate_messages(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
+                      out_dir: str | None = None) -> DataFrame:
+    """Messages of all subscribers in the ten days before ``as_of``."""
+    rows = generate.generate_messages(read_table(spark, base_dir, "users"), as_of, seed)
+    return _numbered(rows, table_path(job_dir(spark, "generate_messages", base_dir, out_dir), "messages_drawn"))
 
 
 def generate_data_sessions(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
                            out_dir: str | None = None) -> DataFrame:
     """Sessions of sampled subscribers, replacing the session table's content."""
-    sessions = generate.generate_data_sessions(load_tables(spark, base_dir).users, as_of, seed)
-    path = table_path(job_dir(spark, "generate_data_sessions", base_dir, out_dir), "internet")
+    folder = job_dir(spark, "generate_data_sessions", base_dir, out_dir)
+    rows = generate.generate_data_sessions(read_table(spark, base_dir, "users"), as_of, seed)
+    sessions, path = _numbered(rows, table_path(folder, "sessions_drawn")), table_path(folder, "internet")
     replace_table(sessions, path)
     return spark.read.schema(sessions.schema).parquet(path)
 
@@ -80,12 +89,13 @@ def seed_demo_dataset(spark: SparkSession, out_dir: str, as_of: dt.date = AS_OF,
     counts.append(("users", subscribers))
     replace_table(generate.generate_calls(spark, calls, callers, as_of, seed), table_path(out_dir, "calls"))
     counts.append(("calls", calls))
+    drawn = job_dir(spark, "seed_demo_dataset", out_dir)
     for name, frame in [
         ("messages", generate.generate_messages(users, as_of, seed)),
         ("internet", generate.generate_data_sessions(users, as_of, seed)),
     ]:
         path = table_path(out_dir, name)
-        replace_table(frame, path)
+        replace_table(_numbered(frame, table_path(drawn, name)), path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.operators import churn, forecast, segments, sketches, subscribers, trends, usage
-from tariffscope.sources.storage import job_dir
+from tariffscope.sources.storage import job_dir, write_table
 from tariffscope.sources.tables import load_tables, table_path
 
 
@@ -91,11 +91,13 @@ def churn_propensity_model(spark: SparkSession, base_dir: str, as_of: dt.date =
     """Churn probability within ``horizon`` months for every subscriber
     active at ``as_of`` (see :mod:`tariffscope.operators.churn`).
 
-    The labelled snapshots are written once to the job folder; the model's
-    passes (indexing the plans, every optimiser step) read them from there.
+    The monthly usage and the labelled snapshots are written once to the job
+    folder; training and scoring both start from the former, and the model's
+    passes (indexing the plans, every optimiser step) read the latter.
     """
     tables = load_tables(spark, base_dir)
-    path = table_path(job_dir(spark, "churn_propensity_model", base_dir, out_dir), "examples")
-    churn.churn_examples(tables, first_origin, as_of, horizon).write.mode("overwrite").parquet(path)
-    examples = spark.read.parquet(path)
-    return churn.churn_scores(examples, churn.snapshots(tables, as_of, as_of, horizon))
+    folder = job_dir(spark, "churn_propensity_model", base_dir, out_dir)
+    months = write_table(usage.monthly_usage(tables), table_path(folder, "months"))
+    examples = churn.churn_examples(tables.users, months, first_origin, as_of, horizon)
+    examples = write_table(examples, table_path(folder, "examples"))
+    return churn.churn_scores(examples, churn.snapshots(tables.users, months, as_of, as_of, horizon))

@@ -16,7 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tariffscope.functions.joins import broadcast_if_small
 from tariffscope.operators.billing import (
     CURRENT_USERS_SQL,
     FIRST_CALLS_SQL,
@@ -258,7 +257,7 @@ def stream_overage_alerts(spark: SparkSession, feeds: dict[str, str], tables: Bi
     # them once, not in every micro-batch.
     allowances_dir = os.path.join(state_dir, "allowances")
     replace_table(_allowances(tables), allowances_dir)
-    allowances = broadcast_if_small(spark.read.parquet(allowances_dir))
+    allowances = spark.read.parquet(allowances_dir)
     usage_dir = os.path.join(state_dir, "key_usage")
     alerts_dir = os.path.join(state_dir, "alerts")
 

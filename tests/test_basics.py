@@ -43,7 +43,7 @@ CASES = [
     ("fn_random_uniform", basics.fn_random_uniform, basics.FN_RANDOM_UNIFORM_SQL),
     ("fn_series", basics.fn_series, basics.FN_SERIES_SQL),
     ("table_scan", basics.table_scan, basics.TABLE_SCAN_SQL),
-
+    ("window_lag", basics.window_lag, basics.WINDOW_LAG_SQL),
 ]
 
 

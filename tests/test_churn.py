@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from tariffscope.operators import churn
+from tariffscope.operators.usage import monthly_usage
 from tariffscope.plans import insights
 from tariffscope.sources.tables import load_tables
 from tests.conftest import data_dir, duck_over
@@ -15,7 +16,7 @@ from tests.conftest import data_dir, duck_over
 ACTIVE_SQL = """
 SELECT user_id FROM (
   SELECT * FROM users QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) = 1)
-WHERE user_id IS NOT NULL AND reg_date <= DATE '2025-01-01'
+WHERE user_id IS NOT NULL
   AND (churn_date IS NULL OR churn_date > DATE '2025-01-01')
 """
 
@@ -34,7 +35,7 @@ def test_scores_every_active_subscriber_once(spark, folder):
 
 def test_labels_come_only_from_closed_windows(spark):
     tables = load_tables(spark, data_dir("sf0.01"))
-    examples = churn.churn_examples(tables, dt.date(2024, 1, 1), dt.date(2025, 1, 1), 3)
+    examples = churn.churn_examples(tables.users, monthly_usage(tables), dt.date(2024, 1, 1), dt.date(2025, 1, 1), 3)
     assert examples.filter("origin > DATE '2024-10-01'").count() == 0
     # Every positive left after its origin and within the horizon.
     bad = examples.filter("label = 1").join(
@@ -45,6 +46,6 @@ def test_labels_come_only_from_closed_windows(spark):
 
 def test_better_than_chance_on_held_out_month(spark):
     tables = load_tables(spark, data_dir("sf0.1"))
-    examples = churn.churn_examples(tables, dt.date(2024, 1, 1), dt.date(2025, 1, 1), 3)
+    examples = churn.churn_examples(tables.users, monthly_usage(tables), dt.date(2024, 1, 1), dt.date(2025, 1, 1), 3)
     auc = churn.held_out_auc(examples, dt.date(2025, 1, 1), 3)
     assert auc is not None and auc > 0.5

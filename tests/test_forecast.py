@@ -45,13 +45,24 @@ def test_forecast_beats_baselines(spark, scratch_dir, folder):
     assert sorted(again.collect()) == sorted(rows.values())
 
 
-def test_target_month_is_not_used_to_fit(spark, scratch_dir):
-    base = data_dir("sf0.01")
-    full = {r.user_id: r.forecast_mb for r in insights.data_usage_forecast(spark, base, out_dir=scratch_dir).collect()}
-    # Forecasting a later month from the same training months changes
-    # nothing, because the months after the training window are never read.
-    later = insights.data_usage_forecast(spark, base, target_month=dt.date(2024, 12, 1), out_dir=scratch_dir)
-    assert {r.user_id: r.forecast_mb for r in later.collect()} == full
+def test_target_month_is_not_used_to_fit(spark):
+    from pyspark.sql import functions as F
+
+    from tariffscope.operators import forecast, usage
+    from tariffscope.sources.tables import load_tables
+
+    first, target = dt.date(2024, 1, 1), dt.date(2024, 12, 1)
+    monthly = usage.monthly_data_mb(load_tables(spark, data_dir("sf0.01")).internet).filter(
+        F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()
+    )
+    in_target = F.col("dt_month") >= F.lit(target)
+    # Made-up use in the target month must not reach the forecasts.
+    changed = monthly.withColumn(
+        "month_mb_traffic",
+        F.when(in_target, F.lit(987654).cast("decimal(22,2)")).otherwise(F.col("month_mb_traffic")),
+    )
+    before = sorted(forecast.forecast_data_use(monthly, first, target).collect())
+    assert before and before == sorted(forecast.forecast_data_use(changed, first, target).collect())
 
 
 def test_combination_beats_baselines_on_held_out_training_months(spark):

@@ -42,46 +42,47 @@ def _users(spark):
     return generate.generate_subscribers(spark, 2000).withColumn("updated_at", F.lit(AS_OF).cast("timestamp_ntz"))
 
 
+def _band(age):
+    return F.when(age < 25, 0.1).when(age <= 45, 0.3).otherwise(0.5)
+
+
 def test_messages_pairs_days_and_age_bands(spark):
     users = _users(spark)
-    rows = generate.generate_messages(users, AS_OF, 7).collect()
-    assert len(rows) <= 1000
-    assert sorted(r.id for r in rows) == list(range(1, len(rows) + 1))
+    messages = generate.generate_messages(users, AS_OF, 7)
+    rows = messages.collect()
     assert len({(r.user_id, r.message_date) for r in rows}) == len(rows)
     assert all(AS_OF - dt.timedelta(10) <= r.message_date <= AS_OF - dt.timedelta(1) for r in rows)
-    # Uncapped, each band keeps about its probability of the 500 x 10 pairs.
-    full = generate.generate_messages(users, AS_OF, 7, max_rows=None)
-    picked = generate.smallest_k(
-        users.withColumn("_u", generate.uniform(7, "message_pick", "user_id")), "_u", 500, "user_id"
-    ).select("user_id", "age")
-    counts = full.join(picked, "user_id").groupBy(
-        F.when(F.col("age") < 25, 0.1).when(F.col("age") <= 45, 0.3).otherwise(0.5).alias("p")
-    ).count().collect()
-    bands = picked.groupBy(
-        F.when(F.col("age") < 25, 0.1).when(F.col("age") <= 45, 0.3).otherwise(0.5).alias("p")
-    ).count().collect()
-    users_in = {r.p: r["count"] for r in bands}
-    for r in counts:
+    # Each band keeps about its probability of all its subscribers' days.
+    users_in = {r.p: r["count"] for r in users.groupBy(_band(F.col("age")).alias("p")).count().collect()}
+    counts = messages.join(users.select("user_id", "age"), "user_id").groupBy(_band(F.col("age")).alias("p")).count()
+    for r in counts.collect():
         n = users_in[r.p] * 10
         assert abs(r["count"] - n * r.p) <= 4 * math.sqrt(n * r.p * (1 - r.p))
 
 
 def test_data_sessions_ten_a_day_with_the_mix(spark):
-    users = _users(spark)
-    rows = generate.generate_data_sessions(users, AS_OF, 3, max_users=None).collect()
-    per_user = {}
-    for r in rows:
-        per_user.setdefault(r.user_id, []).append(r)
-    assert all(len(v) == 10 for v in per_user.values())
+    rows = generate.generate_data_sessions(_users(spark), AS_OF, 3).collect()
+    per_user = Counter(r.user_id for r in rows)
+    assert set(per_user.values()) == {10}
     assert abs(len(per_user) - 1600) <= 4 * math.sqrt(2000 * 0.8 * 0.2)
     n = len(rows)
     zero = sum(float(r.mb_used) == 0 for r in rows)
     heavy = sum(8000 <= float(r.mb_used) <= 15000 for r in rows)
     assert abs(zero - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9)
     assert abs(heavy - 0.135 * n) <= 4 * math.sqrt(n * 0.135 * 0.865)
-    assert sorted(r.id for r in rows) == list(range(1, n + 1))
-    capped = generate.generate_data_sessions(users, AS_OF, 3).collect()
-    assert len(capped) == 3000
+
+
+def test_generated_usage_is_numbered_and_grows_with_the_subscribers(spark, scratch_dir):
+    counts = {}
+    for n in (1000, 2000):
+        base = os.path.join(scratch_dir, f"users{n}")
+        _users(spark).where(F.col("user_id") <= n).write.parquet(os.path.join(base, "users.parquet"))
+        for job in (generation.generate_messages, generation.generate_data_sessions):
+            ids = sorted(r.id for r in job(spark, base, out_dir=os.path.join(base, job.__name__)).collect())
+            assert ids == list(range(1, len(ids) + 1))
+            counts[job.__name__, n] = len(ids)
+    for job in ("generate_messages", "generate_data_sessions"):
+        assert 1.8 < counts[job, 2000] / counts[job, 1000] < 2.2
 
 
 def test_surrogate_ids_are_consecutive_whatever_the_partitioning(spark):
