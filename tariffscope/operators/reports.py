@@ -101,24 +101,28 @@ def tariff_overspend_summary(bills: DataFrame) -> DataFrame:
     )
 
 
+def group_means(rows: DataFrame, value: str, keys: list[str], scale_in: int, scale_out: int, mean_name: str) -> DataFrame:
+    """The exact mean of ``value`` per group of ``keys`` (null keys forming groups)."""
+    return rows.groupBy(*keys).agg(
+        F.sum(value).alias("_sum"), F.count(value).alias("_cnt")
+    ).select(*[F.col(k).alias(f"_g_{k}") for k in keys], exact_mean("_sum", "_cnt", scale_in, scale_out).alias(mean_name))
+
+
 def with_group_mean(
     rows: DataFrame,
+    means: DataFrame,
     value: str,
     keys: list[str],
-    scale_in: int,
     scale_out: int,
     mean_name: str,
     deviation_name: str,
 ) -> DataFrame:
-    """Attach the exact mean of ``value`` over rows sharing ``keys`` (null keys
-    forming groups) and the deviation ``value - mean``.
+    """Attach the mean of each row's group, from :func:`group_means`, and the
+    deviation ``value - mean``.
 
-    The means are an aggregate joined back null-safely; the aggregate has one
-    row per group and is broadcast by adaptive execution when small.
+    The means are joined back null-safely.  When they are a written table, Spark
+    knows their size beforehand and broadcasts them if small, so ``rows`` stay where they are.
     """
-    means = rows.groupBy(*keys).agg(
-        F.sum(value).alias("_sum"), F.count(value).alias("_cnt")
-    ).select(*[F.col(k).alias(f"_g_{k}") for k in keys], exact_mean("_sum", "_cnt", scale_in, scale_out).alias(mean_name))
     cond: Column | None = None
     for k in keys:
         c = rows[k].eqNullSafe(means[f"_g_{k}"])
@@ -130,18 +134,26 @@ def with_group_mean(
     )
 
 
-def bill_vs_tariff_average(bills: DataFrame) -> DataFrame:
-    """Each bill against the mean bill of its plan and month (6 places)."""
+def bill_means(bills: DataFrame) -> DataFrame:
+    """The mean bill per plan and month (6 places)."""
+    return group_means(bills, "total_cost", ["tariff", "dt_month"], 4, 6, "avg_cost_by_tariff_month")
+
+
+def bill_vs_tariff_average(bills: DataFrame, means: DataFrame | None = None) -> DataFrame:
+    """Each bill against the mean bill of its plan and month, from
+    :func:`bill_means` (taken from ``bills`` when not given)."""
     rows = bills.select(*K, "tariff", "total_cost")
-    out = with_group_mean(rows, "total_cost", ["tariff", "dt_month"], 4, 6,
-                          "avg_cost_by_tariff_month", "deviation_from_avg")
-    return out.select(*K, "tariff", "total_cost", "avg_cost_by_tariff_month", "deviation_from_avg")
+    return with_group_mean(
+        rows, bill_means(rows) if means is None else means, "total_cost", ["tariff", "dt_month"], 6,
+        "avg_cost_by_tariff_month", "deviation_from_avg",
+    )
 
 
 def month_average_report(monthly: DataFrame, value: str, scale_in: int, mean_name: str) -> DataFrame:
     """Rows of a monthly per-subscriber metric with the month's mean (2 places)
     and the deviation from it."""
-    out = with_group_mean(monthly, value, ["dt_month"], scale_in, 2, mean_name, "deviation")
+    means = group_means(monthly, value, ["dt_month"], scale_in, 2, mean_name)
+    out = with_group_mean(monthly, means, value, ["dt_month"], 2, mean_name, "deviation")
     return out.select(*K, value, mean_name, "deviation")
 
 

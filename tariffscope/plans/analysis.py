@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.operators import billing, reports, usage
-from tariffscope.sources.storage import job_dir
+from tariffscope.sources.storage import job_dir, write_table
 from tariffscope.sources.tables import BillingTables, current_subscribers, load_tables, table_path
 
 
@@ -85,8 +85,16 @@ def tariff_overspend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.tariff_overspend_summary(details)
 
 
-def bill_vs_tariff_average(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.bill_vs_tariff_average(billing.monthly_bills(load_tables(spark, base_dir)))
+def bill_vs_tariff_average(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each bill against the mean of its plan and month.
+
+    Bills and means are written to the job folder, so the feeds are folded once
+    and the bills are not shuffled on plan and month, which are few and uneven.
+    """
+    folder = job_dir(spark, "bill_vs_tariff_average", base_dir, out_dir)
+    written = write_table(bills(spark, base_dir), table_path(folder, "bills"))
+    means = write_table(reports.bill_means(written), table_path(folder, "means"))
+    return reports.bill_vs_tariff_average(written, means)
 
 
 def calls_vs_month_average(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Comparing bills across a price list that is priced in blocks."""
+"""Comparing bills across plans and with the means of their plans."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pytest
 
 from tariffscope.operators import revenue
 from tariffscope.operators.billing import bill_details
+from tariffscope.plans import analysis
 from tariffscope.sources.tables import load_tables
 from tests.conftest import data_dir
 
@@ -16,3 +17,8 @@ def test_blocks_of_the_price_list_change_nothing(spark, report):
     bills = bill_details(tables)
     whole = report(bills, tables.tariffs).collect()
     assert whole and sorted(map(str, whole)) == sorted(map(str, report(bills, tables.tariffs, block=3).collect()))
+
+
+def test_bills_stay_in_place_beside_their_means(spark, scratch_dir):
+    report = analysis.bill_vs_tariff_average(spark, data_dir("sf0.001"), out_dir=scratch_dir)
+    assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
