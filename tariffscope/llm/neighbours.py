@@ -9,7 +9,10 @@ vectors with the smallest sums are ranked again by their exact inner product.
 
 The index is cut into blocks of vectors, and the queries into blocks too; each task searches one
 block of the index for one block of queries, and the best of all blocks are merged.  Blocks bound
-what a task holds, whatever the number of vectors or copies of one vector.
+what a task holds, whatever the number of vectors.
+
+Copies of one vector are indexed and searched for once, with the least of their ids, so
+they take one place among the vectors that are ranked again.
 """
 
 from __future__ import annotations
@@ -48,8 +51,9 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, posted: int) -> np.n
 class InvertedFiles:
     """A block of the index: for each pivot, which rows are posted there and at which place."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, posted: int):
+    def __init__(self, ids: list[np.ndarray], vectors: np.ndarray, pivots: np.ndarray, posted: int):
         self.ids, self.vectors = ids, vectors
+        self.least = np.array([own[0] for own in ids])
         order = nearest_pivots(vectors, pivots, posted)
         self.posted = order.shape[1]
         by_pivot = np.argsort(order, axis=None, kind="stable")
@@ -57,8 +61,8 @@ class InvertedFiles:
         self.rows = np.split(by_pivot // self.posted, ends)
         self.places = np.split(by_pivot % self.posted, ends)
 
-    def search(self, own_id: int, query: np.ndarray, order: np.ndarray, k: int, reranked: float) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the ``k`` best rows other than ``own_id``."""
+    def search(self, query: np.ndarray, order: np.ndarray, k: int, reranked: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best ids and their inner products."""
         rows = np.concatenate([self.rows[pivot] for pivot in order])
         places = np.concatenate([self.places[pivot] for pivot in order])
         own = np.repeat(np.arange(len(order)), [len(self.rows[pivot]) for pivot in order])
@@ -67,14 +71,16 @@ class InvertedFiles:
         distance = np.bincount(rows, shared, len(self.ids)).astype(np.int16)
         size = max(4 * k, math.ceil(reranked * len(self.ids))) + 1
         near = np.argsort(distance, kind="stable")[:size]
-        near = near[self.ids[near] != own_id]
         scores = self.vectors[near] @ query
         if len(near) > k:
             # Keep ties at the end, which the exact sums below settle.
             near = near[scores >= np.partition(scores, -k)[-k] - 1e-9]
         exact = (self.vectors[near] * query).sum(axis=1)
-        best = np.lexsort((self.ids[near], -exact))[:k]
-        return self.ids[near][best], exact[best]
+        best = np.lexsort((self.least[near], -exact))[:k]
+        ids = np.concatenate([self.ids[row] for row in near[best]])
+        scores = np.repeat(exact[best], [len(self.ids[row]) for row in near[best]])
+        first = np.lexsort((ids, -scores))[:k]
+        return ids[first], scores[first]
 
 
 def nearest(
@@ -95,31 +101,48 @@ def nearest(
         .join(vectors.where(is_query).select(F.col(key).cast("bigint").alias("id")).distinct().withColumn("asks", F.lit(True)), "id", "left"),
         "vectors",
     )
-    first = sound.orderBy(F.xxhash64("id"), "id").select("vector").limit(4 * pivots).collect()
+    # A query's own id may be among the best, so one more is looked for.
+    wanted = k + 1
+    same = ["same", "same_too"]
+    sound = sound.withColumns({"same": F.xxhash64("vector"), "same_too": F.xxhash64(F.lit(1), "vector")})
+    least = sound.withColumn("nth", F.row_number().over(Window.partitionBy(*same).orderBy("id"))).where(F.col("nth") <= wanted)
+    asked = sound.where("asks").select(*same, "asks").distinct()
+    different = scratch.keep(
+        least.groupBy(*same).agg(F.array_sort(F.collect_list("id")).alias("ids"), F.min("vector").alias("vector")).join(asked, same, "left"),
+        "different",
+    )
+    first = different.orderBy(*same).select("vector").limit(pivots).collect()
     if not first:
         return vectors.sparkSession.createDataFrame([], RESULT)
-    _, at = np.unique(np.array([r["vector"] for r in first]), axis=0, return_index=True)
-    pivot_vectors = np.array([first[i]["vector"] for i in sorted(at)[:pivots]])
-    counts = sound.agg(F.count("*").alias("rows"), F.count("asks").alias("queries")).first()
+    pivot_vectors = np.array([r["vector"] for r in first])
+    counts = different.agg(F.count("*").alias("rows"), F.count("asks").alias("queries")).first()
     blocks, query_blocks = math.ceil(counts["rows"] / block_rows), max(1, math.ceil(counts["queries"] / query_rows))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
+    part = lambda n: F.pmod(F.xxhash64(*same), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    cells = sound.select("id", "vector", F.lit(False).alias("asks"), part(blocks).alias("block"), every(query_blocks).alias("queries")).union(
-        sound.where("asks").select("id", "vector", "asks", every(blocks).alias("block"), part(query_blocks).alias("queries"))
+    columns = [*same, "ids", "vector"]
+    cells = different.select(*columns, F.lit(False).alias("asks"), part(blocks).alias("block"), every(query_blocks).alias("queries")).union(
+        different.where("asks").select(*columns, "asks", every(blocks).alias("block"), part(query_blocks).alias("queries"))
     )
+    found_type = "same bigint, same_too bigint, vec_id bigint, score double"
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
-        cell = cell.sort_values("id")
         rows, queries = cell[~cell["asks"]], cell[cell["asks"]]
         found = []
         if len(rows) and len(queries):
-            index = InvertedFiles(rows["id"].to_numpy(), np.stack(rows["vector"]), pivot_vectors, posted)
+            index = InvertedFiles(list(rows["ids"]), np.stack(rows["vector"]), pivot_vectors, posted)
             asked = np.stack(queries["vector"])
-            for id_, query, order in zip(queries["id"], asked, nearest_pivots(asked, pivot_vectors, posted)):
-                ids, scores = index.search(id_, query, order, k, reranked)
-                found.append(pd.DataFrame({"query_id": id_, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    best = cells.groupBy("block", "queries").applyInPandas(search, "query_id bigint, vec_id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+            for one, too, query, order in zip(queries["same"], queries["same_too"], asked, nearest_pivots(asked, pivot_vectors, posted)):
+                ids, scores = index.search(query, order, wanted, reranked)
+                found.append(pd.DataFrame({"same": one, "same_too": too, "vec_id": ids, "score": scores}))
+        return pd.concat(found) if found else pd.DataFrame({"same": [], "same_too": [], "vec_id": [], "score": []})
+
+    best = cells.groupBy("block", "queries").applyInPandas(search, found_type)
+    order = Window.partitionBy(*same).orderBy(F.desc("score"), "vec_id")
+    merged = best.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= wanted)
+    lists = merged.groupBy(*same).agg(F.array_sort(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("best"))
+    others = F.slice(F.filter("best", lambda b: b["vec_id"] != F.col("id")), 1, k)
+    return (
+        sound.where("asks").select("id", *same).join(lists, same)
+        .select(F.col("id").alias("query_id"), F.posexplode(others).alias("at", "b"))
+        .select("query_id", (F.col("at") + 1).alias("rank"), "b.vec_id", "b.score")
+    )
