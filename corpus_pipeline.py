@@ -8,7 +8,8 @@ Columns beyond those of the documents table are carried along unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffscope.llm.curriculum import curriculum, in_training_order, word_count
@@ -71,11 +72,29 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return in_training_order(rows.join(mix, same)).select("doc.*")
 
 
+def row_order(docs: DataFrame) -> Column:
+    """Number that rises in the order in which the rows of ``docs`` were written.
+
+    Spark reads written files by size, so their names and the rows' places in them give the order.
+    A table that isn't read from files has its rows in order already.
+    """
+    try:
+        docs.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    number = lambda pattern: F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("bigint"), F.lit(0))
+    # A task may write several files, numbered after the c.
+    return F.shiftleft(number(r"^part-(\d+)"), 44) + F.shiftleft(number(r"-c(\d+)"), 32) + F.col("_metadata.row_index")
+
+
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Piece ids of every text, and whether they decode to exactly that text."""
-    coded = encode_pieces(docs, tokenizer_model(spark))
+    """Piece ids of every text, and whether they decode to exactly that text.
+
+    Sorting by ``place`` gives the order of ``docs``, in which a training run reads them.
+    """
+    coded = encode_pieces(docs.withColumn("place", row_order(docs)), tokenizer_model(spark))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
+    return coded.select("place", "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
 
 
 STAGES = [

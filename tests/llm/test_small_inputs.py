@@ -75,3 +75,16 @@ def test_unusable_vectors_take_no_part(spark):
     found = neighbours.nearest(vectors, F.col("vec_id") == 0, 20).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(2, 1.0), (6, 1.0), (1, 0.5)]
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") == 0, 20).collect() == []
+
+
+def test_token_ids_keep_the_training_order(spark, scratch_dir):
+    # Later files are larger, and Spark reads the largest first.
+    docs = spark.range(0, 400, 1, 4).select(
+        F.col("id").alias("doc_id"), F.expr("repeat(sha2(string(id), 256), int(id / 10) + 1)").alias("text"),
+        F.lit("en").alias("lang"), F.lit("a").alias("source"), F.lit(1).cast("bigint").alias("n_chars"),
+    )
+    docs.write.option("maxRecordsPerFile", 60).parquet(f"{scratch_dir}/mixed")
+    written = spark.read.parquet(f"{scratch_dir}/mixed")
+    assert [r.doc_id for r in written.select("doc_id").collect()] != list(range(400))
+    found = corpus_pipeline.token_ids(spark, written, "").orderBy("place").select("doc_id").collect()
+    assert [r.doc_id for r in found] == list(range(400))
