@@ -17,11 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCKED = "verdict=block"
-# Labelled URLs that hold a rule's tokens and are blocked: at least this share, and this many.
-MIN_SUPPORT = 0.001
+# Labelled URLs that hold a rule's tokens and are blocked: at least this many, however many are labelled.
 MIN_ROWS = 10
 MIN_CONFIDENCE = 0.9
-LONGEST_RULE = 3
 
 
 def host_of(url: Column) -> Column:
@@ -67,9 +65,11 @@ def mine_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked")
     """
     items = F.when(F.col(blocked), F.concat(url_tokens(F.col(url)), F.array(F.lit(BLOCKED)))).otherwise(url_tokens(F.col(url)))
     baskets = labelled.where(F.col(url).isNotNull() & F.col(blocked).isNotNull()).select(items.alias("items")).persist()
-    support = min(1.0, max(MIN_SUPPORT, MIN_ROWS / max(baskets.count(), 1)))
+    rows = baskets.count()
+    # Half a row less, so that rounding doesn't ask for one more.
+    support = min(1.0, (MIN_ROWS - 0.5) / max(rows, 1))
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
-    return mined.where((F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") <= LONGEST_RULE)).select(
+    return mined.where((F.col("consequent")[0] == BLOCKED) & (F.round(F.col("support") * rows) >= MIN_ROWS)).select(
         F.array_sort("antecedent").alias("tokens"), "confidence", "support"
     )
 
@@ -77,7 +77,7 @@ def mine_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked")
 def without_longer(rules: DataFrame) -> DataFrame:
     """Drop each rule that holds all tokens of a shorter one."""
     single = rules.select(F.explode("tokens").alias("token"), "tokens")
-    shorter = single.select("token", F.col("tokens").alias("fewer"))
+    shorter = rule_index(rules).select("token", F.col("tokens").alias("fewer"))
     covered = (
         single.join(shorter, "token")
         .where((F.size("fewer") < F.size("tokens")) & (F.size(F.array_except("fewer", "tokens")) == 0))
