@@ -9,7 +9,7 @@ Columns beyond those of the documents table are carried along unchanged.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.llm.curriculum import curriculum, in_training_order, word_count
@@ -34,13 +34,15 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies.
 
-    Of rows that repeat an id one stays.  Documents without an id are all kept.
+    Rows are told apart by id and text together, so documents that share an id or have none
+    are compared like all others.  Of rows that agree in both one stays.
     """
-    groups = near_copies(docs)
-    others = groups.where(F.col("doc_id") != F.col("component")).select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = docs.join(others, "doc_id", "left_anti").withColumn("__nth", F.row_number().over(same_id))
-    return kept.where("__nth = 1 or doc_id is null").select(*docs.columns)
+    keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
+    groups = near_copies(keyed, key="__key").select(F.col("__key"), "component").distinct()
+    ids = keyed.select("__key", "doc_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__key"))["__key"]
+    kept = groups.join(ids, "__key").groupBy("component").agg(first.alias("__key")).select("__key")
+    return keyed.join(kept, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -77,6 +77,14 @@ def test_unusable_vectors_take_no_part(spark):
     assert neighbours.nearest(vectors.limit(0), F.col("vec_id") == 0, 20).collect() == []
 
 
+def test_documents_are_told_apart_by_id_and_text(spark):
+    # Two documents share an id, and two copies have none.
+    rows = [(1, ENGLISH * 3), (1, GERMAN * 3), (2, ENGLISH * 3), (None, "one two three four five"), (None, "one two three four five")]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], DOCUMENTS)
+    kept = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, ENGLISH * 3), (1, GERMAN * 3), (0, "one two three four five")])
+
+
 def test_token_ids_keep_the_training_order(spark, scratch_dir):
     # Later files are larger, and Spark reads the largest first.
     docs = spark.range(0, 400, 1, 4).select(
