@@ -22,10 +22,10 @@ class Scratch:
         self.root = f"{output_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
         self._written: set[str] = set()
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return the written table."""
+    def keep(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write ``df`` once, in a folder for each value of ``by`` if given, and return the written table."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        (df.write if by is None else df.write.partitionBy(by)).parquet(path)
         self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
