@@ -94,29 +94,39 @@ def age_keep_probability(age: Column, young: float = 0.1, middle: float = 0.3, o
     return F.when(age < 25, young).when(age <= 45, middle).when(age > 45, old)
 
 
-def generate_messages(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), seed: int = 42,
-                      days: int = 10) -> DataFrame:
-    """Messages of every subscriber over ``days`` days before ``as_of``, each
-    user-day kept with the age band's probability.
+def at_most(df: DataFrame, k: int | None, seed: int, stream: str, *keys: str) -> DataFrame:
+    """A uniformly random ``k`` of the rows, told apart by ``keys``; all rows if there are fewer or ``k`` is None."""
+    if k is None:
+        return df
+    drawn = df.withColumn("_u", uniform(seed, stream, *keys))
+    return smallest_k(drawn, "_u", k, keys[0]).drop("_u")
+
+
+def generate_messages(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), seed: int = 42, days: int = 10,
+                      max_users: int | None = 500, max_rows: int | None = 1000) -> DataFrame:
+    """Messages of up to ``max_users`` random subscribers over ``days`` days before ``as_of``, each
+    user-day kept with the age band's probability, and at most ``max_rows`` of them.  None sets no limit.
 
-    The rows have no ids yet: write them, then number the written table with
-    :func:`assign_surrogate_ids`.
+    The rows have no ids yet: write them with :func:`place_in_order`, then number the
+    written table with :func:`number_places`.
     """
     current = current_subscribers(users, ("age",)).select("user_id", "age")
-    pairs = current.select("user_id", "age", day_offsets(days).alias("_day"))
+    pairs = at_most(current, max_users, seed, "message_user", "user_id").select("user_id", "age", day_offsets(days).alias("_day"))
     kept = pairs.filter(uniform(seed, "message_keep", "user_id", "_day") < age_keep_probability(F.col("age")))
+    kept = at_most(kept, max_rows, seed, "message_row", "user_id", "_day")
     return kept.select(F.date_sub(F.lit(as_of), F.col("_day")).alias("message_date"), "user_id")
 
 
 def generate_data_sessions(users: DataFrame, as_of: dt.date = dt.date(2025, 1, 1), seed: int = 42,
-                           fraction: float = 0.8, days: int = 10) -> DataFrame:
-    """One session a day for ``days`` days per sampled subscriber: 10% empty,
+                           fraction: float = 0.8, days: int = 10, max_users: int | None = 300) -> DataFrame:
+    """One session a day for ``days`` days per sampled subscriber, at most ``max_users`` of them: 10% empty,
     15% of the rest heavy (8000-15000 MB), the others 0-6000 MB.
 
     The rows have no ids yet, as in :func:`generate_messages`.
     """
     current = current_subscribers(users, ()).select("user_id")
     kept = current.filter(uniform(seed, "session_keep", "user_id") < F.lit(fraction))
+    kept = at_most(kept, max_users, seed, "session_user", "user_id")
     pairs = kept.select("user_id", day_offsets(days).alias("_day"))
     u_empty = uniform(seed, "session_empty", "user_id", "_day")
     u_heavy = uniform(seed, "session_heavy", "user_id", "_day")
@@ -178,6 +188,24 @@ def assign_surrogate_ids(rows: DataFrame, start: int = 1) -> DataFrame:
     return numbered.select(new_id.alias("id"), *[c for c in rows.columns if c != "id"])
 
 
+def place_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort ``rows`` across partitions and add each one's partition and place, for :func:`number_places`."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return placed.withColumn("_part", F.spark_partition_id()).withColumn("_place", F.monotonically_increasing_id())
+
+
+def number_places(placed: DataFrame) -> DataFrame:
+    """Number the rows 1, 2, ... in the order of :func:`place_in_order`, whatever partitions it used.
+
+    ``placed`` must be a written table, so that counting and numbering see the same places.
+    """
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = placed.join(shifts, "_part").withColumn("id", F.col("_place") + F.col("_shift"))
+    return numbered.select("id", *[c for c in placed.columns if c not in ("_part", "_place")])
+
+
 def _draw_sql(seed: int, stream: str, *keys: str) -> str:
     joined = " || ':' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffscope.operators import generate
-from tariffscope.sources.catalog import load_tariff_catalog
+from tariffscope.sources.catalog import tariff_catalog
 from tariffscope.sources.storage import job_dir, replace_table, write_table
 from tariffscope.sources.tables import load_tables, read_table, table_path
 
@@ -34,24 +34,25 @@ def generate_calls(spark: SparkSession, base_dir: str, callers: int = 140, as_of
     return generate.generate_calls(spark, n, callers, as_of, seed)
 
 
-def _numbered(rows: DataFrame, path: str) -> DataFrame:
-    """``rows`` with consecutive ids; they are written first, so that counting and numbering see the same partitions."""
-    return generate.assign_surrogate_ids(write_table(rows, path))
+def _numbered(rows: DataFrame, day: str, path: str) -> DataFrame:
+    """``rows`` with consecutive ids in the order of subscriber and ``day``, so that every run gives the same."""
+    return generate.number_places(write_table(generate.place_in_order(rows, "user_id", day), path))
 
 
 def generate_messages(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
-                      out_dir: str | None = None) -> DataFrame:
-    """Messages of all subscribers in the ten days before ``as_of``."""
-    rows = generate.generate_messages(read_table(spark, base_dir, "users"), as_of, seed)
-    return _numbered(rows, table_path(job_dir(spark, "generate_messages", base_dir, out_dir), "messages_drawn"))
+                      max_users: int | None = 500, max_rows: int | None = 1000, out_dir: str | None = None) -> DataFrame:
+    """Messages of random subscribers in the ten days before ``as_of``."""
+    users = read_table(spark, base_dir, "users")
+    rows = generate.generate_messages(users, as_of, seed, max_users=max_users, max_rows=max_rows)
+    return _numbered(rows, "message_date", table_path(job_dir(spark, "generate_messages", base_dir, out_dir), "messages_drawn"))
 
 
 def generate_data_sessions(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
-                           out_dir: str | None = None) -> DataFrame:
+                           max_users: int | None = 300, out_dir: str | None = None) -> DataFrame:
     """Sessions of sampled subscribers, replacing the session table's content."""
     folder = job_dir(spark, "generate_data_sessions", base_dir, out_dir)
-    rows = generate.generate_data_sessions(read_table(spark, base_dir, "users"), as_of, seed)
-    sessions, path = _numbered(rows, table_path(folder, "sessions_drawn")), table_path(folder, "internet")
+    rows = generate.generate_data_sessions(read_table(spark, base_dir, "users"), as_of, seed, max_users=max_users)
+    sessions, path = _numbered(rows, "session_date", table_path(folder, "sessions_drawn")), table_path(folder, "internet")
     replace_table(sessions, path)
     return spark.read.schema(sessions.schema).parquet(path)
 
@@ -73,29 +74,31 @@ def assign_surrogate_ids(spark: SparkSession, base_dir: str, start: int = 1) ->
     return generate.assign_surrogate_ids(load_tables(spark, base_dir).messages, start)
 
 
-def seed_demo_dataset(spark: SparkSession, out_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
-                      subscribers: int = 200, calls: int = 3000, callers: int = 140) -> DataFrame:
-    """The whole load step: price list, subscribers, calls, then messages and
-    sessions drawn from the subscribers just written; each table replaced.
+def seed_demo_dataset(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF, seed: int = SEED,
+                      callers: int = 140, out_dir: str | None = None) -> DataFrame:
+    """The whole load step, as large as the subscribers and calls under ``base_dir``.
 
-    Returns one row per table with its row count.
+    Writes the price list, subscribers and calls, then messages and sessions drawn from the
+    subscribers just written; every table is replaced.  Returns one row per table with its row count.
     """
-    counts = []
-    tariffs = load_tariff_catalog(spark, out_dir)
-    counts.append(("tariffs", tariffs.count()))
-    users_path = table_path(out_dir, "users")
-    replace_table(generate.generate_subscribers(spark, subscribers), users_path)
-    users = spark.read.parquet(users_path).withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))
-    counts.append(("users", subscribers))
-    replace_table(generate.generate_calls(spark, calls, callers, as_of, seed), table_path(out_dir, "calls"))
-    counts.append(("calls", calls))
-    drawn = job_dir(spark, "seed_demo_dataset", out_dir)
-    for name, frame in [
-        ("messages", generate.generate_messages(users, as_of, seed)),
-        ("internet", generate.generate_data_sessions(users, as_of, seed)),
+    given = load_tables(spark, base_dir)
+    subscribers, calls = given.users.select("user_id").distinct().count(), given.calls.count()
+    folder = job_dir(spark, "seed_demo_dataset", base_dir, out_dir)
+
+    def load(name: str, rows: DataFrame) -> DataFrame:
+        replace_table(rows, table_path(folder, name))
+        return spark.read.schema(rows.schema).parquet(table_path(folder, name))
+
+    tables = {
+        "tariffs": load("tariffs", tariff_catalog(spark).coalesce(1)),
+        "users": load("users", generate.generate_subscribers(spark, subscribers)),
+        "calls": load("calls", generate.generate_calls(spark, calls, callers, as_of, seed)),
+    }
+    users = tables["users"].withColumn("updated_at", F.lit(as_of).cast("timestamp_ntz"))
+    for name, day, rows in [
+        ("messages", "message_date", generate.generate_messages(users, as_of, seed, max_users=None, max_rows=None)),
+        ("internet", "session_date", generate.generate_data_sessions(users, as_of, seed, max_users=None)),
     ]:
-        path = table_path(out_dir, name)
-        replace_table(_numbered(frame, table_path(drawn, name)), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        tables[name] = load(name, _numbered(rows, day, table_path(f"{folder}/drawn", name)))
+    counts = [(name, table.count()) for name, table in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-

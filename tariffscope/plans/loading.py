@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.sources import ingest
-from tariffscope.sources.storage import job_dir
-from tariffscope.sources.tables import load_tables, table_path
+from tariffscope.sources.catalog import with_catalog_plans
+from tariffscope.sources.storage import job_dir, replace_table
+from tariffscope.sources.tables import load_tables, read_table, table_path
 
 
 def _load(spark: SparkSession, base_dir: str, table: str, job: str, out_dir: str | None) -> DataFrame:
@@ -37,6 +38,14 @@ def ingest_data_sessions(spark: SparkSession, base_dir: str, out_dir: str | None
     return ingest.reload_sessions(feed, users, table_path(root, "internet"), table_path(root, "quarantine"))
 
 
+def load_tariff_catalog(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the price list with the operator's two plans added, keeping the plans it holds."""
+    target = table_path(job_dir(spark, "load_tariff_catalog", base_dir, out_dir), "tariffs")
+    plans = with_catalog_plans(read_table(spark, base_dir, "tariffs")).coalesce(1)
+    replace_table(plans, target)
+    return spark.read.schema(plans.schema).parquet(target)
+
+
 def upsert_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     extract = ingest.read_feed(spark, table_path(base_dir, "users"), "users")
     target = table_path(job_dir(spark, "upsert_subscribers", base_dir, out_dir), "users")

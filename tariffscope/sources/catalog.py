@@ -11,10 +11,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tariffscope.sources.schemas import SCHEMAS, TARIFFS
-from tariffscope.sources.storage import path_exists, replace_table, table_exists
+from tariffscope.sources.storage import path_exists, replace_table, restore_table, table_exists
 from tariffscope.sources.tables import table_path
 
 # The operator's price list as the source fixes it: name, messages, MB and
@@ -27,9 +26,12 @@ TARIFF_CATALOG = [
 
 
 def declared_columns(spark: SparkSession) -> DataFrame:
-    """One row per declared column: table, column, Spark type, position, key flag."""
+    """One row per declared column: table, column, Spark type, position, key flag.
+
+    Times carry no zone and are declared as plain ``timestamp``.
+    """
     rows = [
-        (table, field.name, field.dataType.simpleString(), pos, pos == 1)
+        (table, field.name, field.dataType.simpleString().removesuffix("_ntz"), pos, pos == 1)
         for table, schema in SCHEMAS.items()
         for pos, field in enumerate(schema.fields, start=1)
     ]
@@ -53,8 +55,19 @@ def tariff_catalog(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TARIFF_CATALOG, TARIFFS)
 
 
+def with_catalog_plans(tariffs: DataFrame) -> DataFrame:
+    """``tariffs`` with the operator's plans added; a plan of the same name takes their values.
+
+    Names are compared exactly, and every other plan stays as it is.
+    """
+    plans = tariff_catalog(tariffs.sparkSession)
+    return tariffs.select(*TARIFFS.fieldNames()).join(plans, "tariff_name", "left_anti").unionByName(plans)
+
+
 def load_tariff_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Replace the tariffs table under ``base_dir`` with the price list."""
+    """Add the operator's plans to the tariffs table under ``base_dir``, creating it if there is none."""
     path = table_path(base_dir, "tariffs")
-    replace_table(tariff_catalog(spark).coalesce(1), path)
-    return spark.read.schema(TARIFFS).parquet(path).orderBy(F.col("tariff_name"))
+    restore_table(spark, path)
+    held = spark.read.schema(TARIFFS).parquet(path) if table_exists(spark, path) else tariff_catalog(spark)
+    replace_table(with_catalog_plans(held).coalesce(1), path)
+    return spark.read.schema(TARIFFS).parquet(path)

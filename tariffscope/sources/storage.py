@@ -3,10 +3,10 @@
 Jobs that write (bills, ingested feeds, report tables) take an ``out_dir``.
 When none is given they write under the session's checkpoint directory
 (``spark.checkpoint.dir``), the shared folder the cluster names for durable
-intermediate data, or when that is unset under the session's warehouse
-directory (``spark.sql.warehouse.dir``), in a sub-folder named after the job
+intermediate data, in a sub-folder named after the job
 and a short digest of the input folder, so runs over different inputs never
-overwrite each other.
+overwrite each other.  A session in local mode that names none uses its warehouse
+directory (``spark.sql.warehouse.dir``) instead.
 
 Parquet folders cannot be overwritten while the same job reads them, so a
 merge (read old table, combine, write new table) first writes the combined
@@ -27,15 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job output: the checkpoint directory, else the warehouse."""
-    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """Shared folder for job output: the checkpoint directory, else in local mode the warehouse."""
+    root = checkpoint_root(spark)
+    if root is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_dir(spark: SparkSession, job: str, base_dir: str, out_dir: str | None = None) -> str:
     """Output folder of ``job`` over the inputs in ``base_dir``."""
     if out_dir is not None:
         return out_dir
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode("utf-8")).hexdigest()[:12]
+    # A path with a scheme (hdfs://, s3a://) is absolute as it stands.
+    source = base_dir if "://" in base_dir else os.path.abspath(base_dir)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark).rstrip('/')}/tariffscope/{job}/{digest}"
 
 
@@ -80,10 +85,20 @@ def staging_path(path: str) -> str:
 
 
 def restore_table(spark: SparkSession, path: str) -> None:
-    """Finish a replacement that an earlier run stopped in: its complete copy is written over the table."""
+    """Finish a replacement that an earlier run stopped in: its complete copy is written over the table.
+
+    The copy stays, since an earlier run made it.  A mark in the table, named for the time the
+    copy was finished, says that it has been used, so that later calls leave the table and what was
+    added to it alone.  The next replacement writes a new copy and a table without the mark.
+    """
     staging = staging_path(path)
-    if path_exists(spark, f"{staging}/_SUCCESS"):
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        return
+    fs, done = _fs_path(spark, f"{staging}/_SUCCESS")
+    mark = f"{path.rstrip('/')}/_restored-{fs.getFileStatus(done).getModificationTime()}"
+    if not path_exists(spark, mark):
         spark.read.parquet(staging).write.mode("overwrite").parquet(path)
+        fs.createNewFile(_fs_path(spark, mark)[1])
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -110,12 +110,13 @@ def month_close(close_days: int):
 def _late_deltas(records: DataFrame, close_days: int) -> DataFrame:
     close = month_close(close_days)
     late = records.filter(F.col("dt_month").isNotNull() & (F.col("loaded_at") >= close))
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(close.cast("timestamp"))
+    # Both times carry no zone, so no clock change falls between them.
+    waited = F.col("loaded_at") - close
     amount = F.when(F.col("service") == "messages", F.lit(1)).otherwise(F.coalesce("minutes", "mb"))
     return late.groupBy("service", "dt_month").agg(
         F.count(F.lit(1)).alias("late_records"),
         F.sum(amount).alias("_quantity"),
-        F.max(F.floor(micros / F.lit(86_400_000_000))).alias("_delay"),
+        F.max(F.extract(F.lit("DAY"), waited)).alias("_delay"),
     )
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tariffscope.operators import generate
-from tariffscope.plans import generation
+from tariffscope.plans import generation, loading
 from tariffscope.sources.catalog import create_billing_tables, load_tariff_catalog
 from tariffscope.sources.tables import load_tables
 from tests.conftest import data_dir
@@ -48,7 +48,7 @@ def _band(age):
 
 def test_messages_pairs_days_and_age_bands(spark):
     users = _users(spark)
-    messages = generate.generate_messages(users, AS_OF, 7)
+    messages = generate.generate_messages(users, AS_OF, 7, max_users=None, max_rows=None)
     rows = messages.collect()
     assert len({(r.user_id, r.message_date) for r in rows}) == len(rows)
     assert all(AS_OF - dt.timedelta(10) <= r.message_date <= AS_OF - dt.timedelta(1) for r in rows)
@@ -61,7 +61,7 @@ def test_messages_pairs_days_and_age_bands(spark):
 
 
 def test_data_sessions_ten_a_day_with_the_mix(spark):
-    rows = generate.generate_data_sessions(_users(spark), AS_OF, 3).collect()
+    rows = generate.generate_data_sessions(_users(spark), AS_OF, 3, max_users=None).collect()
     per_user = Counter(r.user_id for r in rows)
     assert set(per_user.values()) == {10}
     assert abs(len(per_user) - 1600) <= 4 * math.sqrt(2000 * 0.8 * 0.2)
@@ -72,17 +72,18 @@ def test_data_sessions_ten_a_day_with_the_mix(spark):
     assert abs(heavy - 0.135 * n) <= 4 * math.sqrt(n * 0.135 * 0.865)
 
 
-def test_generated_usage_is_numbered_and_grows_with_the_subscribers(spark, scratch_dir):
-    counts = {}
-    for n in (1000, 2000):
-        base = os.path.join(scratch_dir, f"users{n}")
-        _users(spark).where(F.col("user_id") <= n).write.parquet(os.path.join(base, "users.parquet"))
-        for job in (generation.generate_messages, generation.generate_data_sessions):
-            ids = sorted(r.id for r in job(spark, base, out_dir=os.path.join(base, job.__name__)).collect())
-            assert ids == list(range(1, len(ids) + 1))
-            counts[job.__name__, n] = len(ids)
-    for job in ("generate_messages", "generate_data_sessions"):
-        assert 1.8 < counts[job, 2000] / counts[job, 1000] < 2.2
+def test_generated_usage_is_numbered_and_limited(spark, scratch_dir):
+    _users(spark).write.parquet(os.path.join(scratch_dir, "users.parquet"))
+    messages = generation.generate_messages(spark, scratch_dir, out_dir=os.path.join(scratch_dir, "m"))
+    sessions = generation.generate_data_sessions(spark, scratch_dir, out_dir=os.path.join(scratch_dir, "s"))
+    for rows, n in ((messages, 1000), (sessions, 3000)):
+        assert sorted(r.id for r in rows.collect()) == list(range(1, n + 1))
+    assert messages.select("user_id").distinct().count() <= 500
+    assert sessions.select("user_id").distinct().count() == 300
+    again = generate.generate_messages(_users(spark).repartition(9), AS_OF, 42)
+    assert sorted(again.collect()) == sorted(messages.select("message_date", "user_id").collect())
+    free = generation.generate_messages(spark, scratch_dir, max_users=None, max_rows=None, out_dir=os.path.join(scratch_dir, "f"))
+    assert free.count() > 5000
 
 
 def test_surrogate_ids_are_consecutive_whatever_the_partitioning(spark):
@@ -104,21 +105,31 @@ def test_fixed_size_sample_is_exact_and_seeded(spark):
         users.select("user_id").distinct().count()
 
 
-def test_seed_demo_dataset_replaces_five_tables(spark, scratch_dir):
-    out = os.path.join(scratch_dir, "demo")
-    first = {r.table_name: r.row_count for r in generation.seed_demo_dataset(spark, out).collect()}
-    again = {r.table_name: r.row_count for r in generation.seed_demo_dataset(spark, out).collect()}
-    assert first == again
-    assert first["tariffs"] == 2 and first["users"] == 200 and first["calls"] == 3000
-    assert first["messages"] <= 1000 and first["internet"] % 10 == 0 and first["internet"] <= 3000
-
-
-def test_price_list_replaces_earlier_rows(spark, scratch_dir):
+def test_seed_demo_dataset_is_as_large_as_the_tables_and_replaces_its_own(spark, scratch_dir):
+    given = load_tables(spark, data_dir("sf0.01"))
+    n = given.users.select("user_id").distinct().count()
+    runs = []
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in generation.seed_demo_dataset(spark, data_dir("sf0.01"), out_dir=scratch_dir).collect()}
+        runs.append((counts, sorted(spark.read.parquet(os.path.join(scratch_dir, "messages.parquet")).collect())))
+    assert runs[0] == runs[1]
+    assert (counts["tariffs"], counts["users"], counts["calls"]) == (2, n, given.calls.count())
+    written = spark.read.parquet(os.path.join(scratch_dir, "users.parquet"))
+    p = [r.p for r in written.select(_band(F.col("age")).alias("p")).collect()]
+    assert abs(counts["messages"] - 10 * sum(p)) <= 5 * math.sqrt(10 * sum(x * (1 - x) for x in p))
+    assert counts["internet"] % 10 == 0 and abs(counts["internet"] / 10 - 0.8 * n) <= 5 * math.sqrt(n * 0.16)
+
+
+def test_price_list_keeps_the_plans_it_holds(spark, scratch_dir):
+    held = load_tables(spark, data_dir("sf0.001")).tariffs
+    old = held.limit(1).withColumn("tariff_name", F.lit("Black")).unionByName(held.limit(1).withColumn("tariff_name", F.lit("ONLINE")))
+    held.unionByName(old).write.parquet(os.path.join(scratch_dir, "tariffs.parquet"))
     load_tariff_catalog(spark, scratch_dir)
-    rows = load_tariff_catalog(spark, scratch_dir).collect()
-    assert [r.tariff_name for r in rows] == ["Black", "Online"]
-    black = rows[0]
-    assert str(black.rub_per_minute) == "0.50" and black.mb_per_month_included == 51200
+    rows = {r.tariff_name: r for r in load_tariff_catalog(spark, scratch_dir).collect()}
+    assert set(rows) == {r.tariff_name for r in held.collect()} | {"Black", "ONLINE", "Online"}
+    assert all(rows[r.tariff_name] == r for r in held.collect())
+    assert str(rows["Black"].rub_per_minute) == "0.50" and rows["Black"].mb_per_month_included == 51200
+    assert len(loading.load_tariff_catalog(spark, data_dir("sf0.001"), os.path.join(scratch_dir, "out")).collect()) == held.count() + 2
 
 
 def test_declaring_tables_recreates_users_and_keeps_the_rest(spark, scratch_dir):

@@ -84,3 +84,16 @@ def test_a_stopped_replacement_is_finished_by_the_next_run(spark, scratch_dir):
     spark.createDataFrame(merged, users.schema).write.parquet(staging_path(target))
     users.limit(0).write.mode("overwrite").parquet(target)
     assert ingest.upsert_subscribers(users.limit(0), target).count() == len(merged)
+
+
+def test_rows_appended_after_a_stopped_replacement_stay(spark, scratch_dir):
+    calls = load_tables(spark, data_dir("odd")).calls
+    ids = [r.id for r in calls.select("id").distinct().orderBy("id").limit(4).collect()]
+    target = os.path.join(scratch_dir, "calls")
+    first = calls.filter(F.col("id") == ids[0])
+    # A stop during the second write of a replacement: the complete copy is left beside an empty table.
+    first.write.parquet(staging_path(target))
+    first.limit(0).write.parquet(target)
+    for i in ids[1:]:
+        out = ingest.append_new_ids(calls.filter(F.col("id") == i), target, "calls")
+    assert sorted(r.id for r in out.collect()) == ids
