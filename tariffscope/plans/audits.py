@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.operators import quality
+from tariffscope.operators import numbering, quality
 from tariffscope.sources.tables import load_tables
 
 
@@ -38,3 +38,7 @@ def usage_dated_after_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unbilled_usage_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.unbilled_usage_reconciliation(load_tables(spark, base_dir))
+
+
+def missing_usage_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return numbering.missing_usage_ids(load_tables(spark, base_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tariffscope.operators.history import subscriber_periods
 from tariffscope.sources import ingest
 from tariffscope.sources.catalog import with_catalog_plans
 from tariffscope.sources.storage import job_dir, replace_table
@@ -50,3 +51,12 @@ def upsert_subscribers(spark: SparkSession, base_dir: str, out_dir: str | None =
     extract = ingest.read_feed(spark, table_path(base_dir, "users"), "users")
     target = table_path(job_dir(spark, "upsert_subscribers", base_dir, out_dir), "users")
     return ingest.upsert_subscribers(extract, target)
+
+
+def subscriber_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add an extract to the subscriber versions and write the history table that follows from all of them."""
+    extract = ingest.read_feed(spark, table_path(base_dir, "users"), "users")
+    folder = job_dir(spark, "subscriber_history", base_dir, out_dir)
+    periods = subscriber_periods(ingest.load_subscriber_versions(extract, table_path(folder, "versions")))
+    replace_table(periods, table_path(folder, "history"))
+    return spark.read.schema(periods.schema).parquet(table_path(folder, "history"))

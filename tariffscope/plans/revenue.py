@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffscope.operators import billing, revenue
+from tariffscope.operators import billing, charges, revenue
 from tariffscope.sources.storage import job_dir, replace_table, restore_table
 from tariffscope.sources.tables import load_tables
 
@@ -84,3 +84,23 @@ def approx_data_quantiles_by_tariff(spark: SparkSession, base_dir: str) -> DataF
 
 def late_usage_adjustments(spark: SparkSession, base_dir: str, close_days: int = 5) -> DataFrame:
     return revenue.late_usage_adjustments(load_tables(spark, base_dir), close_days)
+
+
+def itemised_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charges.itemised_charges(load_tables(spark, base_dir))
+
+
+def monthly_revenue_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charges.monthly_revenue_bridge(billing.bill_details(load_tables(spark, base_dir), attributes=()))
+
+
+def plan_change_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return charges.plan_change_corrections(load_tables(spark, base_dir))
+
+
+def issue_monthly_invoices(spark: SparkSession, base_dir: str, close_days: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Write the invoices table.  What arrives after a month's close changes no invoice up to that month."""
+    path = job_dir(spark, "issue_monthly_invoices", base_dir, out_dir)
+    invoices = charges.monthly_invoices(load_tables(spark, base_dir), close_days)
+    replace_table(invoices, path)
+    return spark.read.schema(invoices.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tariffscope.sources.schemas import INTERNET, SCHEMAS, USERS
 from tariffscope.sources.storage import replace_table, restore_table, table_exists
-from tariffscope.sources.tables import current_subscribers, first_deliveries
+from tariffscope.sources.tables import current_subscribers, distinct_versions, first_deliveries
 
 
 def read_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -83,6 +83,17 @@ def upsert_subscribers(extract: DataFrame, table_path: str) -> DataFrame:
     return spark.read.schema(USERS).parquet(table_path)
 
 
+def load_subscriber_versions(extract: DataFrame, table_path: str) -> DataFrame:
+    """Append the versions that the table at ``table_path`` doesn't hold yet; return the table, each version once."""
+    spark = extract.sparkSession
+    versions = distinct_versions(extract)
+    existing = read_if_exists(spark, table_path, "users")
+    if existing is not None:
+        versions = versions.join(existing.select("user_id", "updated_at"), ["user_id", "updated_at"], "left_anti")
+    versions.select(*USERS.fieldNames()).write.mode("append").parquet(table_path)
+    return distinct_versions(spark.read.schema(USERS).parquet(table_path))
+
+
 _FIRST = "SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at) = 1"
 
 INGEST_CALLS_SQL = _FIRST.format(t="calls")

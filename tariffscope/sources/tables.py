@@ -104,3 +104,8 @@ def current_subscribers(users: DataFrame, columns: tuple[str, ...] | None = None
         .agg(row.alias("_row"), newest)
         .select("user_id", *[F.col(f"_row.{c}").alias(c) for c in others], "updated_at")
     )
+
+
+def distinct_versions(extract: DataFrame) -> DataFrame:
+    """Each subscriber version (``user_id`` and ``updated_at``) once; its copies are equal."""
+    return extract.dropDuplicates(["user_id", "updated_at"])
