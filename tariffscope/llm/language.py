@@ -46,13 +46,14 @@ def learn_samples(
     a text or a letter teach nothing; without labelled rows the result is empty.
     """
     usable = labelled.where(F.col(lang).isNotNull() & has_letter(F.col(text)))
-    counts = usable.groupBy(F.col(lang).alias("lang")).count().collect()
+    # Copies count once, or a text with many of them could leave its language without a sample.
+    counts = usable.groupBy(F.col(lang).alias("lang")).agg(F.approx_count_distinct(F.xxhash64(text), 0.02).alias("texts")).collect()
     middle = F.greatest(F.lit(1), F.floor((F.length(text) - chars) / 2) + 1).cast("int")
     order = F.xxhash64(text)
     # Twice the wanted share of each language, so that enough texts fall under the bound.
     share = F.lit(0.0)
     for row in counts:
-        share = F.when(F.col(lang) == row["lang"], min(1.0, (2 * texts + 50) / row["count"])).otherwise(share)
+        share = F.when(F.col(lang) == row["lang"], min(1.0, (2 * texts + 50) / max(row["texts"], 1))).otherwise(share)
     rows = (
         usable.withColumn("__order", order)
         .where(F.col("__order") / F.lit(2.0**64) + 0.5 <= share)

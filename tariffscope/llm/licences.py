@@ -53,9 +53,10 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Proprietary": ["All rights reserved."],
 }
+RESERVED = "Proprietary"
 # Full texts, named after their licences.
 FULL_TEXTS = Path(__file__).with_name("licence_texts")
-# Telling pairs of a template, at most.
+# A template with more telling pairs than this is looked for only in texts that share enough of its pairs.
 TELLING = 40
 
 
@@ -92,9 +93,9 @@ def pairs_in_order(wording: str) -> list[str]:
 def telling_pairs(pairs: list[str], threshold: float) -> list[str]:
     """Pairs that occur once in a template, from all its parts; of each part the longest, as long pairs are rare.
 
-    There are more of them than a hit can lack, up to ``TELLING``.
+    There are more of them than a hit can lack.
     """
-    count = min(TELLING, len(pairs), int(len(pairs) * 2 * (1 - threshold)) + 1)
+    count = min(len(pairs), int(len(pairs) * 2 * (1 - threshold)) + 1)
     parts = [pairs[len(pairs) * i // count : len(pairs) * (i + 1) // count] for i in range(count)]
     single = [[p for p in part if pairs.count(p) == 1] for part in parts]
     return [max(part, key=len) for part in single if part]
@@ -108,13 +109,16 @@ def notice_runs(lines: Column, templates: dict[str, list[str]], threshold: float
     listed = lambda pairs: F.split(F.lit("|".join(pairs)), r"\|")
     known = [(name, pairs_in_order(wording)) for name, wordings in templates.items() for wording in wordings]
     telling = [telling_pairs(pairs, threshold) for _, pairs in known]
-    every = listed(sorted({p for own in telling for p in own}))
+    every = listed(sorted({p for own in telling if len(own) <= TELLING for p in own}))
+    # Common pairs without which no run can reach the threshold.
+    needed = [int(len(set(own)) * threshold / (2 - threshold)) for _, own in known]
+    fewest = min((n for n, marks in zip(needed, telling) if len(marks) > TELLING), default=2**31 - 1)
     kind = "array<struct<common:int,score:double,licence:string,start:int,end:int,line:int,last:int>>"
     none = F.expr(f"cast(array() as {kind})")
 
     def search(text: Column) -> Column:
         pairs, at_line = text["pairs"], text["at_line"]
-        places = F.filter(F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at"))), lambda p: F.array_contains(every, p["pair"]))
+        placed = F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), i.alias("at")))
 
         def runs(places: Column, name: str, own: list[str], marks: list[str]) -> Column:
             different = listed(sorted(set(own)))
@@ -134,8 +138,18 @@ def notice_runs(lines: Column, templates: dict[str, list[str]], threshold: float
 
             return F.filter(F.transform(starts, compare), lambda r: r["score"] >= threshold)
 
-        found = lambda places: F.concat(*[runs(places, name, own, marks) for (name, own), marks in zip(known, telling)])
-        return F.transform(F.array(places), found)[0].cast(kind)
+        def found(places: Column) -> Column:
+            each = []
+            for (name, own), marks, least in zip(known, telling, needed):
+                if len(marks) <= TELLING:
+                    each.append(runs(places, name, own, marks).cast(kind))
+                else:
+                    shared = F.size(F.array_intersect(pairs, listed(sorted(set(own)))))
+                    alike = F.when(F.size(pairs) >= least, shared).otherwise(0) >= least
+                    each.append(F.when(alike, runs(placed, name, own, marks).cast(kind)).otherwise(none))
+            return F.concat(*each)
+
+        return F.transform(F.array(F.filter(placed, lambda p: F.array_contains(every, p["pair"]))), found)[0]
 
     def beaten(run: Column, runs: Column) -> Column:
         rank = lambda r: F.struct(r["common"], r["score"], r["licence"], -r["start"])
@@ -147,7 +161,7 @@ def notice_runs(lines: Column, templates: dict[str, list[str]], threshold: float
     ))[0]
     at_line = F.flatten(F.transform(lines, lambda w, i: F.array_repeat(i + 1, F.size(w))))
     runs = F.transform(F.array(pairs), lambda p: F.when(
-        F.arrays_overlap(p, every), F.transform(F.array(F.struct(p.alias("pairs"), at_line.alias("at_line"))), search)[0]
+        F.arrays_overlap(p, every) | (F.size(p) >= fewest), F.transform(F.array(F.struct(p.alias("pairs"), at_line.alias("at_line"))), search)[0]
     ).otherwise(none))
     return F.transform(runs, lambda all_: F.filter(all_, lambda r: ~beaten(r, all_)))[0]
 
@@ -174,7 +188,8 @@ def find_licences(
     """Add ``notices``: ``array<struct<line, licence, score>>``, the hits of a text in order.
 
     Lines count from 1.  The text as a whole, where it has several lines, is line 0.  A notice
-    over several lines, or within a longer one, has the line where it starts.  A null or empty
+    over several lines, or within a longer one, has the line where it starts.  Reserved rights are
+    no notice beside a licence, whose copyright line often says the same.  A null or empty
     text has no notices.  A column of ``docs`` named ``notices`` is replaced.
     """
     wordings = templates or {name: TEMPLATES.get(name, []) + full_texts().get(name, []) for name in TEMPLATES | full_texts()}
@@ -202,6 +217,11 @@ def find_licences(
             more = F.transform(F.filter(both["runs"], lambda r: ~told(r)), lambda r: F.struct(r["line"].alias("line"), r["licence"].alias("licence"), r["score"].alias("score")))
             return F.when(F.size(more) > 0, F.array_sort(F.concat(both["single"], more))).otherwise(both["single"])
 
-        return F.transform(F.array(F.struct(single.alias("single"), runs.alias("runs"))), merged)[0]
+        def licensed(found: Column) -> Column:
+            other = lambda n: n["licence"] != RESERVED
+            return F.when(F.exists(found, other), F.filter(found, other)).otherwise(found)
+
+        found = F.transform(F.array(F.struct(single.alias("single"), runs.alias("runs"))), merged)
+        return F.transform(found, licensed)[0]
 
     return docs.withColumn("notices", F.transform(F.array(lines), notices)[0])

@@ -16,7 +16,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCKED = "verdict=block"
+from tariffscope.llm.scratch import Scratch
+
 # Labelled URLs that hold a rule's tokens and are blocked: at least this many, however many are labelled.
 MIN_ROWS = 10
 MIN_CONFIDENCE = 0.9
@@ -59,19 +60,41 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[tuple[str, str, str
 
 
 def mine_rules(labelled: DataFrame, url: str = "url", blocked: str = "blocked") -> DataFrame:
-    """Token combinations that mark blocked URLs: ``tokens``, ``confidence``, ``support``.
+    """Token combinations that mark blocked URLs: ``tokens``, ``confidence``, ``support`` (blocked URLs).
+
+    A token that is a rule by itself is found by counting and takes no part in combinations, which it would
+    only lengthen.  Of tokens that stand in exactly the same URLs the first by name takes part.  So a long
+    path that blocked URLs share doesn't multiply the combinations.  These are mined among the blocked
+    URLs and then counted among the others.
 
     Rows without a URL or a label teach nothing.  Without labelled rows there are no rules.
     """
-    items = F.when(F.col(blocked), F.concat(url_tokens(F.col(url)), F.array(F.lit(BLOCKED)))).otherwise(url_tokens(F.col(url)))
-    baskets = labelled.where(F.col(url).isNotNull() & F.col(blocked).isNotNull()).select(items.alias("items")).persist()
-    rows = baskets.count()
+    known = labelled.where(F.col(url).isNotNull() & F.col(blocked).isNotNull())
+    rows = Scratch(labelled.sparkSession, "url-rules").keep(
+        known.select(url_tokens(F.col(url)).alias("tokens"), F.col(blocked).alias("blocked"), F.monotonically_increasing_id().alias("row")), "labelled"
+    )
+    enough = (F.col("support") >= MIN_ROWS) & (F.col("confidence") >= MIN_CONFIDENCE)
+    counts = rows.select(F.explode("tokens").alias("token"), "blocked", "row").groupBy("token").agg(
+        F.count_if("blocked").alias("support"), F.count("*").alias("all"), F.bit_xor(F.xxhash64("row")).alias("where")
+    ).withColumn("confidence", F.col("support") / F.col("all"))
+    single = counts.where(enough).select(F.array("token").alias("tokens"), "confidence", "support")
+    weak = counts.where((F.col("support") >= MIN_ROWS) & ~enough).groupBy("where", "all").agg(F.min("token").alias("token")).select("token")
+    baskets = (
+        rows.where("blocked").select("row", F.explode("tokens").alias("token")).join(weak, "token")
+        .groupBy("row").agg(F.collect_list("token").alias("items"))
+    )
     # Half a row less, so that rounding doesn't ask for one more.
-    support = min(1.0, (MIN_ROWS - 0.5) / max(rows, 1))
-    mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets).associationRules
-    return mined.where((F.col("consequent")[0] == BLOCKED) & (F.round(F.col("support") * rows) >= MIN_ROWS)).select(
-        F.array_sort("antecedent").alias("tokens"), "confidence", "support"
+    support = min(1.0, (MIN_ROWS - 0.5) / max(baskets.count(), 1))
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
+    together = frequent.where((F.size("items") > 1) & (F.col("freq") >= MIN_ROWS)).select(F.array_sort("items").alias("tokens"), "freq")
+    allowed = rows.where("NOT blocked").select("tokens", F.explode("tokens").alias("token")).withColumnRenamed("tokens", "held")
+    spared = (
+        allowed.join(rule_index(together.select("tokens")), "token").where(F.size(F.array_except("tokens", "held")) == 0)
+        .groupBy("tokens").agg(F.count("*").alias("spared"))
     )
+    share = F.col("freq") / (F.col("freq") + F.coalesce("spared", F.lit(0)))
+    combined = together.join(spared, "tokens", "left").select("tokens", share.alias("confidence"), F.col("freq").alias("support"))
+    return single.unionByName(combined.where(enough))
 
 
 def without_longer(rules: DataFrame) -> DataFrame:
