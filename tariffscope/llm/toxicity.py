@@ -195,22 +195,30 @@ def train(texts: list[str], labels: np.ndarray, share: float, seed: int = 0) ->
     return ToxicityModel((vectors @ (softmax[1] - softmax[0])).astype(np.float32), float(bias[1] - bias[0]), share)
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Train on a sample of ``labelled``, whose ``label`` is 0 or 1 (other rows are passed over).
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic"
+) -> ToxicityModel:
+    """Train on a sample of ``docs``, labelled 0 or 1 in ``labels`` by ``key`` (other labels are passed over).
 
     The sample has about ``SAMPLE_CHARACTERS`` characters of each label, taken by the hash of the text.
     Copies count once, so a text that fills much of the table can't crowd out the others.
     """
-    known = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(text).alias("hash")
-    ).where(F.length("text").between(1, LONGEST))
-    distinct = known.select("label", "hash", F.length("text").alias("size")).distinct()
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    usable = docs.where(F.length(text).between(1, LONGEST)).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"), F.length(text).alias("size")
+    )
+    distinct = usable.drop("text").join(marks, "key").select("label", "hash", "size").distinct()
     sizes = distinct.groupBy("label").agg(F.sum("size").alias("size"), F.count("*").alias("texts")).collect()
+    place = F.col("hash") / F.lit(2.0**64) + 0.5
+    shares = {row.label: min(1.0, SAMPLE_CHARACTERS / row.size) for row in sizes}
     chosen = F.lit(False)
-    for of, size, _ in sizes:
-        place = F.col("hash") / F.lit(2.0**64) + 0.5
-        chosen = chosen | ((F.col("label") == of) & (place <= min(1.0, SAMPLE_CHARACTERS / size)))
-    sample = known.where(chosen).dropDuplicates(["label", "hash"]).orderBy("hash", "label").toPandas()
+    for of, share in shares.items():
+        chosen = chosen | ((F.col("label") == of) & (place <= share))
+    # Texts that no label chooses are left out before the join, so that few are shuffled.
+    sample = (
+        usable.where(place <= max(shares.values(), default=0.0)).join(marks, "key").where(chosen)
+        .dropDuplicates(["label", "hash"]).orderBy("hash", "label").select("text", "label").toPandas()
+    )
     toxic = sum(row.texts for row in sizes if row.label) / max(1, sum(row.texts for row in sizes))
     return train(list(sample["text"]), sample["label"].to_numpy(int), toxic)
 
