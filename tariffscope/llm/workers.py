@@ -14,6 +14,9 @@ from functools import wraps
 from typing import Any
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = 8 * 2**20
 
 
 def free_unused() -> None:
@@ -36,3 +39,15 @@ def leaves_no_memory(function: Callable[..., Iterator[Any]]) -> Callable[..., It
             free_unused()
 
     return run
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session send at most ``BATCH_BYTES`` of rows to a Python worker at a time.
+
+    Ten thousand whole texts, Spark's usual batch, are held several times over on both sides.  A lower limit
+    set by the user stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    size = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if size(spark.conf.get(name)) > BATCH_BYTES:
+        spark.conf.set(name, str(BATCH_BYTES))
