@@ -19,6 +19,7 @@ from tariffscope.llm.near_copies import near_copies
 from tariffscope.llm.personal_data import learn_proposals, propose_spans, redacted, select_spans
 from tariffscope.llm.pieces import encode_pieces
 from tariffscope.llm.scratch import Scratch
+from tariffscope.llm.workers import small_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -26,6 +27,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
     Documents without a letter, and those that fit two languages equally well, are dropped.
     """
+    small_batches(spark)
     names = ("__lang", "__margin", "__clear")
     found = identify_language(docs, learn_samples(docs), out=names).where("__clear")
     return found.withColumn("lang", F.coalesce("lang", "__lang")).select(*docs.columns)
@@ -37,6 +39,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     Rows are told apart by id and text together, so documents that share an id or have none
     are compared like all others.  Of rows that agree in both one stays.
     """
+    small_batches(spark)
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "text"))
     groups = near_copies(keyed, key="__key").select(F.col("__key"), "component").distinct()
     ids = keyed.select("__key", "doc_id").distinct()
@@ -94,6 +97,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
     Sorting by ``place`` gives the order of ``docs``, in which a training run reads them.
     """
+    small_batches(spark)
     coded = encode_pieces(docs.withColumn("place", row_order(docs)), tokenizer_model(spark))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("place", "doc_id", "source", "lang", F.size("ids").alias("n_tokens"), "ids", exact.alias("exact"))
