@@ -7,9 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffscope.operators import churn, forecast, segments, sketches, subscribers, trends, usage
+from tariffscope.operators import (
+    billing,
+    churn,
+    contacts,
+    forecast,
+    people,
+    segments,
+    shifts,
+    sketches,
+    subscribers,
+    trends,
+    usage,
+)
+from tariffscope.sources.scratch import Scratch
 from tariffscope.sources.storage import job_dir, write_table
-from tariffscope.sources.tables import load_tables, table_path
+from tariffscope.sources.tables import load_contacts, load_tables, table_path
 
 
 def cohort_retention(spark: SparkSession, base_dir: str, to_month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
@@ -101,3 +114,49 @@ def churn_propensity_model(spark: SparkSession, base_dir: str, as_of: dt.date =
     examples = churn.churn_examples(tables.users, months, first_origin, as_of, horizon)
     examples = write_table(examples, table_path(folder, "examples"))
     return churn.churn_scores(examples, churn.snapshots(tables.users, months, as_of, as_of, horizon))
+
+
+def active_subscribers_any_period(spark: SparkSession, base_dir: str, from_day: dt.date = dt.date(2024, 1, 1),
+                                  to_day: dt.date = dt.date(2024, 12, 31), out_dir: str | None = None) -> DataFrame:
+    """Write a sketch of each usage day's subscribers, and estimate from the sketches how many were
+    active in the week and in the 30 days up to each day.
+
+    The written ``sketches`` answer any other span too (:func:`tariffscope.operators.sketches.active_in_spans`).
+    """
+    path = table_path(job_dir(spark, "active_subscribers_any_period", base_dir, out_dir), "sketches")
+    written = write_table(sketches.daily_subscriber_sketches(load_tables(spark, base_dir)), path)
+    return sketches.active_subscribers_by_day(written, from_day, to_day)
+
+
+def bill_shock_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether a bill above the monthly fee is followed by more contacts, worse ratings or departures."""
+    bills = billing.bill_details(load_tables(spark, base_dir), attributes=("churn_date",))
+    return contacts.bill_shock_effects(bills, load_contacts(spark, base_dir))
+
+
+def paths_to_leaving(spark: SparkSession, base_dir: str, first_left: dt.date = dt.date(2024, 4, 1),
+                     last_left: dt.date = dt.date(2025, 1, 31), days: int = 90, out_dir: str | None = None) -> DataFrame:
+    """Series of contacts and exceeded allowances before a departure, and how common they are among those who stay.
+
+    The steps are written once to the job folder; the passes for each length read them there.
+    """
+    tables = load_tables(spark, base_dir)
+    folder = job_dir(spark, "paths_to_leaving", base_dir, out_dir)
+    seen = write_table(contacts.observed_people(tables.users, first_left, last_left), table_path(folder, "people"))
+    steps = contacts.life_steps(seen, billing.monthly_bills(tables), load_contacts(spark, base_dir), days)
+    steps = write_table(steps, table_path(folder, "steps"))
+    size = seen.agg(F.count_if("left").alias("leavers"), F.count_if(~F.col("left")).alias("stayers")).first()
+    return contacts.paths_to_leaving(steps, size.leavers, size.stayers)
+
+
+def local_traffic_shifts(spark: SparkSession, base_dir: str, from_day: dt.date = dt.date(2024, 1, 1),
+                         to_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Days on which a city's share of a service's traffic moved to a lasting new level."""
+    shares = shifts.daily_city_shares(load_tables(spark, base_dir), from_day, to_day)
+    return shifts.traffic_shifts(shares, from_day, to_day)
+
+
+def same_person_subscriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscriptions that probably belong to one person, by age and name."""
+    scratch = Scratch(spark, "people")
+    return scratch.finish(people.same_person_subscriptions(load_tables(spark, base_dir).users, scratch), "result")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffscope.sources.storage import job_dir
 from tariffscope.sources.tables import load_tables, table_path
-from tariffscope.streaming import jobs
+from tariffscope.streaming import care, jobs
 
 USAGE_FEEDS = ("calls", "internet", "messages")
 
@@ -46,3 +46,15 @@ def stream_overage_alerts(spark: SparkSession, base_dir: str, state_dir: str | N
                            max_files: int | None = None) -> DataFrame:
     state = job_dir(spark, "stream_overage_alerts", base_dir, state_dir)
     return jobs.stream_overage_alerts(spark, _feeds(base_dir), load_tables(spark, base_dir), state, max_files)
+
+
+def stream_support_cases(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                         gap_days: int = 7, max_files: int | None = None) -> DataFrame:
+    state = job_dir(spark, "stream_support_cases", base_dir, state_dir)
+    return care.stream_support_cases(spark, table_path(base_dir, "contacts"), state, gap_days, max_files)
+
+
+def stream_silence_alerts(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                          silence_days: int = 30, max_files: int | None = None) -> DataFrame:
+    state = job_dir(spark, "stream_silence_alerts", base_dir, state_dir)
+    return care.stream_silence_alerts(spark, _feeds(base_dir), state, silence_days, max_files)

@@ -77,6 +77,18 @@ MESSAGES = StructType(
     ]
 )
 
+# Contacts with customer service; not one of the five billing tables.
+CONTACTS = StructType(
+    [
+        StructField("contact_id", LongType()),
+        StructField("contact_date", DateType()),
+        StructField("topic", StringType()),
+        StructField("rating", IntegerType()),
+        StructField("user_id", LongType()),
+        StructField("loaded_at", TimestampNTZType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "tariffs": TARIFFS,
     "users": USERS,

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tariffscope.sources.schemas import SCHEMAS, USERS
+from tariffscope.sources.schemas import CONTACTS, SCHEMAS, USERS
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,11 @@ def load_tables(spark: SparkSession, base_dir: str) -> BillingTables:
     return BillingTables(**{name: read_table(spark, base_dir, name) for name in SCHEMAS})
 
 
+def load_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log of contacts with customer service stored under ``base_dir``."""
+    return spark.read.schema(CONTACTS).parquet(table_path(base_dir, "contacts"))
+
+
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """One row per usage id: the values of its earliest delivery.
 

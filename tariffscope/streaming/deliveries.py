@@ -31,8 +31,6 @@ from tariffscope.sources.schemas import SCHEMAS, SERVICES
 from tariffscope.sources.storage import path_exists, replace_table
 from tariffscope.sources.tables import earliest_values
 
-RECORD_COLUMNS = ["service", "id", "user_id", "usage_date", "dt_month", "minutes", "mb", "loaded_at"]
-
 
 def stream_source_path(path: str) -> str:
     """A file stream needs a folder or a glob; a single file is globbed by name."""
@@ -79,10 +77,10 @@ def usage_stream(spark: SparkSession, feeds: dict[str, str], max_files_per_trigg
 
 def earliest(batch: DataFrame) -> DataFrame:
     """One row per (service, id): the earliest delivery in the batch."""
-    values = [c for c in RECORD_COLUMNS if c not in ("service", "id", "loaded_at")]
+    values = [c for c in batch.columns if c not in ("service", "id", "loaded_at")]
     return batch.groupBy("service", "id").agg(
         *earliest_values(values, "loaded_at"), F.min("loaded_at").alias("loaded_at")
-    ).select(*RECORD_COLUMNS)
+    ).select(*batch.columns)
 
 
 def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:

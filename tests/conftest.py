@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["tariffs", "users", "calls", "internet", "messages"]
+TABLES = ["tariffs", "users", "calls", "internet", "messages", "contacts"]
 
 
 def data_dir(name: str) -> str:
@@ -46,11 +46,13 @@ def scratch_dir():
 
 
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with the five tables of ``folder`` registered as views."""
+    """DuckDB connection with the tables of ``folder`` registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
+        if not os.path.exists(path):
+            continue
         if os.path.isdir(path):
             path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
