@@ -16,18 +16,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tariffscope.plans import streams
-from tariffscope.streaming import jobs
+from tariffscope.streaming import care, jobs
 from tests.compare import assert_same
 from tests.conftest import TABLES, data_dir, duck_over
 
-FEEDS = ("calls", "internet", "messages")
+FEEDS = ("calls", "internet", "messages", "contacts")
 
 
 def split_feed(src: str, dst: str, parts: int, start_time: int) -> list[str]:
     """Write a feed's rows in loaded_at order as ``parts`` files with rising
     modification times (the order a file stream picks them up); return them."""
     table = pq.read_table(src)
-    table = table.take(pc.sort_indices(table, sort_keys=[("loaded_at", "ascending"), ("id", "ascending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[("loaded_at", "ascending"), (table.column_names[0], "ascending")]))
     step = -(-table.num_rows // parts)
     files = []
     for i in range(parts):
@@ -60,6 +60,8 @@ CASES = [
     ("stream_monthly_usage", streams.stream_monthly_usage, jobs.STREAM_MONTHLY_USAGE_SQL),
     ("stream_late_arrivals", streams.stream_late_arrivals, jobs.STREAM_LATE_ARRIVALS_SQL),
     ("stream_overage_alerts", streams.stream_overage_alerts, jobs.STREAM_OVERAGE_ALERTS_SQL),
+    ("stream_support_cases", streams.stream_support_cases, care.SUPPORT_CASES_SQL),
+    ("stream_silence_alerts", streams.stream_silence_alerts, care.SILENCE_ALERTS_SQL),
 ]
 
 
@@ -181,3 +183,24 @@ def test_crossings_of_a_hot_key_match_brute_force(spark):
     expected = brute_force_crossings(rows, {(u, m, s): (a, n) for u, m, s, a, n in prior_rows}, allowance)
     assert got == expected
     assert any(k[0] == 1 for k in got)
+
+
+def test_silence_is_reported_once_however_the_feeds_arrive(spark, scratch_dir, staged):
+    """One feed may run ahead of the others: what was reported stays, and nothing is reported twice."""
+    all_dir, pending = staged
+    live, state = os.path.join(scratch_dir, "live"), os.path.join(scratch_dir, "state")
+    for t in care.SERVICES:
+        os.makedirs(os.path.join(live, f"{t}.parquet"))
+    reported = []
+    for arrived in ({"calls": 4}, {"internet": 2, "messages": 1}, {"messages": 2}, {"internet": 2, "messages": 1}):
+        for t, files in arrived.items():
+            folder = os.path.join(live, f"{t}.parquet")
+            for f in pending[t][len(os.listdir(folder)):][:files]:
+                shutil.copy2(f, folder)
+        result = streams.stream_silence_alerts(spark, live, state, max_files=1)
+        if os.path.isdir(os.path.join(state, "alerts")):
+            rows = [tuple(r) for r in spark.read.parquet(os.path.join(state, "alerts")).drop("batch_id").collect()]
+            assert len(set(rows)) == len(rows) and set(reported) <= set(rows)
+            reported = rows
+    assert_same(result, duck_over(all_dir), care.SILENCE_ALERTS_SQL)
+    assert len(reported) > 0.9 * result.count() > 0
