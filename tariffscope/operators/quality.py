@@ -73,22 +73,16 @@ def foreign_key_violations(tables: BillingTables) -> DataFrame:
 
 
 def length_violations(users: DataFrame, limits: dict[str, int] = TEXT_LIMITS) -> DataFrame:
-    """Stored text longer than its column's limit, counted in code points."""
-    parts = []
-    for column, limit in limits.items():
-        parts.append(
-            users.filter(F.char_length(column) > limit).select(
-                "user_id",
-                "updated_at",
-                F.lit(column).alias("column_name"),
-                F.col(column).alias("value"),
-                F.char_length(column).alias("length"),
-            )
+    """Stored text longer than its column's limit, counted in code points, from one scan."""
+    values = F.array(*[
+        F.struct(
+            F.lit(column).alias("column_name"), F.col(column).alias("value"),
+            F.char_length(column).alias("length"), F.lit(limit).alias("allowed"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+        for column, limit in limits.items()
+    ])
+    too_long = F.filter(values, lambda v: v["length"] > v["allowed"])
+    return users.select("user_id", "updated_at", F.inline(too_long)).drop("allowed").distinct()
 
 
 def tariff_name_mismatches(tables: BillingTables) -> DataFrame:

@@ -149,10 +149,14 @@ def bill_vs_tariff_average(bills: DataFrame, means: DataFrame | None = None) ->
     )
 
 
-def month_average_report(monthly: DataFrame, value: str, scale_in: int, mean_name: str) -> DataFrame:
-    """Rows of a monthly per-subscriber metric with the month's mean (2 places)
-    and the deviation from it."""
-    means = group_means(monthly, value, ["dt_month"], scale_in, 2, mean_name)
+def month_means(monthly: DataFrame, value: str, scale_in: int, mean_name: str) -> DataFrame:
+    """The mean of a monthly per-subscriber metric in each month (2 places)."""
+    return group_means(monthly, value, ["dt_month"], scale_in, 2, mean_name)
+
+
+def month_average_report(monthly: DataFrame, means: DataFrame, value: str, mean_name: str) -> DataFrame:
+    """Rows of a monthly per-subscriber metric with the month's mean, from
+    :func:`month_means`, and the deviation from it."""
     out = with_group_mean(monthly, means, value, ["dt_month"], 2, mean_name, "deviation")
     return out.select(*K, value, mean_name, "deviation")
 

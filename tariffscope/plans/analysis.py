@@ -8,8 +8,11 @@ per-subscriber monthly aggregations read each usage feed once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tariffscope.functions.columns import ceil_long
 from tariffscope.operators import billing, reports, usage
+from tariffscope.sources.scratch import Scratch
 from tariffscope.sources.storage import job_dir, write_table
 from tariffscope.sources.tables import BillingTables, current_subscribers, load_tables, table_path
 
@@ -97,19 +100,34 @@ def bill_vs_tariff_average(spark: SparkSession, base_dir: str, out_dir: str | No
     return reports.bill_vs_tariff_average(written, means)
 
 
-def calls_vs_month_average(spark: SparkSession, base_dir: str) -> DataFrame:
+def _beside_month_mean(spark: SparkSession, folder: str, monthly: DataFrame, value: str, scale_in: int,
+                       mean_name: str) -> DataFrame:
+    """A monthly metric beside the mean of its month.
+
+    The months and their means are written to the job folder: months are few, and rows shuffled by
+    them would end in as many tasks.
+    """
+    written = write_table(monthly, table_path(folder, "monthly"))
+    means = write_table(reports.month_means(written, value, scale_in, mean_name), table_path(folder, "means"))
+    return reports.month_average_report(written, means, value, mean_name)
+
+
+def calls_vs_month_average(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = job_dir(spark, "calls_vs_month_average", base_dir, out_dir)
     monthly = usage.monthly_call_minutes(load_tables(spark, base_dir).calls)
-    return reports.month_average_report(monthly, "month_duration", 0, "avg_duration_by_month")
+    return _beside_month_mean(spark, folder, monthly, "month_duration", 0, "avg_duration_by_month")
 
 
-def data_vs_month_average(spark: SparkSession, base_dir: str) -> DataFrame:
+def data_vs_month_average(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = job_dir(spark, "data_vs_month_average", base_dir, out_dir)
     monthly = usage.monthly_data_mb(load_tables(spark, base_dir).internet)
-    return reports.month_average_report(monthly, "month_mb_traffic", 2, "avg_traffic_by_month")
+    return _beside_month_mean(spark, folder, monthly, "month_mb_traffic", 2, "avg_traffic_by_month")
 
 
-def messages_vs_month_average(spark: SparkSession, base_dir: str) -> DataFrame:
+def messages_vs_month_average(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = job_dir(spark, "messages_vs_month_average", base_dir, out_dir)
     monthly = usage.monthly_messages(load_tables(spark, base_dir).messages)
-    return reports.month_average_report(monthly, "month_sms", 0, "avg_sms_by_month")
+    return _beside_month_mean(spark, folder, monthly, "month_sms", 0, "avg_sms_by_month")
 
 
 def data_usage_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,13 +140,24 @@ def current_subscriber_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_subscribers(load_tables(spark, base_dir).users)
 
 
-def analysis_reports(tables: BillingTables) -> dict[str, DataFrame]:
-    """The fifteen reports of the subscriber analysis, with default
-    parameters, over one set of table DataFrames."""
-    monthly_minutes = usage.monthly_call_minutes(tables.calls)
-    monthly_mb = usage.monthly_data_mb(tables.internet)
-    monthly_sms = usage.monthly_messages(tables.messages)
-    details = billing.bill_details(tables)
+def analysis_reports(tables: BillingTables, scratch: Scratch) -> dict[str, DataFrame]:
+    """The fifteen reports of the subscriber analysis, with default parameters, over one set of tables.
+
+    Monthly totals, bills and means are written to ``scratch`` once and shared by the reports.
+    """
+    totals = scratch.keep(usage.monthly_totals(usage.usage_records(tables)), "totals")
+    minutes = usage.service_months(totals, "calls", ceil_long("minutes"), "month_duration")
+    tenths = usage.service_months(totals, "calls", ceil_long(F.col("minutes") * F.lit(10)), "month_duration")
+    mb = usage.service_months(totals, "internet", F.col("mb"), "month_mb_traffic")
+    sms = usage.service_months(totals, "messages", F.col("records"), "month_sms")
+    dated = F.when(F.col("dt_month").isNotNull(), F.col("records")).otherwise(F.lit(0))
+    subscribers = billing.priced_subscribers(tables, ("churn_date",))
+    details = scratch.keep(billing.bill_details_from_usage(usage.monthly_usage_from_totals(totals), subscribers), "bills")
+
+    def beside_mean(monthly: DataFrame, value: str, scale_in: int, mean_name: str) -> DataFrame:
+        means = scratch.keep(reports.month_means(monthly, value, scale_in, mean_name), mean_name)
+        return reports.month_average_report(monthly, means, value, mean_name)
+
     return {
         "subscriber_preview": reports.subscriber_preview(tables.users),
         "subscribers_missing_fields": reports.subscribers_missing_fields(tables.users),
@@ -136,18 +165,16 @@ def analysis_reports(tables: BillingTables) -> dict[str, DataFrame]:
         "multi_tariff_subscribers": reports.multi_tariff_subscribers(tables.users),
         "invalid_calls": reports.invalid_calls(tables.calls),
         "call_duration_range": reports.call_duration_range(tables.calls),
-        "monthly_call_tenths": usage.monthly_call_tenths(tables.calls),
-        "top_monthly_data_gb": usage.top_monthly_data_gb(tables.internet),
-        "monthly_dated_messages": usage.monthly_dated_messages(tables.messages),
+        "monthly_call_tenths": tenths,
+        "top_monthly_data_gb": usage.heaviest_months(mb),
+        "monthly_dated_messages": usage.service_months(totals, "messages", dated, "month_sms"),
         "tariff_overspend_summary": reports.tariff_overspend_summary(details),
-        "bill_vs_tariff_average": reports.bill_vs_tariff_average(details.select(*billing.BILL_COLUMNS)),
-        "calls_vs_month_average": reports.month_average_report(
-            monthly_minutes, "month_duration", 0, "avg_duration_by_month"),
-        "data_vs_month_average": reports.month_average_report(
-            monthly_mb, "month_mb_traffic", 2, "avg_traffic_by_month"),
-        "messages_vs_month_average": reports.month_average_report(
-            monthly_sms, "month_sms", 0, "avg_sms_by_month"),
-        "data_usage_trend": reports.data_usage_trend(monthly_mb),
+        "bill_vs_tariff_average": reports.bill_vs_tariff_average(
+            details, scratch.keep(reports.bill_means(details), "bill_means")),
+        "calls_vs_month_average": beside_mean(minutes, "month_duration", 0, "avg_duration_by_month"),
+        "data_vs_month_average": beside_mean(mb, "month_mb_traffic", 2, "avg_traffic_by_month"),
+        "messages_vs_month_average": beside_mean(sms, "month_sms", 0, "avg_sms_by_month"),
+        "data_usage_trend": reports.data_usage_trend(mb),
     }
 
 
@@ -156,15 +183,11 @@ def publish_analysis_reports(spark: SparkSession, base_dir: str, out_dir: str |
     replacing earlier output; return (report_name, row_count) per report.
 
     The five tables are opened once, so their file listings are fixed before
-    the first report runs and every report reads the same snapshot.  The
-    per-subscriber monthly aggregates feed several reports; each is computed
-    once per report that needs it (they are small next to the raw feeds, and
-    recomputing keeps every write independent of cached blocks).
+    the first report runs and every report reads the same snapshot.
     """
     root = job_dir(spark, "publish_analysis_reports", base_dir, out_dir)
+    scratch = Scratch(spark, "analysis")
     counts = []
-    for name, report in analysis_reports(load_tables(spark, base_dir)).items():
-        path = table_path(root, name)
-        report.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "report_name string, row_count bigint")
+    for name, report in analysis_reports(load_tables(spark, base_dir), scratch).items():
+        counts.append((name, write_table(report, table_path(root, name)).count()))
+    return scratch.finish(spark.createDataFrame(counts, "report_name string, row_count bigint"), "counts")

@@ -19,6 +19,9 @@ def test_blocks_of_the_price_list_change_nothing(spark, report):
     assert whole and sorted(map(str, whole)) == sorted(map(str, report(bills, tables.tariffs, block=3).collect()))
 
 
-def test_bills_stay_in_place_beside_their_means(spark, scratch_dir):
-    report = analysis.bill_vs_tariff_average(spark, data_dir("sf0.001"), out_dir=scratch_dir)
-    assert "hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("report", [
+    analysis.bill_vs_tariff_average, analysis.calls_vs_month_average, analysis.data_vs_month_average, analysis.messages_vs_month_average,
+])
+def test_rows_stay_in_place_beside_their_means(spark, scratch_dir, report):
+    rows = report(spark, data_dir("sf0.001"), out_dir=scratch_dir)
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
