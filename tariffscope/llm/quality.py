@@ -25,9 +25,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 WHITE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-# Labelled documents that teach what to trust: at most so many.
-SAMPLE_ROWS = 20_000
-# Every fourth of them is kept out of the counts and sets the threshold instead;
+# Every fourth trusted document is kept out of the counts and sets the threshold instead;
 # this share of those may fall under it.
 TRUSTED_LOSS = 0.002
 # Occurrences added to both sides of each ratio, so that rare buckets say little.
@@ -104,27 +102,37 @@ def bucket_counts(docs: DataFrame, trusted: Column, text: str = "text") -> DataF
 def learn_likeness(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> Likeness:
     """Fit the ratios and the threshold.
 
-    ``labels`` holds ``key`` and a boolean ``trusted``.  At most ``SAMPLE_ROWS``
-    of the trusted keys are used, in the order of their hash; the corpus side counts every
-    text.  Without a trusted text every text is kept.
+    ``labels`` holds ``key`` and a boolean ``trusted``.  All trusted documents are used, and the
+    corpus side counts every text.  Without a trusted text every text is kept.
     """
-    sample = (
+    trusted = (
         labels.where("trusted").select(F.col(key).alias("__key")).where(F.col("__key").isNotNull()).distinct()
-        .orderBy(F.xxhash64("__key"), "__key").limit(SAMPLE_ROWS)
         .withColumn("__tests", F.pmod(F.xxhash64(F.lit("tests"), "__key"), F.lit(4)) == 0)
     )
-    flagged = docs.select(key, text).join(F.broadcast(sample), F.col(key) == F.col("__key"), "left")
+    # The keys grow with the corpus, so they are dealt over the tasks; the texts need no sorting.
+    flagged = docs.select(key, text).join(trusted.hint("shuffle_hash"), F.col(key) == F.col("__key"), "left")
     counts = np.zeros((2, BUCKETS))
     for row in bucket_counts(flagged, F.coalesce(~F.col("__tests"), F.lit(False)), text).collect():
         counts[:, row["bucket"]] = row["corpus"], row["target"]
     corpus, target = counts
     expected = corpus * (target.sum() / max(corpus.sum(), 1.0))
     fitted = Likeness(np.log((target + PRIOR) / (expected + PRIOR)))
-    scores = add_quality(flagged.where("__tests"), fitted, text).where(F.col("n_words") >= WINDOW)
-    threshold = scores.agg(F.percentile("likeness", F.lit(TRUSTED_LOSS))).first()[0]
+    # Scores are joined instead of texts.
+    scores = add_quality(docs.select(key, text), fitted, text).where(F.col("n_words") >= WINDOW).select(key, "likeness")
+    tests = scores.join(trusted.where("__tests"), F.col(key) == F.col("__key")).select("likeness")
+    threshold = low_percentile(tests, "likeness", TRUSTED_LOSS)
     return Likeness(fitted.ratios, float("-inf") if threshold is None else threshold)
 
 
+def low_percentile(rows: DataFrame, column: str, share: float) -> float | None:
+    """Exact percentile of ``column`` for a small ``share``, from the least values alone; None without rows."""
+    rows = rows.select(column).persist()
+    place = share * max(rows.count() - 1, 0)
+    least = [r[0] for r in rows.orderBy(column).offset(int(place)).limit(2).collect()]
+    rows.unpersist()
+    return least[0] + (place - int(place)) * (least[-1] - least[0]) if least else None
+
+
 def add_quality(docs: DataFrame, model: Likeness, text: str = "text") -> DataFrame:
     """Add the fixed measures, ``likeness`` and ``alike`` (the threshold is reached).
 

@@ -93,6 +93,21 @@ def test_personal_data_that_the_rules_miss_is_learned(spark):
     assert {r.text: [r.text[s.start : s.end] for s in r.spans] for r in chosen.collect()} == wanted
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "good").otherwise("bad").alias("text"))
+    labels = docs.select("doc_id", (F.col("text") == "good").alias("trusted"))
+    counted = docs.where("text = 'good' AND pmod(xxhash64('tests', doc_id), 4) <> 0").count()
+    ratios = quality.learn_likeness(docs, labels).ratios
+    assert ratios.min() == pytest.approx(np.log(quality.PRIOR / (counted / 2 + quality.PRIOR)))
+
+
+def test_low_percentile_equals_the_exact_one(spark):
+    values = np.random.default_rng(6).normal(size=3000)
+    table = spark.createDataFrame([(float(v),) for v in values], "value double")
+    assert quality.low_percentile(table, "value", 0.002) == pytest.approx(np.percentile(values, 0.2))
+    assert quality.low_percentile(table.limit(0), "value", 0.002) is None
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(3)
     for _ in range(300):
