@@ -5,7 +5,7 @@ its weight at the start and at the end of training, straight in between.  The
 integral of the ramp is the share of the target that is due by a given time.
 A document's place in its source's running total of words is turned into a
 training position by inverting that integral; sorting by position gives the
-order in which a training run reads the documents.
+order in which a training run reads the documents, and each document's places in it.
 
 A source whose target is larger than its size is read again from the start, so
 a document can be due several times.
@@ -73,16 +73,17 @@ def due_at(share: Column, start: Column, end: Column) -> Column:
 def curriculum(
     docs: DataFrame, order_key: str, ties: list[str], source: str = "source", size: str = "size"
 ) -> DataFrame:
-    """Add ``source_size``, ``target``, ``copies`` and ``positions`` to ``docs``.
+    """Add ``source_size``, ``target``, ``copies``, ``positions`` and ``places`` to ``docs``.
 
     ``order_key`` is a hash (bigint) that fixes the order within a source,
     ``ties`` are columns that settle equal hashes.  ``positions`` lists when the document is due,
     one entry for each of its ``copies``; it is empty for a document that the
-    mix leaves out.  A copy belongs to the mix if its middle lies before the
+    mix leaves out.  ``places`` numbers the same copies from 0 in the order in which training reads
+    all sources.  A copy belongs to the mix if its middle lies before the
     target, so a source misses its target by half a document at most.  Columns of
     ``docs`` that have one of the new names are replaced.
     """
-    docs = docs.drop("source_size", "weight", "target", "copies", "positions")
+    docs = docs.drop("source_size", "weight", "target", "copies", "positions", "places")
     targets = source_targets(docs, source, size).withColumnRenamed(source, "__source")
     placed = running_total(docs, [source], order_key, ties, size, "__before")
     joined = placed.join(targets, F.col(source).eqNullSafe(F.col("__source")))
@@ -92,20 +93,38 @@ def curriculum(
     )
     start = F.element_at(F.create_map(*[F.lit(x) for w, r in RAMPS.items() for x in (w, r[0])]), F.col("weight"))
     end = F.element_at(F.create_map(*[F.lit(x) for w, r in RAMPS.items() for x in (w, r[1])]), F.col("weight"))
-    return (
-        joined.withColumns({"__start": start, "__end": end})
-        .withColumn(
-            "positions",
-            F.transform(
-                F.filter(middles, lambda m: m < F.col("target")),
-                lambda m: due_at(m / F.col("target"), F.col("__start"), F.col("__end")),
-            ),
-        )
-        .withColumn("copies", F.size("positions"))
-        .select(*docs.columns, "source_size", "target", "copies", "positions")
+    due = joined.withColumns({"__start": start, "__end": end}).withColumn(
+        "positions",
+        F.transform(
+            F.filter(middles, lambda m: m < F.col("target")),
+            lambda m: due_at(m / F.col("target"), F.col("__start"), F.col("__end")),
+        ),
     )
+    due = due.withColumn("copies", F.size("positions")).select(*docs.columns, "source_size", "target", "copies", "positions")
+    return with_places(due, order_key, [source, *ties])
+
+
+def with_places(due: DataFrame, order_key: str, ties: list[str]) -> DataFrame:
+    """Add ``places``: the number of each of a document's copies when all copies are sorted by position.
+
+    ``order_key`` and then ``ties`` settle equal positions.  Rows that are equal in all columns share out their places.
+    """
+    same = due.groupBy(*due.columns).agg(F.count("*").alias("__rows"))
+    copies = same.select(
+        F.struct(*due.columns).alias("__row"), order_key, *ties, "__rows", F.posexplode_outer("positions").alias("__copy", "__position")
+    )
+    # Positions spread over [0, 1], as the sort key must over the range of a bigint.  Documents left out count nothing.
+    spread = F.coalesce(((F.col("__position") - 0.5) * 2.0**64).cast("bigint"), order_key)
+    read = F.when(F.col("__position").isNotNull(), F.col("__rows")).otherwise(0)
+    numbered = running_total(
+        copies.withColumns({"__spread": spread, "__read": read}), [], "__spread", ["__position", order_key, *ties, "__copy"], "__read", "__place"
+    )
+    places = F.array_sort(F.collect_list(F.when(F.col("__position").isNotNull(), F.struct("__copy", "__place"))))
+    whole = numbered.groupBy("__row", "__rows").agg(places.alias("__places"))
+    nth = whole.withColumn("__nth", F.explode(F.sequence(F.lit(0), F.col("__rows").cast("int") - 1)))
+    return nth.select("__row.*", F.transform("__places", lambda p: p["__place"] + F.col("__nth")).alias("places"))
 
 
 def in_training_order(docs: DataFrame) -> DataFrame:
-    """One row for each position of a document, range-sorted by ``position``."""
-    return docs.withColumn("position", F.explode("positions")).drop("positions").orderBy("position")
+    """One row for each copy of a document, range-sorted by its ``place`` in training."""
+    return docs.withColumn("place", F.explode("places")).drop("positions", "places").orderBy("place")

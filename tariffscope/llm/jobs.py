@@ -77,7 +77,10 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document, and when."""
+    """How many words the training mix takes from each document, and when.
+
+    Documents come in the order in which training first reads them; those it leaves out are last.
+    """
     docs = read_table(spark, base_dir, "documents")
     sized = Scratch(spark, "mix").keep(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key")),
@@ -85,8 +88,8 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     mix = curriculum(sized, "key", ["doc_id", "size"])
     return mix.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions"
-    )
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "positions", "places"
+    ).orderBy(F.get("places", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

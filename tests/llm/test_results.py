@@ -176,6 +176,21 @@ def test_mix_meets_its_targets(spark):
         assert all(0 <= p <= 1 for r in own for p in r.positions)
 
 
+def test_copies_are_numbered_in_the_order_of_training(spark):
+    # Two rows are equal in every column, and one source is read three times.
+    rows = [(i, s, 1 + i % 7) for i, s in enumerate(["a"] * 150 + ["b"] * 20 + [None] * 40)] + [(0, "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint").withColumn("order", F.xxhash64("doc_id"))
+    mix = curriculum(docs, "order", ["doc_id"]).collect()
+    assert len(mix) == len(rows) and all(len(r.places) == len(r.positions) == r.copies for r in mix)
+    read = sorted((place, position) for r in mix for place, position in zip(r.places, r.positions))
+    assert [place for place, _ in read] == list(range(len(read))) and read == sorted(read, key=lambda p: p[1])
+
+
+def test_documents_come_in_the_order_of_training(spark):
+    first = [r.places[0] for r in jobs.document_mix(spark, data_dir("sf0.001")).collect() if r.places]
+    assert first and first == sorted(first)
+
+
 def test_notices_are_found_among_other_lines(spark):
     text = "Some prose here.\nreleased under the  MIT license\nMore prose that is under no license at all."
     found = licences.find_licences(spark.createDataFrame([(text,)], "text string")).first().notices
