@@ -6,7 +6,7 @@ may overlap: digit groups, words around an ``@``, and long keys.  Boosted trees
 score each proposal by its format and by the text around it, and proposals over
 the threshold of their kind are added.  Keys that name themselves are always added.
 
-The trees learn forms that the exact rules miss.  Confirmed numbers and keys are written in
+The trees learn forms that the exact rules miss, next to every proposal of the corpus.  Confirmed numbers and keys are written in
 other ways, and numbers, addresses and keys of known forms are made up, all between words of the
 corpus; dates, versions, coordinates, code names and the like are the counterexamples.  The corpus's own
 unconfirmed proposals are neither, for some are personal data.  Every fourth form is left out of the trees and sets the
@@ -50,9 +50,12 @@ KEY_FORMAT = r"^(AKIA|ASIA|ghp_|sk-)"
 KEY_WORD = r"(?i)(password|passwd|secret|token|api_?key)\W{1,4}$"
 PHONE_WORD = r"(?i)(phone|tel|telefon|teléfono|téléphone|call|fax|mobile|mobil|móvil|handy)\W{1,3}$"
 CONTEXT = 16
-# Places in the corpus where examples are put, and examples of each form at each place.
-PLACES = 100
+# Every proposal of the corpus is a place for examples.  Few places take every form so many times each;
+# where there are more than ``FULL_PLACES``, they share the forms out, at least one example each.
 REPEATS = 3
+FULL_PLACES = 100
+# Examples that the trees read in one task.
+TASK_EXAMPLES = 100_000
 TREES = 12
 DEPTH = 5
 # Least share of personal data among the held-out examples that a threshold accepts.
@@ -204,7 +207,8 @@ def written(form: str, numbers: Column) -> Column:
 def made_examples(places: DataFrame) -> DataFrame:
     """Examples that no exact rule finds: ``kind``, ``features``, ``label`` (1 for personal data) and ``test`` (of a form that is held out).
 
-    ``places`` has proposals of the corpus.  Confirmed phone numbers and keys lend their own digits and letters.
+    ``places`` has distinct proposals of the corpus, and each gets an example.  Confirmed phone numbers and keys lend
+    their own digits and letters.
     """
     drawn = F.sha2(F.concat_ws(" ", "value", "before", "after", "nth"), 256)
     own = F.when(F.col("known") & (F.col("kind") == "phone") & (F.col("nth") == 0), F.reverse(F.translate(digits(F.col("value")), "0", "7"))).otherwise("")
@@ -228,9 +232,15 @@ def made_examples(places: DataFrame) -> DataFrame:
     made += [example("secret", 1.0, "", key) for key in keys]
     # Forms of a kind stand together, so every fourth leaves none without.
     made = [e.withField("test", F.lit(i % 4 == 3)) for i, e in enumerate(made)]
+    choices = REPEATS * len(made)
+    each = min(choices, -(-choices * FULL_PLACES // max(places.count(), 1)))
+    first = F.xxhash64("value", "before", "after", "kind")
+    chosen = F.explode(F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda k: F.pmod(F.pmod(first, F.lit(choices)) + k, F.lit(choices))))
+    form = F.floor(F.col("choice") / REPEATS)
     texts = (
-        places.withColumn("nth", F.explode(F.sequence(F.lit(0), F.lit(REPEATS - 1)))).withColumn("numbers", numbers)
-        .select("before", "after", F.explode(F.array(*made)).alias("e")).select("before", "after", "e.*")
+        places.withColumn("choice", chosen).withColumn("nth", (F.col("choice") % REPEATS).cast("int")).withColumn("numbers", numbers)
+        .select("before", "after", F.explode(F.array(F.coalesce(*[F.when(form == i, e) for i, e in enumerate(made)]))).alias("e"))
+        .select("before", "after", "e.*")
         .select("wanted", "label", "test", "made", F.concat("before", "lead").alias("lead"), F.concat("before", "lead", "made", "after").alias("text"))
     )
     start = F.length("lead")
@@ -280,11 +290,15 @@ def learn_proposals(found: DataFrame, column: str = "proposals") -> ProposalMode
     Without a proposal there is nothing to judge, and nothing is learned.
     """
     seen = found.select(F.explode(column).alias("p")).select("p.*").drop("start", "end").distinct()
-    order = F.xxhash64("value", "before", "after")
-    places = seen.orderBy(order, "kind").limit(PLACES)
-    rows = made_examples(places).select("kind", "features", "label", "test").withColumn("vector", array_to_vector("features")).persist()
+    examples = made_examples(seen).persist()
+    # Tasks and their order depend on the examples alone, so that learning again gives the same trees.
+    tasks = 1 + examples.count() // TASK_EXAMPLES
+    rows = examples.repartition(tasks, "features").sortWithinPartitions("features", "kind", "label", "test")
+    rows = rows.withColumn("vector", array_to_vector("features")).persist()
     tests = F.col("test")
-    if rows.where(~tests).select("label").distinct().count() < 2:
+    two_labels = rows.where(~tests).select("label").distinct().count() == 2
+    examples.unpersist()
+    if not two_labels:
         rows.unpersist()
         return ProposalModel()
     fitted = GBTClassifier(featuresCol="vector", maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=10, stepSize=0.5, seed=1).fit(rows.where(~tests))

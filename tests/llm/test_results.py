@@ -93,6 +93,14 @@ def test_personal_data_that_the_rules_miss_is_learned(spark):
     assert {r.text: [r.text[s.start : s.end] for s in r.spans] for r in chosen.collect()} == wanted
 
 
+def test_every_proposal_is_a_place_for_examples(spark, monkeypatch):
+    # Numbers made up for the test.
+    texts = spark.createDataFrame([(f"Reach us at (212) 555-{n} today",) for n in range(1000, 1300)], "text string")
+    places, make = [], personal_data.made_examples
+    monkeypatch.setattr(personal_data, "made_examples", lambda found: places.append(found.count()) or make(found))
+    assert personal_data.learn_proposals(personal_data.propose_spans(texts)).trees and places == [300]
+
+
 def test_all_trusted_documents_are_counted(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "good").otherwise("bad").alias("text"))
     labels = docs.select("doc_id", (F.col("text") == "good").alias("trusted"))
