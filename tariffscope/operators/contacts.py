@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tariffscope.functions.columns import month_start
 from tariffscope.functions.text import cleaned
 from tariffscope.operators.billing import CURRENT_USERS_SQL, MONTHLY_BILLS_SQL
-from tariffscope.sources.tables import current_subscribers, earliest_values
+from tariffscope.sources.tables import current_subscribers, earliest_rows
 
 OVERAGE = "OVERAGE"  # cleaned topics are lower case, so none equals it
 STEPS = ["step1", "step2", "step3"]
@@ -24,7 +24,7 @@ STEPS = ["step1", "step2", "step3"]
 
 def first_contacts(contacts: DataFrame, *columns: str) -> DataFrame:
     """``columns`` of each contact as first delivered."""
-    return contacts.groupBy("contact_id").agg(*earliest_values(list(columns), "loaded_at"))
+    return earliest_rows(contacts.select("contact_id", *columns, "loaded_at"), ["contact_id"]).drop("loaded_at")
 
 
 def bill_shock_effects(bills: DataFrame, contacts: DataFrame) -> DataFrame:

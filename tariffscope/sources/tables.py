@@ -6,8 +6,7 @@
 * ``current_subscribers`` -- the subscriber extract with one row per
   ``user_id``: the version with the latest ``updated_at``.
 
-Both are plain aggregations keyed on a well-spread key (``id`` or
-``user_id``), so Spark combines repeats map-side before the shuffle and no
+Both are keyed on a well-spread key (``id`` or ``user_id``), so no
 single task ever sees a hot subscriber's whole history.
 """
 
@@ -16,7 +15,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -62,27 +61,20 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
     A feed should carry the same values on every delivery of an id, but a
     redelivery can arrive damaged (an amount lost in transit); the first
-    delivery is the record of the event.  Per-column ``min_by`` keeps this
-    one partial-then-final hash aggregation on ``id``.
+    delivery is the record of the event.
     """
-    value_cols = [c for c in feed.columns if c not in ("id", "loaded_at")]
-    return (
-        feed.groupBy("id")
-        .agg(*earliest_values(value_cols, "loaded_at"), F.min("loaded_at").alias("loaded_at"))
-        .select(*feed.columns)
-    )
+    return earliest_rows(feed, ["id"])
 
 
-def earliest_values(columns: list[str], order: str) -> list[Column]:
-    """``min_by`` of each column by ``order``, one aggregate per column.
+def earliest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of each ``key`` that was loaded first.
 
-    Rows that tie on the key and ``order`` are promised to be copies, so the
-    columns all come from the same delivery.  Keeping each value in its own
-    fixed-width buffer (rather than one struct) lets Spark run the fold as a
-    hash aggregation instead of sorting the whole feed on both sides of the
-    shuffle.
+    Redeliveries are few, so combining them before the shuffle would save little, while its
+    buffers carry the order beside each value.  The rows go through the shuffle as they are,
+    and are then sorted by key.  Rows that tie on the key and ``loaded_at`` are promised to be copies.
     """
-    return [F.min_by(F.col(c), F.col(order)).alias(c) for c in columns]
+    in_order = Window.partitionBy(*key).orderBy(F.col("loaded_at").asc_nulls_last())
+    return rows.withColumn("_repeated", F.lag(F.lit(True)).over(in_order)).where("_repeated IS NULL").drop("_repeated")
 
 
 def current_subscribers(users: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:

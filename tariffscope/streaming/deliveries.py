@@ -28,8 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tariffscope.functions.columns import month_start
 from tariffscope.sources.schemas import SCHEMAS, SERVICES
-from tariffscope.sources.storage import path_exists, replace_table
-from tariffscope.sources.tables import earliest_values
+from tariffscope.sources.storage import path_exists, write_table
+from tariffscope.sources.tables import earliest_rows
 
 
 def stream_source_path(path: str) -> str:
@@ -75,14 +75,6 @@ def usage_stream(spark: SparkSession, feeds: dict[str, str], max_files_per_trigg
     return out
 
 
-def earliest(batch: DataFrame) -> DataFrame:
-    """One row per (service, id): the earliest delivery in the batch."""
-    values = [c for c in batch.columns if c not in ("service", "id", "loaded_at")]
-    return batch.groupBy("service", "id").agg(
-        *earliest_values(values, "loaded_at"), F.min("loaded_at").alias("loaded_at")
-    ).select(*batch.columns)
-
-
 def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
     """Rows that batches before ``batch_id`` wrote under ``folder``."""
     if not path_exists(spark, folder):
@@ -91,10 +83,11 @@ def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFram
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Replace ``folder/batch_id=<b>`` with ``df``; return it read back."""
-    path = f"{folder.rstrip('/')}/batch_id={batch_id}"
-    replace_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Replace ``folder/batch_id=<b>`` with ``df``, which reads only earlier batches; return it read back.
+
+    After a stop the batch runs again and writes the folder anew, so it needs no copy beside it.
+    """
+    return write_table(df, f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
 def id_ranges(records: DataFrame) -> Column | None:
@@ -123,7 +116,7 @@ def new_records(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """
     spark = batch.sparkSession
     folder = os.path.join(state_dir, "records")
-    fresh = earliest(batch)
+    fresh = earliest_rows(batch, ["service", "id"])
     seen = earlier_batches(spark, folder, batch_id)
     if seen is not None:
         ranges = id_ranges(fresh)

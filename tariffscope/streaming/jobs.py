@@ -166,74 +166,49 @@ def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFram
     subscriber's messages in a month) may hold a large share of a batch, so
     the sum is taken in two levels instead of one window over the key:
 
-    1. each key's rows are cut into about sqrt(n) chunks, each a stretch of
-       arrival time, and running sums are taken within each chunk;
-    2. the chunk totals get running sums across the key's chunks (about
-       sqrt(n) rows per key);
-    3. each row's running usage is its chunk's prefix plus its own running
-       sum within the chunk.
-
-    No task ever holds more than one chunk of a key.  The key shapes (row
-    count and time span) join back to the rows on the key; adaptive
-    execution splits that join's partition when one key dominates it.
+    1. each key's usage is added up by day of arrival, and these totals get
+       running sums across the key's days;
+    2. only the records of the days on which a key can cross its allowance
+       are read again, and get running sums within their day.
+
+    No task ever holds more than one day of a key, and plan terms and earlier
+    usage join the daily totals, not the records.
     """
     keys = ["user_id", "dt_month", "service"]
-    rows = fresh.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull())
-    if alerted is not None:
-        rows = rows.join(alerted.select(*keys), keys, "left_anti")
-    rows = rows.join(allowances, ["user_id", "service"], "inner")
-    if prior is not None:
-        sums = prior.groupBy(*keys).agg(F.sum("_amount").alias("_prior"), F.sum("_n").alias("_prior_n"))
-        rows = rows.join(sums, keys, "left")
-    else:
-        rows = rows.withColumn("_prior", F.lit(None).cast("decimal(38,2)")).withColumn("_prior_n", F.lit(0))
     is_message = F.col("service") == "messages"
     amount = F.coalesce("minutes", "mb")
-    rows = rows.select(
-        *keys, "id", "loaded_at", "tariff", "allowance", "_prior", "_prior_n",
+    rows = fresh.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).select(
+        *keys, "id", "loaded_at", F.col("loaded_at").cast("date").alias("_day"),
         F.when(is_message, F.lit(1)).otherwise(F.coalesce(amount, F.lit(0))).cast("decimal(38,2)").alias("_v"),
-        (is_message | amount.isNotNull()).cast("int").alias("_nn"),
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("_ts"),
+        (is_message | amount.isNotNull()).alias("_known"),
     )
-    shape = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_ts").alias("_t0"), F.max("_ts").alias("_t1")
-    )
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("_t1") - F.col("_t0") + 1) / F.ceil(F.sqrt(F.col("_n").cast("double"))))
-    )
-    rows = rows.join(shape, keys).withColumn("_chunk", F.floor((F.col("_ts") - F.col("_t0")) / width))
-
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("loaded_at", "id").rowsBetween(
-        Window.unboundedPreceding, 0
+    days = rows.groupBy(*keys, "_day").agg(
+        F.sum("_v").alias("_s"), F.sum(F.greatest("_v", F.lit(0))).alias("_most"), F.max("_known").alias("_h")
     )
-    rows = rows.select(
-        "*",
-        F.sum("_v").over(in_chunk).alias("_s_in"),
-        F.max("_nn").over(in_chunk).alias("_h_in"),
-        F.count(F.lit(1)).over(in_chunk).alias("_c_in"),
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(
+        *keys, "_day", "_most", F.sum("_s").over(before).alias("_s_before"),
+        F.coalesce(F.max("_h").over(before), F.lit(False)).alias("_h_before"),
     )
-    chunks = rows.groupBy(*keys, "_chunk").agg(
-        F.sum("_v").alias("_s"), F.max("_nn").alias("_h"), F.count(F.lit(1)).alias("_c")
-    )
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        *keys, "_chunk",
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_s_before"),
-        F.coalesce(F.max("_h").over(before), F.lit(0)).alias("_h_before"),
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c_before"),
-    )
-    rows = rows.join(chunks, [*keys, "_chunk"])
-
-    total = F.coalesce(F.col("_prior"), F.lit(0)) + F.col("_s_before") + F.col("_s_in")
-    seen_amount = F.col("_prior").isNotNull() | ((F.col("_h_before") + F.col("_h_in")) > 0)
-    raw = F.when(seen_amount, total)
-    count = F.coalesce(F.col("_prior_n"), F.lit(0)) + F.col("_c_before") + F.col("_c_in")
-    usage = (
-        F.when(is_message, count.cast("decimal(22,2)"))
-        .when(F.col("service") == "calls", F.ceil(raw).cast("decimal(22,2)"))
-        .otherwise(raw.cast("decimal(22,2)"))
+    if alerted is not None:
+        days = days.join(alerted.select(*keys), keys, "left_anti")
+    if prior is not None:
+        used = F.when(is_message, F.sum("_n")).otherwise(F.sum("_amount")).cast("decimal(38,2)")
+        days = days.join(prior.groupBy(*keys).agg(used.alias("_prior")), keys, "left")
+    else:
+        days = days.withColumn("_prior", F.lit(None).cast("decimal(38,2)"))
+    start = F.coalesce("_prior", F.lit(0)) + F.coalesce("_s_before", F.lit(0))
+    days = days.join(allowances, ["user_id", "service"]).withColumn("_start", start)
+    # A day that starts above the allowance comes after the crossing, unless it is the key's first.
+    can_cross = (F.col("_start") <= F.col("allowance")) | F.col("_s_before").isNull()
+    days = days.where(can_cross & (F.col("_start") + F.col("_most") > F.col("allowance"))).select(
+        *keys, "_day", "tariff", "allowance", "_start", (F.col("_prior").isNotNull() | F.col("_h_before")).alias("_known_before")
     )
-    over = rows.withColumn("_usage", usage).filter(F.col("_usage") > F.col("allowance"))
+
+    in_day = Window.partitionBy(*keys, "_day").orderBy("loaded_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.when(F.col("_known_before") | F.max("_known").over(in_day), F.col("_start") + F.sum("_v").over(in_day))
+    usage = F.when(F.col("service") == "calls", F.ceil(total).cast("decimal(22,2)")).otherwise(total.cast("decimal(22,2)"))
+    over = rows.join(days, [*keys, "_day"]).withColumn("_usage", usage).filter(F.col("_usage") > F.col("allowance"))
     first = over.groupBy(*keys).agg(
         F.min(F.struct("loaded_at", "id", "_usage", "tariff", "allowance")).alias("_c")
     )
