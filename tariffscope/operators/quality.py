@@ -5,16 +5,15 @@ Each audit returns the offending rows so they can be fixed or quarantined.
 Usage ids are folded to one row each (``usage_records``) before they are
 checked, so a redelivered record is reported once.
 
-Plan shape: key checks are two partial-then-final aggregations on a
-well-spread key.  Checks against the subscriber table join on ``user_id``;
-where only a per-subscriber answer is needed, the usage is first aggregated
-per subscriber (map-side) so the join sees one row per subscriber instead of
-one per record.
+Plan shape: key checks sort each table by its well-spread key once.  Checks
+against the subscriber table join on ``user_id``; where only a per-subscriber
+answer is needed, the usage is first aggregated per subscriber (map-side) so
+the join sees one row per subscriber instead of one per record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffscope.functions.text import cleaned
@@ -29,10 +28,13 @@ def key_violations(table: DataFrame, table_name: str, key: str) -> DataFrame:
     """Key values of ``table`` that are null or occur in more than one row.
 
     ``row_count`` counts rows with the key; ``distinct_rows`` counts distinct
-    whole rows among them.  Whole rows are first grouped (so pure repeats
-    fold map-side), then grouped again by key.
+    whole rows among them.  One sort by key finds the rows that share theirs with a
+    neighbour, and only these are grouped.  Rows without a key need no search.
     """
-    per_row = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+    by_key = Window.partitionBy(key).orderBy(key)
+    shared = F.coalesce(F.lag(F.lit(True)).over(by_key), F.lead(F.lit(True)).over(by_key))
+    repeated = table.where(F.col(key).isNotNull()).withColumn("_shared", shared).where("_shared").drop("_shared")
+    per_row = repeated.union(table.where(F.col(key).isNull())).groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tariffscope.operators import billing
+from tariffscope.operators import billing, quality
 from tariffscope.plans import analysis, basics, insights
 from tariffscope.plans import revenue as revenue_jobs
 from tariffscope.sources.schemas import SCHEMAS
@@ -114,3 +114,11 @@ def test_fixed_width_subscriber_fold_is_a_hash_aggregation(spark):
     users = load_tables(spark, data_dir("sf0.01")).users
     plan = _plan(current_subscribers(users, ("age", "reg_date", "churn_date")))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_key_audit_shuffles_whole_rows_once(spark):
+    rows = [(None, 1), (None, 1), (None, 2), (5, 1), (6, 1), (6, 1), (7, 1), (7, 2), (7, 2)]
+    found = quality.key_violations(spark.createDataFrame(rows, "id bigint, amount int"), "calls", "id")
+    assert {tuple(r)[1:] for r in found.collect()} == {(None, 3, 2), ("6", 2, 1), ("7", 3, 2)}
+    first_step = found._jdf.queryExecution().optimizedPlan().toString().splitlines()[-3:]
+    assert not any("Aggregate" in line for line in first_step)
