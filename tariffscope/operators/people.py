@@ -34,21 +34,23 @@ def similar_identities(nodes: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between ``node`` ids that join all matching ``nodes``, directly or through others."""
     side = lambda name, other: F.struct(F.lit(name).alias("side"), F.col(other).alias("other"), F.col(name).alias("name"))
     names = nodes.select("node", "age", F.inline(F.array(side("first_name", "last_name"), side("last_name", "first_name"))))
-    rests = names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name")))).withColumn(
-        "rest", F.expr("concat(substring(name, 1, at - 1), substring(name, at + 1))")
+    # Whole names stand at place 0, beside the names that lack a character at one of their places.
+    rests = names.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("name")))).withColumn(
+        "rest", F.expr("if(at = 0, name, concat(substring(name, 1, at - 1), substring(name, at + 1)))")
     )
+    of_age = lambda key, years: Window.partitionBy(*key).orderBy("age").rangeBetween(years, years)
+    # One character missing: the whole names that equal a rest, one node for each age.
+    place = ["side", "other", "rest"]
+    whole = F.when(F.col("at") == 0, F.col("node"))
+    missing = rests.select("*", F.array(*[F.min(whole).over(of_age(place, years)) for years in (-1, 0, 1)]).alias("missing"))
     # One character replaced, or equal names: all names at a meeting point match, given their ages.
-    point = ["side", "other", "at", "rest"]
-    ages = rests.groupBy(*point, "age").agg(F.min("node").alias("b"))
-    by_age = Window.partitionBy(*point).orderBy("age")
-    year_before = F.when(F.col("age") - F.lag("age").over(by_age) == 1, F.lag("b").over(by_age))
-    neighbours = ages.select(year_before.alias("a"), "b").where("a IS NOT NULL")
-    replaced = rests.join(ages, [*point, "age"]).select(F.col("node").alias("a"), "b")
-    # One character missing.
-    near_age = F.explode(F.array(F.col("age") - 1, F.col("age"), F.col("age") + 1))
-    whole = names.select(F.col("node").alias("b"), "side", "other", F.col("name").alias("rest"), near_age.alias("age"))
-    missing = rests.join(whole, ["side", "other", "rest", "age"]).select(F.col("node").alias("a"), "b")
-    return replaced.union(neighbours).union(missing).where("a <> b").distinct()
+    point = [*place, "at"]
+    least = missing.select(
+        "node", "missing", F.min("node").over(of_age(point, 0)).alias("least"), F.min("node").over(of_age(point, -1)).alias("year_before")
+    )
+    neighbour = F.when(F.col("node") == F.col("least"), F.col("year_before"))
+    links = least.select(F.col("node").alias("a"), F.explode(F.concat("missing", F.array("least", neighbour))).alias("b"))
+    return links.where("a <> b").distinct()
 
 
 def same_person_subscriptions(users: DataFrame, scratch: Scratch) -> DataFrame:

@@ -111,3 +111,10 @@ def test_active_subscribers_of_any_span(spark, scratch_dir):
     asked = spark.createDataFrame(spans, "first_day date, last_day date")
     for r in sketches.active_in_spans(spark.read.parquet(f"{scratch_dir}/sketches.parquet"), asked).collect():
         assert close(r.active_est, exact(r.first_day, r.last_day))
+
+
+def test_similar_names_are_found_without_a_join(spark):
+    nodes = spark.createDataFrame([(1, 30, "anna", "berg"), (2, 31, "ana", "berg")], "node bigint, age int, first_name string, last_name string")
+    links = people.similar_identities(nodes)
+    assert "Join" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {frozenset(r) for r in links.collect()} == {frozenset({1, 2})}
