@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tariffscope.plans import streams
+from tariffscope.sources.tables import earliest_rows
 from tariffscope.streaming import care, jobs
 from tests.compare import assert_same
 from tests.conftest import TABLES, data_dir, duck_over
@@ -204,3 +205,11 @@ def test_silence_is_reported_once_however_the_feeds_arrive(spark, scratch_dir, s
             reported = rows
     assert_same(result, duck_over(all_dir), care.SILENCE_ALERTS_SQL)
     assert len(reported) > 0.9 * result.count() > 0
+
+
+def test_first_deliveries_pass_the_shuffle_once_and_uncombined(spark):
+    rows = [(1, 7, 2), (1, 8, 1), (2, 9, 5), (2, 9, 5)]
+    first = earliest_rows(spark.createDataFrame(rows, "id bigint, user_id bigint, loaded_at int"), ["id"])
+    plan = first._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert sorted(map(tuple, first.collect())) == [(1, 8, 1), (2, 9, 5)]
