@@ -2,11 +2,11 @@
 
 ``itemised_charges`` rates every record: the charge of a service depends on the
 running total of its month, so records are summed in the order of usage date and
-id.  A gateway subscriber can hold a large share of all records, so a month is cut
-into stretches (a day's ids in ranges of fixed width) that are summed by themselves;
-only the stretches' totals are summed across the month.  Plan terms join these
-totals, not the records, and stretches that end below the allowance are dropped before
-the records are read again.
+id.  A gateway subscriber can hold a large share of all records, so a month with many
+records is cut into stretches (a day's ids in ranges of fixed width) that are summed by
+themselves; only the stretches' totals are summed across the month.  All other months are
+summed whole.  Either way a record is shuffled twice: to tell its first delivery, and to
+meet the records before it and its subscriber's plan.
 """
 
 from __future__ import annotations
@@ -27,14 +27,14 @@ from tariffscope.operators.usage import (
     K,
     first_rows_sql,
     monthly_usage,
+    usage_deliveries,
     usage_metric_columns,
     usage_records,
 )
 from tariffscope.sources.tables import BillingTables
 
-# Width of a stretch's range of ids, in bits: no task sums more records of one subscriber.
+# Width of a stretch's range of ids, in bits.  A month with more records than that is cut, so no sum runs over more.
 STRETCH_BITS = 16
-STRETCH = ["service", *K, "usage_date", "stretch"]
 TERMS = {
     "calls": ("minutes_included", "rub_per_minute"),
     "internet": ("mb_per_month_included", "rub_per_gb"),
@@ -56,12 +56,20 @@ def itemised_charges(tables: BillingTables) -> DataFrame:
 
     A bill's charges add up to its total cost less the monthly fee.
     """
+    months = usage_deliveries(tables).groupBy("service", "user_id", month_start("usage_date").alias("dt_month"))
+    # There is at most one long month for so many records, which keeps them few enough to broadcast.
+    long = months.agg(F.count("*").alias("n")).where(F.col("n") > 2**STRETCH_BITS).select("service", *K, F.lit(True).alias("long"))
+    stretch = F.shiftright("id", STRETCH_BITS)
     amount = F.when(F.col("service") == "messages", F.lit(1)).otherwise(F.coalesce("minutes", "mb", F.lit(0)))
-    records = usage_records(tables).where("user_id IS NOT NULL AND dt_month IS NOT NULL").select(
-        "service", "id", *K, "usage_date", F.shiftright("id", STRETCH_BITS).alias("stretch"),
-        amount.cast("decimal(22,2)").alias("amount"),
+    records = (
+        usage_records(tables).where("id IS NOT NULL AND user_id IS NOT NULL AND dt_month IS NOT NULL")
+        .join(F.broadcast(long), ["service", *K], "left")
+        .select(
+            "service", "id", *K, "usage_date", amount.cast("decimal(22,2)").alias("amount"),
+            F.when(F.col("long"), F.concat_ws(" ", "usage_date", stretch)).otherwise("").alias("part"),
+        )
     )
-    totals = records.groupBy(*STRETCH).agg(
+    totals = records.where("part <> ''").groupBy("service", *K, "part", "usage_date", stretch.alias("stretch")).agg(
         F.sum("amount").cast("decimal(22,2)").alias("total"),
         F.sum(F.greatest("amount", F.lit(0))).cast("decimal(22,2)").alias("most"),
     )
@@ -73,10 +81,15 @@ def itemised_charges(tables: BillingTables) -> DataFrame:
         F.struct(F.lit(s).alias("service"), F.col(a).alias("allowance"), F.col(r).alias("rate")) for s, (a, r) in TERMS.items()
     ])
     plans = plans.select("user_id", "tariff", F.inline(terms))
-    charged = totals.join(plans, ["user_id", "service"]).where(F.col("before") + F.col("most") > F.col("allowance"))
-    so_far = Window.partitionBy(*STRETCH).orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
-    after = (F.col("before") + F.sum("amount").over(so_far)).cast("decimal(22,2)")
-    rated = records.join(charged.drop("total", "most"), STRETCH).withColumn("after", after)
+    # Stretches that end below the allowance are left out.
+    cut = totals.join(plans, ["user_id", "service"]).where(F.col("before") + F.col("most") > F.col("allowance"))
+    whole = plans.select("*", F.lit("").alias("part"), F.lit(0).cast("decimal(22,2)").alias("before"))
+    starts = whole.unionByName(cut.select(whole.columns))
+    # Dealt out by the keys of the join, the records stay in place for their running sums and for the join.
+    meet = ["user_id", "service", "part"]
+    so_far = Window.partitionBy(*meet, "dt_month").orderBy("usage_date", "id").rowsBetween(Window.unboundedPreceding, 0)
+    summed = records.repartition(*meet).withColumn("so_far", F.sum("amount").over(so_far))
+    rated = summed.join(starts, meet).withColumn("after", (F.col("before") + F.col("so_far")).cast("decimal(22,2)"))
     charge = service_charge(F.col("after")) - service_charge((F.col("after") - F.col("amount")).cast("decimal(22,2)"))
     return rated.select(
         "service", "id", *K, "tariff", "usage_date", charge.cast("decimal(38,4)").alias("charge")

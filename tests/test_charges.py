@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,14 @@ def test_history_is_the_same_for_any_order_of_extracts(spark, scratch_dir):
         found = [(r.tariff, r.valid_from.day, r.valid_to and r.valid_to.day) for r in periods.orderBy("valid_from").collect()]
         whole = whole or found
         assert found == whole == [("X", 1, 3), ("Y", 3, 4), ("X", 4, None)]
+
+
+def test_first_deliveries_are_told_once_for_all_sums(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        items = charges.itemised_charges(load_tables(spark, data_dir("sf0.001")))
+        plan = items._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_id = [line for line in plan if re.search(r"Exchange hashpartitioning\(service#\d+, id#", line)]
+    assert len([line for line in by_id if "ReusedExchange" not in line]) == 1
