@@ -78,7 +78,8 @@ def _moment(time: dt.datetime | None) -> Column:
 def silences(days: DataFrame, silence_days: int, after: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
     """Alerts due later than ``after`` and not later than ``until``.
 
-    ``days`` has ``user_id``, ``usage_date`` and ``arrived``, the arrival of a record of that day.
+    ``days`` has ``user_id``, ``usage_date`` and ``arrived``, the arrival of a record of that day;
+    its date is enough, since alerts are due at midnight.
     A day raises an alert if one of its records had arrived when the alert was due, and none of
     a later day had.  Only days whose alerts are due after ``after`` are read: all later days are
     among them.
@@ -88,7 +89,8 @@ def silences(days: DataFrame, silence_days: int, after: dt.datetime | None, unti
         # The bound on the date alone lets the scan skip files.
         first = after.date() - dt.timedelta(silence_days)
         days = days.where((F.col("usage_date") >= F.lit(first)) & (due > _moment(after)))
-    known = days.groupBy("user_id", "usage_date").agg(F.min("arrived").alias("arrived"))
+    # Few rows share a day, so they go straight to the subscriber's other days.
+    known = days.repartition("user_id").groupBy("user_id", "usage_date").agg(F.min("arrived").alias("arrived"))
     later = Window.partitionBy("user_id").orderBy(F.desc("usage_date")).rowsBetween(Window.unboundedPreceding, -1)
     silent = (
         known.withColumn("returned", F.min("arrived").over(later))
@@ -121,7 +123,8 @@ def stream_silence_alerts(spark: SparkSession, feeds: dict[str, str], state_dir:
         d.write_batch(batch.groupBy("service").agg(F.max("loaded_at").alias("latest")), arrivals_dir, batch_id)
         fresh = d.new_records(batch, state_dir, batch_id)
         used = fresh.where("user_id IS NOT NULL AND usage_date <= CAST(loaded_at AS DATE)")
-        days = used.groupBy("user_id", "usage_date").agg(F.min("loaded_at").alias("arrived"))
+        arrived = F.col("loaded_at").cast("date").cast("timestamp_ntz")
+        days = used.groupBy("user_id", "usage_date").agg(F.min(arrived).alias("arrived"))
         d.write_batch(days.sortWithinPartitions("usage_date"), days_dir, batch_id)
         now = _clocks(spark.read.parquet(arrivals_dir).where(F.col("batch_id") <= batch_id))
         if len(now) == len(feeds):

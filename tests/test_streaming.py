@@ -213,3 +213,12 @@ def test_first_deliveries_pass_the_shuffle_once_and_uncombined(spark):
     plan = first._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan and plan.count("Exchange") == 1
     assert sorted(map(tuple, first.collect())) == [(1, 8, 1), (2, 9, 5)]
+
+
+def test_days_without_usage_are_found_with_one_shuffle(spark):
+    day = dt.date(2024, 5, 1)
+    rows = [(1, day, dt.datetime(2024, 5, 1)), (1, day, dt.datetime(2024, 5, 2)), (2, day, dt.datetime(2024, 6, 1))]
+    days = spark.createDataFrame(rows, "user_id bigint, usage_date date, arrived timestamp_ntz")
+    alerts = care.silences(days, 30, None, dt.datetime(2024, 7, 1))
+    assert alerts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [tuple(r) for r in alerts.collect()] == [(1, day, dt.datetime(2024, 5, 31))]
