@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -136,18 +135,11 @@ def run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint:
     """Start ``handle`` on every micro-batch of ``stream``; with
     ``available_now`` process what has arrived and stop.
 
-    The handlers run several actions over a batch (id bounds, the new
-    records, derived deltas), so each batch is kept cached while its handler
-    runs; a lost block is recomputed from the batch's own files.
+    A batch is not cached: it may be a whole history, which would fill the
+    executors' memory and disks.  The handlers read its files once or twice
+    and derive all else from the new records they wrote.
     """
-    def cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(cached).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time is not None:

@@ -18,6 +18,7 @@ import pytest
 from tariffscope.plans import streams
 from tariffscope.sources.tables import earliest_rows
 from tariffscope.streaming import care, jobs
+from tariffscope.streaming import deliveries as d
 from tests.compare import assert_same
 from tests.conftest import TABLES, data_dir, duck_over
 
@@ -222,3 +223,21 @@ def test_days_without_usage_are_found_with_one_shuffle(spark):
     alerts = care.silences(days, 30, None, dt.datetime(2024, 7, 1))
     assert alerts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert [tuple(r) for r in alerts.collect()] == [(1, day, dt.datetime(2024, 5, 31))]
+
+
+def message_feed(spark, base: str, ids: range) -> None:
+    """Messages made up for the test, delivered as one more file."""
+    rows = spark.range(ids.start, ids.stop, 1, 1).selectExpr(
+        "id", "DATE'2024-05-01' AS message_date", "id % 7 AS user_id", "TIMESTAMP_NTZ'2024-05-02 00:00:00' AS loaded_at"
+    )
+    rows.write.mode("append").parquet(os.path.join(base, "messages.parquet"))
+
+
+def test_a_batch_is_not_cached(spark, scratch_dir, monkeypatch):
+    message_feed(spark, scratch_dir, range(100))
+    levels, new_records = [], d.new_records
+    monkeypatch.setattr(d, "new_records", lambda batch, *a: levels.append(batch.storageLevel) or new_records(batch, *a))
+    feeds = {"messages": os.path.join(scratch_dir, "messages.parquet")}
+    usage = jobs.stream_monthly_usage(spark, feeds, os.path.join(scratch_dir, "state"))
+    assert usage.count() == 7
+    assert levels and not any(level.useMemory or level.useDisk for level in levels)
