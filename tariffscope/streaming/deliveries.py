@@ -111,14 +111,15 @@ def new_records(batch: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """Record the batch's ids that no earlier batch recorded; return them.
 
     Records are written sorted by (service, id) so that the id-range filter
-    of later batches prunes whole row groups.
+    of later batches prunes whole row groups.  The range is read off the batch
+    as it came, which needs no shuffle.
     """
     spark = batch.sparkSession
     folder = os.path.join(state_dir, "records")
     fresh = earliest_rows(batch, ["service", "id"])
     seen = earlier_batches(spark, folder, batch_id)
     if seen is not None:
-        ranges = id_ranges(fresh)
+        ranges = id_ranges(batch)
         if ranges is not None:
             seen = seen.filter(ranges)
         fresh = fresh.join(seen.select("service", "id"), ["service", "id"], "left_anti")

@@ -241,3 +241,15 @@ def test_a_batch_is_not_cached(spark, scratch_dir, monkeypatch):
     usage = jobs.stream_monthly_usage(spark, feeds, os.path.join(scratch_dir, "state"))
     assert usage.count() == 7
     assert levels and not any(level.useMemory or level.useDisk for level in levels)
+
+
+def test_the_ids_of_a_batch_are_bounded_without_a_shuffle(spark, scratch_dir, monkeypatch):
+    plans, id_ranges = [], d.id_ranges
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(d, "id_ranges", lambda records: plans.append(plan_of(records)) or id_ranges(records))
+    feeds = {"messages": os.path.join(scratch_dir, "messages.parquet")}
+    for ids in (range(100), range(50, 150)):
+        message_feed(spark, scratch_dir, ids)
+        late = jobs.stream_late_arrivals(spark, feeds, os.path.join(scratch_dir, "state"), close_days=-30)
+    assert [r.late_records for r in late.collect()] == [150]
+    assert plans and not any("Exchange" in plan for plan in plans)
