@@ -114,7 +114,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     remove_own_path(spark, staging)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table read back."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> DataFrame:
+    """Write ``df`` to ``path`` with the writer's ``options`` and return the written table read back."""
+    df.write.mode(mode).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,6 +31,10 @@ from tariffscope.sources.storage import path_exists, write_table
 from tariffscope.sources.tables import earliest_rows
 
 
+# Ids in order, and the dates and arrivals that rise with them, take little room as differences.
+AS_DIFFERENCES = {"parquet.writer.version": "v2"}
+
+
 def stream_source_path(path: str) -> str:
     """A file stream needs a folder or a glob; a single file is globbed by name."""
     if path.endswith(".parquet") and not path.endswith("/"):
@@ -86,7 +90,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
 
     After a stop the batch runs again and writes the folder anew, so it needs no copy beside it.
     """
-    return write_table(df, f"{folder.rstrip('/')}/batch_id={batch_id}")
+    return write_table(df, f"{folder.rstrip('/')}/batch_id={batch_id}", **AS_DIFFERENCES)
 
 
 def id_ranges(records: DataFrame) -> Column | None:

@@ -4,6 +4,7 @@ sizes and wherever the stream is stopped and restarted."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 import random
@@ -253,3 +254,13 @@ def test_the_ids_of_a_batch_are_bounded_without_a_shuffle(spark, scratch_dir, mo
         late = jobs.stream_late_arrivals(spark, feeds, os.path.join(scratch_dir, "state"), close_days=-30)
     assert [r.late_records for r in late.collect()] == [150]
     assert plans and not any("Exchange" in plan for plan in plans)
+
+
+def test_recorded_ids_are_stored_as_differences(spark, scratch_dir):
+    message_feed(spark, scratch_dir, range(10**12, 10**12 + 50_000))
+    state = os.path.join(scratch_dir, "state")
+    assert streams.stream_ingest_messages(spark, scratch_dir, state).count() == 50_000
+    files = glob.glob(os.path.join(state, "records", "*", "*.parquet"))
+    groups = [f.row_group(i) for f in map(pq.read_metadata, files) for i in range(f.num_row_groups)]
+    columns = [g.column(i) for g in groups for i in range(g.num_columns)]
+    assert sum(c.total_compressed_size for c in columns if c.path_in_schema == "id") < 3 * 50_000
