@@ -156,60 +156,85 @@ def _allowances(tables: BillingTables) -> DataFrame:
     ).filter(F.col("allowance").isNotNull())
 
 
+KEY = ["user_id", "dt_month", "service"]
+
+
+def _amounts(records: DataFrame) -> DataFrame:
+    """What each record adds to its key's usage (``_v``), and whether that is known; records without a key add nothing."""
+    is_message = F.col("service") == "messages"
+    amount = F.coalesce("minutes", "mb")
+    return records.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).select(
+        *KEY, "id", "loaded_at", F.col("loaded_at").cast("date").alias("_day"),
+        F.when(is_message, F.lit(1)).otherwise(F.coalesce(amount, F.lit(0))).cast("decimal(12,2)").alias("_v"),
+        (is_message | amount.isNotNull()).alias("_known"),
+    )
+
+
+def key_usage(records: DataFrame) -> DataFrame:
+    """Usage of each (subscriber, month, service) in ``records``: ``_amount`` (null for messages and unknown amounts),
+    the number of records ``_n``, and ``_most``, which running usage can rise by at most."""
+    measured = F.col("_known") & (F.col("service") != "messages")
+    return _amounts(records).groupBy(*KEY).agg(
+        F.sum(F.when(measured, F.col("_v"))).cast("decimal(38,2)").alias("_amount"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.greatest("_v", F.lit(0))).cast("decimal(38,2)").alias("_most"),
+    )
+
+
 def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFrame | None,
-                    allowances: DataFrame) -> DataFrame:
+                    allowances: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     """First records of ``fresh`` after which a key's running usage exceeds
     its allowance, given the keys' usage before (``prior``) and the keys
-    already alerted.
+    already alerted.  ``usage`` is the ``key_usage`` of ``fresh``, if it is at hand.
 
     Running usage is a prefix sum in arrival order, and one key (a gateway
     subscriber's messages in a month) may hold a large share of a batch, so
-    the sum is taken in two levels instead of one window over the key:
+    the sum is taken in levels instead of one window over the key:
 
-    1. each key's usage is added up by day of arrival, and these totals get
+    1. plan terms and earlier usage join each key's total, which tells the
+       keys that can cross their allowance at all;
+    2. the usage of these keys is added up by day of arrival, and these totals get
        running sums across the key's days;
-    2. only the records of the days on which a key can cross its allowance
+    3. only the records of the days on which a key can cross its allowance
        are read again, and get running sums within their day.
 
-    No task ever holds more than one day of a key, and plan terms and earlier
-    usage join the daily totals, not the records.
+    No task ever holds more than one day of a key.  Most keys stay within
+    their allowance, so the few that can cross, and later their days, are the
+    side that a join holds in memory; days and records stream past them and only those
+    that match are sorted.
     """
-    keys = ["user_id", "dt_month", "service"]
-    is_message = F.col("service") == "messages"
-    amount = F.coalesce("minutes", "mb")
-    rows = fresh.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).select(
-        *keys, "id", "loaded_at", F.col("loaded_at").cast("date").alias("_day"),
-        F.when(is_message, F.lit(1)).otherwise(F.coalesce(amount, F.lit(0))).cast("decimal(38,2)").alias("_v"),
-        (is_message | amount.isNotNull()).alias("_known"),
-    )
-    days = rows.groupBy(*keys, "_day").agg(
-        F.sum("_v").alias("_s"), F.sum(F.greatest("_v", F.lit(0))).alias("_most"), F.max("_known").alias("_h")
-    )
-    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *keys, "_day", "_most", F.sum("_s").over(before).alias("_s_before"),
-        F.coalesce(F.max("_h").over(before), F.lit(False)).alias("_h_before"),
-    )
+    usage = key_usage(fresh) if usage is None else usage
+    open_keys = usage.select(*KEY, "_most").join(allowances, ["user_id", "service"])
     if alerted is not None:
-        days = days.join(alerted.select(*keys), keys, "left_anti")
+        open_keys = open_keys.join(alerted.select(*KEY), KEY, "left_anti")
     if prior is not None:
-        used = F.when(is_message, F.sum("_n")).otherwise(F.sum("_amount")).cast("decimal(38,2)")
-        days = days.join(prior.groupBy(*keys).agg(used.alias("_prior")), keys, "left")
+        used = F.when(F.col("service") == "messages", F.sum("_n")).otherwise(F.sum("_amount")).cast("decimal(38,2)")
+        open_keys = open_keys.join(prior.groupBy(*KEY).agg(used.alias("_prior")), KEY, "left")
     else:
-        days = days.withColumn("_prior", F.lit(None).cast("decimal(38,2)"))
+        open_keys = open_keys.withColumn("_prior", F.lit(None).cast("decimal(38,2)"))
+    open_keys = open_keys.where(F.coalesce("_prior", F.lit(0)) + F.col("_most") > F.col("allowance")).drop("_most")
+
+    rows = _amounts(fresh)
+    days = rows.groupBy(*KEY, "_day").agg(
+        F.sum("_v").alias("_s"), F.sum(F.greatest("_v", F.lit(0))).alias("_most"), F.max("_known").alias("_h")
+    )
+    before = Window.partitionBy(*KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.join(open_keys.hint("shuffle_hash"), KEY).withColumns({
+        "_s_before": F.sum("_s").over(before), "_h_before": F.coalesce(F.max("_h").over(before), F.lit(False)),
+    })
     start = F.coalesce("_prior", F.lit(0)) + F.coalesce("_s_before", F.lit(0))
-    days = days.join(allowances, ["user_id", "service"]).withColumn("_start", start)
+    days = days.withColumn("_start", start.cast("decimal(38,2)"))
     # A day that starts above the allowance comes after the crossing, unless it is the key's first.
     can_cross = (F.col("_start") <= F.col("allowance")) | F.col("_s_before").isNull()
     days = days.where(can_cross & (F.col("_start") + F.col("_most") > F.col("allowance"))).select(
-        *keys, "_day", "tariff", "allowance", "_start", (F.col("_prior").isNotNull() | F.col("_h_before")).alias("_known_before")
+        *KEY, "_day", "tariff", "allowance", "_start", (F.col("_prior").isNotNull() | F.col("_h_before")).alias("_known_before")
     )
 
-    in_day = Window.partitionBy(*keys, "_day").orderBy("loaded_at", "id").rowsBetween(Window.unboundedPreceding, 0)
+    in_day = Window.partitionBy(*KEY, "_day").orderBy("loaded_at", "id").rowsBetween(Window.unboundedPreceding, 0)
     total = F.when(F.col("_known_before") | F.max("_known").over(in_day), F.col("_start") + F.sum("_v").over(in_day))
-    usage = F.when(F.col("service") == "calls", F.ceil(total).cast("decimal(22,2)")).otherwise(total.cast("decimal(22,2)"))
-    over = rows.join(days, [*keys, "_day"]).withColumn("_usage", usage).filter(F.col("_usage") > F.col("allowance"))
-    first = over.groupBy(*keys).agg(
+    running = F.when(F.col("service") == "calls", F.ceil(total).cast("decimal(22,2)")).otherwise(total.cast("decimal(22,2)"))
+    over = rows.join(days.hint("shuffle_hash"), [*KEY, "_day"]).withColumn("_usage", running).filter(F.col("_usage") > F.col("allowance"))
+    first = over.groupBy(*KEY).agg(
         F.min(F.struct("loaded_at", "id", "_usage", "tariff", "allowance")).alias("_c")
     )
     return first.select(
@@ -247,15 +272,9 @@ def stream_overage_alerts(spark: SparkSession, feeds: dict[str, str], tables: Bi
         alerted = d.earlier_batches(spark, alerts_dir, batch_id)
         prior = prior.filter(in_batch) if prior is not None else None
         alerted = alerted.filter(in_batch) if alerted is not None else None
-        alerts = crossing_alerts(fresh, prior, alerted, allowances)
+        usage = d.write_batch(key_usage(fresh).sortWithinPartitions("dt_month"), usage_dir, batch_id)
+        alerts = crossing_alerts(fresh, prior, alerted, allowances, usage)
         d.write_batch(alerts.sortWithinPartitions("dt_month"), alerts_dir, batch_id)
-        key_usage = fresh.filter(F.col("user_id").isNotNull() & F.col("dt_month").isNotNull()).groupBy(
-            "user_id", "dt_month", "service"
-        ).agg(
-            F.sum(F.coalesce("minutes", "mb")).cast("decimal(38,2)").alias("_amount"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        d.write_batch(key_usage.sortWithinPartitions("dt_month"), usage_dir, batch_id)
 
     query = d.run(stream, handle, os.path.join(state_dir, "checkpoint"), available_now)
     if not available_now:
