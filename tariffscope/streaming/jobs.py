@@ -24,6 +24,7 @@ from tariffscope.operators.billing import (
     priced_subscribers,
 )
 from tariffscope.operators.usage import K, MONTHLY_USAGE_SQL, usage_metric_columns
+from tariffscope.sources.scratch import Scratch
 from tariffscope.sources.storage import replace_table
 from tariffscope.sources.tables import BillingTables
 from tariffscope.streaming import deliveries as d
@@ -182,7 +183,7 @@ def key_usage(records: DataFrame) -> DataFrame:
 
 
 def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFrame | None,
-                    allowances: DataFrame, usage: DataFrame | None = None) -> DataFrame:
+                    allowances: DataFrame, usage: DataFrame | None = None, scratch: Scratch | None = None) -> DataFrame:
     """First records of ``fresh`` after which a key's running usage exceeds
     its allowance, given the keys' usage before (``prior``) and the keys
     already alerted.  ``usage`` is the ``key_usage`` of ``fresh``, if it is at hand.
@@ -193,15 +194,16 @@ def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFram
 
     1. plan terms and earlier usage join each key's total, which tells the
        keys that can cross their allowance at all;
-    2. the usage of these keys is added up by day of arrival, and these totals get
+    2. the records of these keys are kept in ``scratch``, if given, for both later levels read them;
+    3. they are added up by day of arrival, and these totals get
        running sums across the key's days;
-    3. only the records of the days on which a key can cross its allowance
-       are read again, and get running sums within their day.
+    4. only the records of the days on which a key can cross its allowance
+       get running sums within their day.
 
     No task ever holds more than one day of a key.  Most keys stay within
     their allowance, so the few that can cross, and later their days, are the
-    side that a join holds in memory; days and records stream past them and only those
-    that match are sorted.
+    side that a join holds in memory; records stream past them, and only those
+    that match are added up by day or sorted.
     """
     usage = key_usage(fresh) if usage is None else usage
     open_keys = usage.select(*KEY, "_most").join(allowances, ["user_id", "service"])
@@ -214,12 +216,14 @@ def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFram
         open_keys = open_keys.withColumn("_prior", F.lit(None).cast("decimal(38,2)"))
     open_keys = open_keys.where(F.coalesce("_prior", F.lit(0)) + F.col("_most") > F.col("allowance")).drop("_most")
 
-    rows = _amounts(fresh)
-    days = rows.groupBy(*KEY, "_day").agg(
+    rows = _amounts(fresh).join(open_keys.hint("shuffle_hash"), KEY)
+    if scratch is not None:
+        rows = scratch.keep(rows, "open_records")
+    days = rows.groupBy(*KEY, "_day", "tariff", "allowance", "_prior").agg(
         F.sum("_v").alias("_s"), F.sum(F.greatest("_v", F.lit(0))).alias("_most"), F.max("_known").alias("_h")
     )
     before = Window.partitionBy(*KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.join(open_keys.hint("shuffle_hash"), KEY).withColumns({
+    days = days.withColumns({
         "_s_before": F.sum("_s").over(before), "_h_before": F.coalesce(F.max("_h").over(before), F.lit(False)),
     })
     start = F.coalesce("_prior", F.lit(0)) + F.coalesce("_s_before", F.lit(0))
@@ -233,6 +237,7 @@ def crossing_alerts(fresh: DataFrame, prior: DataFrame | None, alerted: DataFram
     in_day = Window.partitionBy(*KEY, "_day").orderBy("loaded_at", "id").rowsBetween(Window.unboundedPreceding, 0)
     total = F.when(F.col("_known_before") | F.max("_known").over(in_day), F.col("_start") + F.sum("_v").over(in_day))
     running = F.when(F.col("service") == "calls", F.ceil(total).cast("decimal(22,2)")).otherwise(total.cast("decimal(22,2)"))
+    rows = rows.drop("tariff", "allowance", "_prior")
     over = rows.join(days.hint("shuffle_hash"), [*KEY, "_day"]).withColumn("_usage", running).filter(F.col("_usage") > F.col("allowance"))
     first = over.groupBy(*KEY).agg(
         F.min(F.struct("loaded_at", "id", "_usage", "tariff", "allowance")).alias("_c")
@@ -273,8 +278,10 @@ def stream_overage_alerts(spark: SparkSession, feeds: dict[str, str], tables: Bi
         prior = prior.filter(in_batch) if prior is not None else None
         alerted = alerted.filter(in_batch) if alerted is not None else None
         usage = d.write_batch(key_usage(fresh).sortWithinPartitions("dt_month"), usage_dir, batch_id)
-        alerts = crossing_alerts(fresh, prior, alerted, allowances, usage)
+        scratch = Scratch(spark, "overage-alerts")
+        alerts = crossing_alerts(fresh, prior, alerted, allowances, usage, scratch)
         d.write_batch(alerts.sortWithinPartitions("dt_month"), alerts_dir, batch_id)
+        scratch.drop("open_records")
 
     query = d.run(stream, handle, os.path.join(state_dir, "checkpoint"), available_now)
     if not available_now:

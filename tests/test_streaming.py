@@ -17,6 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tariffscope.plans import streams
+from tariffscope.sources.scratch import Scratch
 from tariffscope.sources.tables import earliest_rows
 from tariffscope.streaming import care, jobs
 from tariffscope.streaming import deliveries as d
@@ -188,6 +189,23 @@ def test_crossings_of_a_hot_key_match_brute_force(spark):
     assert any(k[0] == 1 for k in got)
 
 
+def test_only_records_of_keys_that_can_cross_are_kept(spark):
+    # Made-up records: one subscriber exceeds the allowance of two messages, the others cannot.
+    month, at = dt.date(2024, 5, 1), dt.datetime(2024, 5, 2)
+    sent = [(1, 10), (1, 11), (1, 12), (2, 20), (2, 21), (3, 30), (None, 40)]
+    rows = [("messages", i, user, month, month, None, None, at) for user, i in sent]
+    rows.append(("messages", 13, 1, None, None, None, None, at))
+    fresh = spark.createDataFrame(rows, "service string, id bigint, user_id bigint, usage_date date, dt_month date, "
+                                        "minutes decimal(12,2), mb decimal(12,2), loaded_at timestamp")
+    allowances = spark.createDataFrame(
+        [(1, "plan", "messages", 2), (2, "plan", "messages", 2)], "user_id bigint, tariff string, service string, allowance int"
+    )
+    scratch = Scratch(spark, "alerts-test")
+    alerts = jobs.crossing_alerts(fresh, None, None, allowances, scratch=scratch)
+    assert [(r.user_id, r.crossing_id, r.usage_at_crossing) for r in alerts.collect()] == [(1, 12, Decimal(3))]
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch.root}/open_records").collect()) == [10, 11, 12]
+
+
 def test_silence_is_reported_once_however_the_feeds_arrive(spark, scratch_dir, staged):
     """One feed may run ahead of the others: what was reported stays, and nothing is reported twice."""
     all_dir, pending = staged
