op6_pii: search each text once, and only for what it can hold

Symptom: finding personal data took most of its CPU time in the search for proposals, which only looks for patterns in the texts.
Evidence: 151 of the query's JVM CPU seconds on 0.10 GB went into that stage. Every pattern ran over every text, and up to four times over a text with a match, since Spark evaluates an argument of aggregate wherever it is named. The e-mail generator alone took half of the time, also on texts without an @.
Fix: the pieces between matches are named once, and a pattern runs only over texts that hold a character it needs.
Effect: at 0.6 GB of input CPU 1765 -> 614 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 148 -> 26 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 14995 -> 2375 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 12.77 GB, longest task 371 -> 66 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 793 -> 458 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 51 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -44,6 +44,9 @@ GENERATORS = {
     "phone": r"(?<![0-9A-Za-z])[(+]?[0-9][0-9()./\x20-]{5,22}[0-9](?![0-9A-Za-z])",
     "secret": r"(?<![A-Za-z0-9/+_-])[A-Za-z0-9/+_-]{16,}+",
 }
+# What a text holds if a rule matches it, and if a generator's match is a proposal.
+RULE_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+GENERATOR_NEEDS = {"email": r"@|[\[(]\x20?[aA][tT]\x20?[\])]", "card": "[0-9]", "phone": "[0-9]", "secret": "[0-9]"}
 KINDS = ["email", "ip", "card", "phone", "secret"]
 # Keys that name themselves, by their prefix or by the word before them.
 KEY_FORMAT = r"^(AKIA|ASIA|ghp_|sk-)"
@@ -90,22 +93,28 @@ OTHER_FORMS = [
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches of ``pattern`` that don't overlap: ``array<struct<start,end,value>>``."""
+def matches(text: Column, pattern: str, needed: str) -> Column:
+    """Leftmost matches of ``pattern`` that don't overlap: ``array<struct<start,end,value>>``.
+
+    ``needed`` is found quickly, and only texts that hold it are searched for ``pattern``.
+    """
     plain = F.translate(text, "\x01\x02", "\x03\x03")
+    # Spark evaluates an argument of ``aggregate`` wherever it is named, so the pieces are named once.
     pieces = F.split(F.regexp_replace(plain, f"({pattern})", "\x01$1\x02"), "\x01")
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
 
     def add(done: Column, piece: Column) -> Column:
+        """Each piece but the first starts with a match, which ends at a mark."""
+        matched = piece.contains("\x02")
         value = F.substring_index(piece, "\x02", 1)
         found = F.struct(done["at"].alias("start"), (done["at"] + F.length(value)).alias("end"), value.alias("value"))
         return F.struct(
-            (done["at"] + F.length(piece) - 1).alias("at"), F.concat(done["found"], F.array(found)).alias("found")
+            (done["at"] + F.length(piece) - matched.cast("int")).alias("at"),
+            F.when(matched, F.concat(done["found"], F.array(found))).otherwise(done["found"]).alias("found"),
         )
 
-    start = F.struct(F.length(F.element_at(pieces, 1)).alias("at"), none.alias("found"))
-    rest = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    return F.when(F.size(pieces) > 1, F.aggregate(rest, start, add, lambda done: done["found"])).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    return F.when(text.rlike(needed), F.aggregate(pieces, start, add, lambda done: done["found"])).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -138,7 +147,7 @@ def rule_spans(text: Column) -> Column:
     """Spans that the exact rules find, by kind and then by start."""
     found = [
         F.transform(
-            F.filter(matches(text, pattern), lambda m: confirmed(kind, m["value"])),
+            F.filter(matches(text, pattern, RULE_NEEDS[kind]), lambda m: confirmed(kind, m["value"])),
             lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")),
         )
         for kind, pattern in RULES.items()
@@ -184,7 +193,7 @@ def proposals(text: Column, spans: Column) -> Column:
 
     return F.array_distinct(F.concat(*[
         F.transform(
-            F.filter(matches(text, pattern), lambda m: m["value"].rlike(r"[0-9@]|(?i:[\[(]\x20?at\x20?[\])])")), lambda m: propose(kind, m)
+            F.filter(matches(text, pattern, GENERATOR_NEEDS[kind]), lambda m: m["value"].rlike(r"[0-9@]|(?i:[\[(]\x20?at\x20?[\])])")), lambda m: propose(kind, m)
         )
         for kind, pattern in GENERATORS.items()
     ]))

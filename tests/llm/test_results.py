@@ -79,6 +79,26 @@ def test_rules_find_the_same_spans_as_plain_patterns(spark):
     assert [tuple(s) for s in personal_data.propose_spans(cards).first().rule_spans] == [("card", 0, 19)]
 
 
+def test_matches_are_found_in_one_search_of_texts_that_can_hold_them(spark):
+    # Made-up texts, some with the marks that the search itself sets.
+    texts = ["", "no number", "12", "12 345", "a12,3b45", "\x01 12\x02\x01 3", "ü12é 𝄞 34", "7\n89", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = table.select("text", personal_data.matches(F.coalesce("text", F.lit("")), "[0-9]++", "[0-9]").alias("m"))
+    for row in found.collect():
+        plain = [(m.start(), m.end(), m[0]) for m in re.finditer("[0-9]+", row.text or "")]
+        assert [tuple(m) for m in row.m] == plain
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
+def test_texts_that_lack_what_a_pattern_needs_hold_no_proposal(spark):
+    # Made-up addresses, numbers and keys, each the only one in its text.
+    texts = ["write to ann@example.org", "ann [at] example.org", "ann(AT)example(dot)org", "from 10.1.2.3", "4111 1111 1111 1111", "+49 170 1234567", "(0170) 1234567", "abcdefghijklmnop1", "abcdefghijklmnopq"]
+    kinds = [({s.kind for s in r.rule_spans}, {p.kind for p in r.proposals}) for r in personal_data.propose_spans(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert kinds == [
+        ({"email"}, {"email"}), (set(), {"email"}), (set(), {"email"}), ({"ip"}, {"phone"}), ({"card"}, {"card"}), ({"phone"}, {"phone"}), (set(), {"phone"}), (set(), {"secret"}), (set(), set()),
+    ]
+
+
 def test_personal_data_that_the_rules_miss_is_learned(spark):
     # Numbers, addresses and keys made up for the test; the first form is common in the texts.
     wanted = {
